@@ -11,4 +11,12 @@ The package is a set of plain functions from DataFrames to DataFrames:
 * ``streaming``  Structured Streaming versions of the jobs that follow live tool output and metrics.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (vectorised formatting, the tool runner, the search
+# scorer) are shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]
