@@ -126,7 +126,8 @@ def structure_class_counts(hits: DataFrame) -> DataFrame:
     return structure_class_totals(hits).select("dataset", "id", "cath", "n")
 
 
-def _per_structure(totals: DataFrame) -> DataFrame:
+def per_structure(totals: DataFrame) -> DataFrame:
+    """Per-structure results from per-(structure, class) totals."""
     return totals.groupBy("dataset", "id").agg(
         F.sum("n").alias("n_hits"),
         F.count(F.lit(1)).alias("n_classes"),
@@ -138,7 +139,7 @@ def _per_structure(totals: DataFrame) -> DataFrame:
 
 def structure_summary(hits: DataFrame) -> DataFrame:
     """One row per classified structure: n_hits, n_classes, n_values, mean_plddt and class_counts."""
-    return _per_structure(structure_class_totals(hits))
+    return per_structure(structure_class_totals(hits))
 
 
 def structure_mean(hits: DataFrame) -> DataFrame:

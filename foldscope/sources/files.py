@@ -63,3 +63,54 @@ def read_stats_table(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], STATS_SCHEMA)
         raise
+
+
+TSV_CELLS_SCHEMA = "source_file string, row_no int, header array<string>, cells array<string>"
+
+
+def _parse_tsv(frames):
+    import csv
+    import io
+
+    import pandas as pd
+
+    for pdf in frames:
+        out = []
+        for path, text in zip(pdf["source_file"], pdf["content"]):
+            rows = list(csv.reader(io.StringIO(text or "", newline=""), delimiter="\t", quotechar='"'))
+            if not rows:
+                continue
+            header = rows[0]
+            for i, cells in enumerate(rows[1:]):
+                out.append((path, i, header, cells))
+        yield pd.DataFrame(out, columns=["source_file", "row_no", "header", "cells"])
+
+
+def read_tsv_cells(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Every data line of the headed TSV files matching ``glob`` under ``root``, as text cells.
+
+    One row per line: ``source_file``, ``row_no`` (0-based position after the header), the
+    file's ``header`` and the line's ``cells`` in header order (empty cells are empty text).
+    Each file is parsed whole by one task with Python's csv reader, which follows the tool's
+    quoting (cells with tabs, quotes or line breaks are quoted, inner quotes doubled).
+    """
+    texts = scan_whole_files(spark, root, glob).select(F.col("path").alias("source_file"), "content")
+    return texts.mapInPandas(_parse_tsv, TSV_CELLS_SCHEMA)
+
+
+def read_tool_tables(spark: SparkSession, root: str) -> DataFrame:
+    """``kind, batch_id, row_no, cells`` for every '<batch>_search.tsv' and '<batch>_segment.tsv' under ``root``."""
+    parts = []
+    for kind in ("search", "segment"):
+        suffix = f"_{kind}.tsv"
+        cells = read_tsv_cells(spark, root, f"*{suffix}")
+        name = F.substring_index(F.col("source_file"), "/", -1)
+        parts.append(
+            cells.select(
+                F.lit(kind).alias("kind"),
+                F.regexp_extract(name, r"^(.*)" + suffix.replace(".", r"\.") + "$", 1).cast("bigint").alias("batch_id"),
+                "row_no",
+                "cells",
+            )
+        )
+    return parts[0].unionByName(parts[1])
