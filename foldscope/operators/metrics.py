@@ -176,8 +176,9 @@ def disk_usage(samples: DataFrame, skip_fstypes=("tmpfs",), skip_mounts=("/boot"
 def dashboard_panels(samples: DataFrame, window_s: int = 300, step_s: int = 60) -> DataFrame:
     """The five monitoring panels as one table ``panel, instance, series, at, value``.
 
-    The three rate panels share one rate computation, so the raw samples are shuffled once for all
-    of them (the plan reuses the exchange).
+    The three rate panels share one rate definition; Catalyst pushes each panel's name filter
+    below the series window into the scan, so each panel shuffles only its own series and the
+    samples are shuffled no more than once in total.
     """
     keep = F.col("name").isin(FAILED_METRIC, NET_RECEIVE, NET_TRANSMIT) | (
         (F.col("name") == CPU_METRIC) & (F.col("mode") == "idle")

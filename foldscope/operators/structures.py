@@ -188,3 +188,39 @@ def validate_structure_files(files: DataFrame, suffix: str = INPUT_SUFFIX) -> Da
         .withColumn("id", strip_suffix(file_name("path"), suffix))
         .withColumn("accepted", F.col("reason").isNull())
     )
+
+
+# Confidence bands of the public structure database's convention, from the top: pLDDT above 90
+# is very high, above 70 confident, above 50 low, otherwise very low.
+CONFIDENCE_BANDS = [("very_high", 90.0), ("confident", 70.0), ("low", 50.0)]
+
+
+def confidence_band(value: Column) -> Column:
+    """The band a confidence falls in; NULL for a missing confidence."""
+    band = F.lit("very_low")
+    for name, floor in reversed(CONFIDENCE_BANDS):
+        band = F.when(value > floor, F.lit(name)).otherwise(band)
+    return F.when(value.isNotNull(), band)
+
+
+def confidence_bands(atoms: DataFrame) -> DataFrame:
+    """Per dataset and band: CA records with a confidence in it, and structures whose mean CA
+    confidence falls in it. Both counts use partial aggregation."""
+    residues = (
+        atoms.filter(F.col("confidence").isNotNull())
+        .groupBy("dataset", confidence_band(F.col("confidence")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("n_residues"))
+    )
+    structures = (
+        atoms.groupBy("dataset", "id")
+        .agg(F.avg("confidence").alias("mean"))
+        .filter(F.col("mean").isNotNull())
+        .groupBy("dataset", confidence_band(F.col("mean")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("n_structures"))
+    )
+    joined = residues.join(structures, ["dataset", "band"], "full")
+    return joined.select(
+        "dataset", "band",
+        F.coalesce(F.col("n_residues"), F.lit(0)).alias("n_residues"),
+        F.coalesce(F.col("n_structures"), F.lit(0)).alias("n_structures"),
+    )

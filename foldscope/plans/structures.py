@@ -61,6 +61,11 @@ def ingest_structure_files(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{target}/structures").select("dataset", "path", "id", "content", "n_residues")
 
 
+def confidence_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Residues and structures per dataset in each pLDDT confidence band."""
+    return S.confidence_bands(S.parse_atom_records(_files(spark, root)))
+
+
 def quarantine_hit_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write hit rows without a usable class to a quarantine table and return them."""
     target = f"{(out or work_dir(spark, 'quarantine')).rstrip('/')}/hit_rejects"

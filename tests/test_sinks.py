@@ -65,3 +65,19 @@ def test_replace_keeps_the_old_version_and_locks_writers(spark, scratch):
     assert spark.read.parquet(target).first()["mean_plddt"] == 2.0
     assert spark.read.parquet(previous).first()["mean_plddt"] == 1.0
     assert not os.path.exists(target + ".lock")
+
+
+def test_split_search_files_reassemble_their_rows(spark, small, scratch):
+    from foldscope.operators import render as R
+    from foldscope.operators.hits import HIT_COLUMNS
+    from foldscope.sources.files import read_tsv_cells
+    from foldscope.tables import read_table
+
+    hits = read_table(spark, small, "search_hits")
+    write_keyed_files(R.split_hits(hits), scratch).count()
+    back = read_tsv_cells(spark, scratch, "*_search.tsv").collect()
+    assert all(r["header"] == HIT_COLUMNS for r in back)
+    got = sorted(tuple(r["cells"]) for r in back)
+    distinct = hits.dropDuplicates(["batch_id", "row_no"]).collect()
+    expected = sorted(tuple("" if r[c] is None else r[c] for c in HIT_COLUMNS) for r in distinct)
+    assert got == expected
