@@ -237,20 +237,22 @@ def _cpu_windows(window_s: int, step_s: int):
 
     def update(key, frames, state):
         instance = key[0]
+        parts, next_t = [], None
         if state.exists:
             cpu, ts, val, next_t = state.get
-            buf = pd.DataFrame({"cpu": list(cpu), "ts": list(ts), "value": list(val)})
-        else:
-            buf, next_t = pd.DataFrame({"cpu": [], "ts": [], "value": []}), None
-        fresh = [f[["cpu", "ts_us", "value"]].rename(columns={"ts_us": "ts"}) for f in frames]
-        buf = pd.concat([buf, *fresh], ignore_index=True)
+            parts.append(pd.DataFrame({"cpu": list(cpu), "ts": list(ts), "value": list(val)}))
+        parts += [f[["cpu", "ts_us", "value"]].rename(columns={"ts_us": "ts"}) for f in frames]
+        parts = [p for p in parts if len(p)]
+        if not parts:
+            parts = [pd.DataFrame({"cpu": pd.Series(dtype=object), "ts": pd.Series(dtype="int64"), "value": pd.Series(dtype="float64")})]
+        buf = pd.concat(parts, ignore_index=True)
         buf = buf.drop_duplicates(["cpu", "ts"]).astype({"ts": "int64", "value": "float64"}).sort_values(["cpu", "ts"])
         if next_t is None and len(buf):
             next_t = -(-int(buf["ts"].min()) // step_us) * step_us
         watermark_us = state.getCurrentWatermarkMs() * 1000
         rows = []
         while next_t is not None and next_t < watermark_us:
-            if next_t - window_us >= int(buf["ts"].max()):
+            if len(buf) == 0 or next_t - window_us >= int(buf["ts"].max()):
                 buf, next_t = buf.iloc[0:0], None
                 break
             row = window_row(instance, buf, next_t)
