@@ -21,7 +21,9 @@ from foldscope.operators import metrics as M
 from foldscope.operators import runlog as L
 from foldscope.operators import stats as S
 from foldscope.sinks import replace_table
-from foldscope.streaming.changes import current, write_epoch
+from foldscope.streaming.changes import current, record, write_epoch
+
+COMPACT_EVERY = 20
 
 TOTALS_SCHEMA = "dataset string, id string, cath string, n bigint, plddt_sum decimal(38,12), plddt_n bigint"
 
@@ -48,7 +50,7 @@ def stream_structure_results(hits: DataFrame, totals_log: str, checkpoint: str,
         _class_totals(hits, dedup_delay)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: write_epoch(df, epoch, totals_log))
+        .foreachBatch(lambda df, epoch: record(df, epoch, totals_log, ["dataset", "id", "cath"], TOTALS_SCHEMA, COMPACT_EVERY))
     )
     return (query.trigger(**trigger) if trigger else query).start()
 
@@ -68,7 +70,7 @@ def stream_dataset_stats(
     old_stats.write.mode("overwrite").parquet(base_path)
 
     def upsert(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, epoch, totals_log)
+        record(df, epoch, totals_log, ["dataset", "id", "cath"], TOTALS_SCHEMA, COMPACT_EVERY)
         stats = dataset_stats_result(spark, totals_log)
         table = S.upsert_stats(spark.read.parquet(base_path), S.dataset_stats_rows(stats))
         replace_table(table.orderBy("organism", "mean_plddt", "plddt_std").coalesce(1), stats_path)
@@ -121,7 +123,7 @@ def stream_audit_progress(
     static_inputs.write.mode("overwrite").parquet(f"{progress}.inputs")
 
     def snapshot(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, epoch, flags_log)
+        record(df, epoch, flags_log, ["dataset", "id"], FLAGS_SCHEMA, COMPACT_EVERY)
         audit_progress_snapshot(spark, flags_log, f"{progress}.inputs").write.mode("overwrite").parquet(f"{progress}/epoch={epoch}")
 
     return flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(snapshot).start()
@@ -167,7 +169,7 @@ def stream_tool_status(
     inputs.select("dataset", "path").write.mode("overwrite").parquet(f"{progress}.inputs")
 
     def snapshot(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, epoch, outcomes_log)
+        record(df, epoch, outcomes_log, ["path"], OUTCOME_SCHEMA, COMPACT_EVERY)
         tool_status_snapshot(spark, outcomes_log, f"{progress}.inputs", attempts).write.mode("overwrite").parquet(
             f"{progress}/epoch={epoch}"
         )
