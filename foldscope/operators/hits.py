@@ -52,6 +52,19 @@ def with_class(hits: DataFrame, field: str = "cath") -> DataFrame:
     )
 
 
+def require_class(hits: DataFrame, field: str = "cath") -> DataFrame:
+    """Add ``cath``, failing the job on the first row whose metadata has no string class.
+
+    The strict alternative to quarantining rejects: evaluation raises with the row's query and
+    the reason instead of silently dropping it.
+    """
+    problem = json_field_problem("metadata", field)
+    message = F.concat(F.lit("hit metadata without a usable class ("), problem, F.lit("): "), F.col("query"))
+    return hits.withColumn(
+        "cath", F.when(problem.isNull(), json_string_field("metadata", field)).otherwise(F.raise_error(message))
+    )
+
+
 def hit_structure_ids(hits: DataFrame, sep: str = DOMAIN_SEPARATOR) -> DataFrame:
     """Every distinct hit row with the id of its structure."""
     return with_structure_id(distinct_rows(hits.select("batch_id", "row_no", "dataset", "query")), sep).select(

@@ -25,7 +25,7 @@ from foldscope.functions import json_string_field
 
 DIM = 128
 CHUNK_ROWS = 16384
-DEFAULT_SHARD_BYTES = 1 << 30
+DEFAULT_SHARD_BYTES = 256 << 20
 
 MATCH_SCHEMA = "query string, rank int, target string, score double, cath string, metadata string"
 

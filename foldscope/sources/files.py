@@ -10,13 +10,19 @@ from foldscope.operators.stats import STATS_SCHEMA
 
 
 def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", dataset: str | None = None) -> DataFrame:
-    """One row per file under ``root`` matching ``glob``: ``dataset, path, content``.
+    """One row per file under ``root`` matching ``glob``: ``path, content`` (and ``dataset`` if given).
 
-    ``wholetext`` must be passed as an argument (as an option it reads one row per line). Spark's
-    text source skips empty files and names starting with '_'; use ``list_files`` to see every name.
+    Files are read with the binary-file source and decoded as UTF-8, so ``path`` is the file's
+    name exactly (the text source's metadata paths are URI-encoded: 'b c.pdb' would become
+    'b%20c.pdb'). Spark's file sources skip empty files and names starting with '_' or '.'.
     """
-    df = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(root, wholetext=True)
-    out = df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    df = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    out = df.select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
     return out.withColumn("dataset", F.lit(dataset)) if dataset is not None else out
 
 
