@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldscope.operators import audit as A
 from foldscope.operators import runlog as L
+from foldscope.session import work_dir
+from foldscope.sinks import write_keyed_files
 from foldscope.tables import read_table
 
 
@@ -27,9 +30,21 @@ def resume_dataset_run(spark: SparkSession, root: str) -> DataFrame:
     return L.files_to_resume(_inputs(spark, root), _runs(spark, root))
 
 
-def tool_failure_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Files that used every attempt per dataset, with the monitor's metric line."""
-    return L.failure_counts(file_tool_status(spark, root))
+def tool_failure_counts(spark: SparkSession, root: str, textfile_dir: str | None = None) -> DataFrame:
+    """Files that used every attempt per dataset, with the monitor's metric line.
+
+    The lines are also published as ``<textfile_dir>/<dataset>/pipeline_metrics.prom`` (the
+    text-file format a host metrics exporter scrapes); the counts are materialised first so the
+    published files and the returned rows agree.
+    """
+    target = (textfile_dir or work_dir(spark, "metrics")).rstrip("/")
+    L.failure_counts(file_tool_status(spark, root)).write.mode("overwrite").parquet(f"{target}/_counts")
+    counts = spark.read.parquet(f"{target}/_counts")
+    lines = counts.select(
+        "dataset", F.lit("pipeline_metrics.prom").alias("key"), F.concat(F.col("metric_line"), F.lit("\n")).alias("content")
+    )
+    write_keyed_files(lines, target).count()
+    return counts
 
 
 def tool_run_throughput(spark: SparkSession, root: str) -> DataFrame:
