@@ -130,15 +130,20 @@ def audit_verdict(inputs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def stray_objects(inputs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Result keys of no known kind ('unknown_kind') or naming no input of their dataset ('no_input')."""
-    ids = inputs.select("dataset", "id").distinct().withColumn("_known", F.lit(True))
-    joined = objects.join(ids, ["dataset", "id"], "left")
-    reason = F.when(F.col("kind") == "other", "unknown_kind").when(F.col("_known").isNull(), "no_input")
-    return (
-        joined.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("dataset", "key", "size_bytes", "reason")
+    """Result keys of no known kind ('unknown_kind') or naming no input of their dataset ('no_input').
+
+    Keys of unknown kind have no id, so they bypass the join: joining them on a NULL id would send
+    every such key to one task.
+    """
+    columns = ["dataset", "key", "size_bytes"]
+    unknown = objects.filter(F.col("kind") == "other").select(*columns, F.lit("unknown_kind").alias("reason"))
+    ids = inputs.select("dataset", "id").distinct()
+    orphans = (
+        objects.filter(F.col("kind") != "other")
+        .join(ids, ["dataset", "id"], "left_anti")
+        .select(*columns, F.lit("no_input").alias("reason"))
     )
+    return unknown.unionByName(orphans)
 
 
 def _unit_hash(seed: int, salt: str, *cols: str) -> Column:

@@ -3,9 +3,10 @@
 Domains of one class lie close together, so a class can link almost every pair of its domains;
 listing those edges would be quadratic in the class size. Instead, valid domains are hashed into
 blocks of bounded size and staged as Parquet; each task of a ``mapInArrow`` pass over block pairs
-computes one similarity block with a matrix product and keeps only a spanning forest of its
-links (union-find inside the task, at most ``|A| + |B| - 1`` edges per pair). The union of the
-forests has exactly the components of the full graph. Components are then found with
+computes the similarity block in bounded chunks of matrix products and keeps only one star per
+connected component of the pair's links (a vectorised union-find inside the task, at most
+``|A| + |B| - 1`` edges per pair). The union of these forests has exactly the components of the
+full graph. Components are then found with
 distributed min-label propagation and pointer jumping over DataFrames, checkpointing each round
 to the shared checkpoint folder so lineage stays short.
 """
@@ -24,8 +25,11 @@ from foldscope.operators.search import DIM, valid_vectors
 
 EDGE_SCHEMA = "src string, dst string"
 
+# Rows of the first block per similarity product: 2048 x 8192 doubles is 128 MiB.
+CHUNK_ROWS = 2048
 
-def stage_blocks(domains: DataFrame, path: str, block_rows: int = 20000) -> int:
+
+def stage_blocks(domains: DataFrame, path: str, block_rows: int = 8192) -> int:
     """Write valid domain vectors hashed into blocks of about ``block_rows``; returns the block count."""
     nodes = valid_vectors(domains, "query").select("query", "embedding")
     n = nodes.count()
@@ -35,7 +39,20 @@ def stage_blocks(domains: DataFrame, path: str, block_rows: int = 20000) -> int:
     return blocks if n > 0 else 0
 
 
+_BLOCKS: dict[tuple[str, int], tuple] = {}
+
+
 def _read_block(path: str, block: int):
+    cached = _BLOCKS.get((path, block))
+    if cached is not None:
+        return cached
+    if len(_BLOCKS) >= 2:
+        _BLOCKS.pop(next(iter(_BLOCKS)))
+    _BLOCKS[(path, block)] = _load_block(path, block)
+    return _BLOCKS[(path, block)]
+
+
+def _load_block(path: str, block: int):
     try:
         table = pads.dataset(f"{path}/block={block}", format="parquet").to_table(columns=["query", "embedding"])
     except (FileNotFoundError, pa.ArrowInvalid):
@@ -47,13 +64,25 @@ def _read_block(path: str, block: int):
     return queries, matrix
 
 
-def _find(parent: np.ndarray, i: int) -> int:
-    root = i
-    while parent[root] != root:
-        root = parent[root]
-    while parent[i] != root:
-        parent[i], i = root, parent[i]
-    return root
+def _union(labels: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Merge the components linked by edges ``u - v``; ``labels`` maps each node to its root.
+
+    Vectorised union-find: roots of linked nodes are hooked to the smaller root, then labels are
+    compressed by pointer jumping, until every edge joins nodes with the same root.
+    """
+    while True:
+        lu, lv = labels[u], labels[v]
+        differ = lu != lv
+        if not differ.any():
+            return labels
+        low = np.minimum(lu[differ], lv[differ])
+        np.minimum.at(labels, lu[differ], low)
+        np.minimum.at(labels, lv[differ], low)
+        while True:
+            jumped = labels[labels]
+            if np.array_equal(jumped, labels):
+                break
+            labels = jumped
 
 
 def _forest_edges(path: str, threshold: float):
@@ -65,22 +94,19 @@ def _forest_edges(path: str, threshold: float):
                 qb, mb = (qa, ma) if a == b else _read_block(path, b)
                 if len(qa) == 0 or len(qb) == 0:
                     continue
-                sims = ma @ mb.T
-                rows, cols = np.nonzero(sims >= threshold)
-                offset = len(qa)
-                parent = np.arange(len(qa) + len(qb))
-                src, dst = [], []
-                for r, c in zip(rows.tolist(), cols.tolist()):
-                    u, v = r, (c if a == b else c + offset)
-                    if u == v:
-                        continue
-                    ru, rv = _find(parent, u), _find(parent, v)
-                    if ru != rv:
-                        parent[ru] = rv
-                        src.append(qa[r])
-                        dst.append(qb[c])
-                if src:
-                    yield pa.RecordBatch.from_pydict({"src": src, "dst": dst})
+                same = a == b
+                names = qa if same else np.concatenate([qa, qb])
+                labels = np.arange(len(names))
+                for start in range(0, len(qa), CHUNK_ROWS):
+                    sims = ma[start:start + CHUNK_ROWS] @ mb.T
+                    rows, cols = np.nonzero(sims >= threshold)
+                    u = rows + start
+                    v = cols if same else cols + len(qa)
+                    keep = u != v
+                    labels = _union(labels, u[keep], v[keep])
+                linked = np.flatnonzero(labels != np.arange(len(names)))
+                if len(linked):
+                    yield pa.RecordBatch.from_pydict({"src": names[linked].tolist(), "dst": names[labels[linked]].tolist()})
 
     return edges
 
@@ -127,7 +153,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def domain_similarity_clusters(
-    spark: SparkSession, domains: DataFrame, work: str, threshold: float = 0.7, block_rows: int = 20000
+    spark: SparkSession, domains: DataFrame, work: str, threshold: float = 0.7, block_rows: int = 8192
 ) -> DataFrame:
     """``query, cluster, cluster_size`` for every valid domain (lone domains are clusters of one)."""
     path = f"{work}/blocks"

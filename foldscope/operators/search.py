@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from foldscope.functions import json_string_field
 
 DIM = 128
-CHUNK_ROWS = 16384
+# Library rows and domain rows per matrix product: 8192 x 2048 doubles is 128 MiB per product.
+CHUNK_ROWS = 8192
+DOMAIN_ROWS = 2048
 DEFAULT_SHARD_BYTES = 256 << 20
 
 MATCH_SCHEMA = "query string, rank int, target string, score double, cath string, metadata string"
@@ -106,51 +108,53 @@ def _scorer(shard: str, k: int, method: str, candidates: int):
         targets, lib, caths, metas = _load_shard(shard)
         lib32 = lib.astype(np.float16).astype(np.float32) if method == "approx" else None
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            queries = batch.column("query").to_pylist()
-            flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-            dom = flat.astype(np.float64).reshape(-1, DIM)
-            dom /= np.linalg.norm(dom, axis=1, keepdims=True)
-            if len(targets) == 0:
-                continue
-            best_scores = np.full((len(queries), 0), -np.inf)
-            best_index = np.empty((len(queries), 0), dtype=np.int64)
-            for start in range(0, len(targets), CHUNK_ROWS):
-                stop = min(start + CHUNK_ROWS, len(targets))
-                if method == "approx":
-                    rough = dom.astype(np.float32) @ lib32[start:stop].T
-                    pick = _top_k(rough, candidates) + start
-                    exact = np.einsum("ij,ikj->ik", dom, lib[pick])
-                    local = np.argsort(-exact, axis=1, kind="stable")[:, :k]
-                    cand_index = np.take_along_axis(pick, local, axis=1)
-                    cand_scores = np.take_along_axis(exact, local, axis=1)
-                else:
-                    block = dom @ lib[start:stop].T
-                    local = _top_k(block, k)
-                    cand_index = local + start
-                    cand_scores = np.take_along_axis(block, local, axis=1)
-                all_scores = np.concatenate([best_scores, cand_scores], axis=1)
-                all_index = np.concatenate([best_index, cand_index], axis=1)
-                order = np.lexsort((all_index, -all_scores))[:, :k]
-                best_scores = np.take_along_axis(all_scores, order, axis=1)
-                best_index = np.take_along_axis(all_index, order, axis=1)
-            n, kk = best_index.shape
-            flat_index = best_index.reshape(-1)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "query": np.repeat(np.asarray(queries, dtype=object), kk).tolist(),
-                    "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
-                    "target": targets[flat_index].tolist(),
-                    "score": best_scores.reshape(-1),
-                    "cath": caths[flat_index].tolist(),
-                    "metadata": metas[flat_index].tolist(),
-                },
-                schema=pa.schema(
-                    [("query", pa.string()), ("rank", pa.int32()), ("target", pa.string()),
-                     ("score", pa.float64()), ("cath", pa.string()), ("metadata", pa.string())]
-                ),
-            )
+            for offset in range(0, batch.num_rows, DOMAIN_ROWS):
+                part = batch.slice(offset, DOMAIN_ROWS)
+                if part.num_rows and len(targets):
+                    yield score_rows(part, targets, lib, lib32, caths, metas)
+
+    def score_rows(batch, targets, lib, lib32, caths, metas):
+        queries = batch.column("query").to_pylist()
+        flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+        dom = flat.astype(np.float64).reshape(-1, DIM)
+        dom /= np.linalg.norm(dom, axis=1, keepdims=True)
+        best_scores = np.full((len(queries), 0), -np.inf)
+        best_index = np.empty((len(queries), 0), dtype=np.int64)
+        for start in range(0, len(targets), CHUNK_ROWS):
+            stop = min(start + CHUNK_ROWS, len(targets))
+            if method == "approx":
+                rough = dom.astype(np.float32) @ lib32[start:stop].T
+                pick = _top_k(rough, candidates) + start
+                exact = np.einsum("ij,ikj->ik", dom, lib[pick])
+                local = np.argsort(-exact, axis=1, kind="stable")[:, :k]
+                cand_index = np.take_along_axis(pick, local, axis=1)
+                cand_scores = np.take_along_axis(exact, local, axis=1)
+            else:
+                block = dom @ lib[start:stop].T
+                local = _top_k(block, k)
+                cand_index = local + start
+                cand_scores = np.take_along_axis(block, local, axis=1)
+            all_scores = np.concatenate([best_scores, cand_scores], axis=1)
+            all_index = np.concatenate([best_index, cand_index], axis=1)
+            order = np.lexsort((all_index, -all_scores))[:, :k]
+            best_scores = np.take_along_axis(all_scores, order, axis=1)
+            best_index = np.take_along_axis(all_index, order, axis=1)
+        n, kk = best_index.shape
+        flat_index = best_index.reshape(-1)
+        return pa.RecordBatch.from_pydict(
+            {
+                "query": np.repeat(np.asarray(queries, dtype=object), kk).tolist(),
+                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
+                "target": targets[flat_index].tolist(),
+                "score": best_scores.reshape(-1),
+                "cath": caths[flat_index].tolist(),
+                "metadata": metas[flat_index].tolist(),
+            },
+            schema=pa.schema(
+                [("query", pa.string()), ("rank", pa.int32()), ("target", pa.string()),
+                 ("score", pa.float64()), ("cath", pa.string()), ("metadata", pa.string())]
+            ),
+        )
 
     return score
 

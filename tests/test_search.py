@@ -76,7 +76,8 @@ def test_approximate_search_recall(spark, small, vectors):
         assert abs(float(lib[t] @ (domains[q] / np.linalg.norm(domains[q]))) - s) < 1e-6
 
 
-def test_families_are_connected_components(spark, small, vectors):
+@pytest.mark.parametrize("threshold", [0.7, 0.2])
+def test_families_are_connected_components(spark, small, vectors, threshold):
     domains, _ = vectors
     names = sorted(domains)
     mat = np.stack([domains[n] / np.linalg.norm(domains[n]) for n in names])
@@ -91,7 +92,7 @@ def test_families_are_connected_components(spark, small, vectors):
     sims = mat @ mat.T
     for i in range(len(names)):
         for j in range(i + 1, len(names)):
-            if sims[i, j] >= 0.7:
+            if sims[i, j] >= threshold:
                 parent[find(i)] = find(j)
     groups = {}
     for i, n in enumerate(names):
@@ -99,7 +100,7 @@ def test_families_are_connected_components(spark, small, vectors):
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     emb = read_table(spark, small, "domain_embeddings")
     got = {r["query"]: (r["cluster"], r["cluster_size"]) for r in
-           FAM.domain_similarity_clusters(spark, emb, work_dir(spark, "test_families"), 0.7, block_rows=40).collect()}
+           FAM.domain_similarity_clusters(spark, emb, work_dir(spark, "test_families"), threshold, block_rows=40).collect()}
     assert got == expected
 
 
