@@ -6,9 +6,11 @@ of increases between consecutive samples inside the window (a drop is a counter
 the new value) divided by the seconds from the window's first to its last sample. At least two
 samples are needed and nothing is extrapolated to the window edges.
 
-Plan shape: one shuffle by series feeds a ``lag`` window; each sample is then copied to the
-``window / step`` windows that contain it (a narrow explode) and aggregated per series and window
-on the same partitioning, so a rate costs a single exchange of the raw samples.
+Plan shape: samples are shuffled once by series and day for a ``lag`` window (each day also
+receives the series' previous sample, so no task holds a series' whole history); each sample is
+then copied to the ``window / step`` windows that contain it (a narrow explode) and aggregated
+per series and window end with partial aggregation, which collapses each window to about one row
+per map task before the second, small exchange.
 """
 
 from __future__ import annotations
@@ -42,6 +44,34 @@ def valid_samples(samples: DataFrame, keep: Column | None = None) -> DataFrame:
     return samples.filter(cond)
 
 
+DAY_US = 86_400 * MICROS
+
+
+def with_previous(rows: DataFrame, keys: list[str], order: str, values: list[str], bucket_us: int = DAY_US) -> DataFrame:
+    """Add ``prev_<order>`` and ``prev_<value>``: the previous row of the same key in ``order``.
+
+    Rows are windowed per key and time bucket (a day by default), not per key, so no task holds
+    a key's whole history. Each bucket gets the last row of the key's previous non-empty bucket
+    carried in; the carried rows come from one row per key and bucket (a partial aggregate), and
+    finding each bucket's successor is a window over those few rows.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(order) / bucket_us))
+    last = bucketed.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(order, *values), F.col(order)).alias("_last"))
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = (
+        last.withColumn("_next", F.lead("_bucket").over(following))
+        .filter(F.col("_next").isNotNull())
+        .select(*keys, F.col("_next").alias("_bucket"), *[F.col(f"_last.{c}").alias(c) for c in (order, *values)])
+        .withColumn("_carried", F.lit(True))
+    )
+    both = bucketed.select(*keys, "_bucket", order, *values).withColumn("_carried", F.lit(False)).unionByName(carried)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(order), F.col("_carried").desc())
+    with_prev = both
+    for c in (order, *values):
+        with_prev = with_prev.withColumn(f"prev_{c}", F.lag(c).over(w))
+    return with_prev.filter(~F.col("_carried")).drop("_carried", "_bucket")
+
+
 def series_steps(samples: DataFrame) -> DataFrame:
     """Each distinct sample of a series with the previous one (``prev_ts``, ``prev_value``) and the
     increase since it (``inc``: the difference, or the new value after a reset).
@@ -49,13 +79,9 @@ def series_steps(samples: DataFrame) -> DataFrame:
     Redelivered copies share ``ts`` with their original and are dropped after the lag, so the
     dedup needs no shuffle of its own.
     """
-    w = Window.partitionBy(*SERIES).orderBy("ts_us")
-    s = (
-        samples.select(*SERIES, F.unix_micros("ts").alias("ts_us"), "value")
-        .withColumn("prev_ts", F.lag("ts_us").over(w))
-        .withColumn("prev_value", F.lag("value").over(w))
-        .filter(F.col("prev_ts").isNull() | (F.col("prev_ts") != F.col("ts_us")))
-    )
+    points = samples.select(*SERIES, F.unix_micros("ts").alias("ts_us"), "value")
+    s = with_previous(points, SERIES, "ts_us", ["value"]).withColumnRenamed("prev_ts_us", "prev_ts")
+    s = s.filter(F.col("prev_ts").isNull() | (F.col("prev_ts") != F.col("ts_us")))
     inc = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
     return s.withColumn("inc", F.when(F.col("prev_value").isNotNull(), inc))
 
@@ -230,16 +256,12 @@ def scrape_gaps(samples: DataFrame, gap_s: int = 60) -> DataFrame:
     times = valid_samples(samples).groupBy("instance", "ts").agg(F.lit(1).alias("_one")).select(
         "instance", F.unix_micros("ts").alias("ts_us")
     )
-    w = Window.partitionBy("instance").orderBy("ts_us")
-    return (
-        times.withColumn("prev", F.lag("ts_us").over(w))
-        .filter(F.col("ts_us") - F.col("prev") > gap_s * MICROS)
-        .select(
-            "instance",
-            F.timestamp_micros("prev").alias("gap_start"),
-            F.timestamp_micros("ts_us").alias("gap_end"),
-            ((F.col("ts_us") - F.col("prev")) / MICROS).alias("seconds"),
-        )
+    steps = with_previous(times, ["instance"], "ts_us", []).withColumnRenamed("prev_ts_us", "prev")
+    return steps.filter(F.col("ts_us") - F.col("prev") > gap_s * MICROS).select(
+        "instance",
+        F.timestamp_micros("prev").alias("gap_start"),
+        F.timestamp_micros("ts_us").alias("gap_end"),
+        ((F.col("ts_us") - F.col("prev")) / MICROS).alias("seconds"),
     )
 
 

@@ -97,3 +97,20 @@ def test_counter_rates_match_python(spark, points):
     assert got.keys() == expected.keys()
     for t, rate in expected.items():
         assert abs(got[t] - rate) < 1e-9
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 400), st.integers(0, 9)), max_size=40))
+def test_previous_rows_cross_bucket_boundaries(spark, rows):
+    unique = {}
+    for key, t, v in rows:
+        unique.setdefault((key, t), v)
+    table = [(k, t, float(v)) for (k, t), v in unique.items()]
+    df = spark.createDataFrame(table, "k string, t bigint, v double") if table else spark.createDataFrame([], "k string, t bigint, v double")
+    got = {(r["k"], r["t"]): (r["prev_t"], r["prev_v"]) for r in M.with_previous(df, ["k"], "t", ["v"], bucket_us=25).collect()}
+    expected = {}
+    for key in {k for k, _, _ in table}:
+        points = sorted((t, v) for k, t, v in table if k == key)
+        for i, (t, v) in enumerate(points):
+            expected[(key, t)] = (points[i - 1][0], points[i - 1][1]) if i else (None, None)
+    assert got == expected
