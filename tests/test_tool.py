@@ -51,3 +51,16 @@ def test_scratch_folders_are_removed(spark, fake, tmp_path):
     T.run_tool(files(spark, ["a.pdb", "p.pdb"], poison={"p.pdb"}), command).count()
     left = {d for d in set(os.listdir("/tmp")) - before if d.startswith("foldscope-tool-")}
     assert not left
+
+
+def test_results_do_not_depend_on_batch_size(spark, fake):
+    command, _ = fake
+    names = [f"s{i}.pdb" for i in range(11)]
+    tree = files(spark, names, poison={"s4.pdb"})
+    seen = []
+    for size in (1, 3, 8):
+        tagged = T.run_tool(tree, command, batch_size=size, files_per_task=5).cache()
+        hits = sorted((r["query"], r["dom_plddt"], r["metadata"]) for r in T.tool_hits(tagged).collect())
+        status = sorted((r["path"], r["status"]) for r in T.tool_file_status(tagged).collect())
+        seen.append((hits, status))
+    assert seen[0] == seen[1] == seen[2]
