@@ -178,16 +178,36 @@ def dataset_class_summary(hits: DataFrame) -> DataFrame:
     return structure_class_totals(hits).groupBy("dataset", "cath").agg(F.sum("n").alias("n"))
 
 
+# Exact decimal type for adding structure means (confidences are below 10^3 and a dataset has far
+# fewer than 10^17 structures), so dataset sums do not depend on order or partitioning.
+MEAN_SUM_TYPE = "decimal(38,18)"
+
+
 def dataset_stats_from_means(means: DataFrame) -> DataFrame:
-    """Unweighted mean and population std of non-null structure means, per dataset."""
-    return (
-        means.filter(F.col("mean_plddt").isNotNull())
+    """Unweighted mean and population std of non-null structure means, per dataset.
+
+    Both are order-independent: the mean comes from an exact decimal sum, and the spread is a
+    second pass summing squared deviations from that mean, also exactly (no cancellation, and
+    exactly 0.0 for a single structure). The per-dataset means joined back are one row per
+    dataset, which adaptive execution measures and broadcasts at run time; the hit shuffle under
+    both passes is the same exchange, which Spark reuses.
+    """
+    valid = means.filter(F.col("mean_plddt").isNotNull()).select("dataset", "mean_plddt")
+    centre = valid.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_structures"),
+        F.sum(F.col("mean_plddt").cast(MEAN_SUM_TYPE)).alias("_total"),
+    ).select("dataset", "n_structures", (F.col("_total").cast("double") / F.col("n_structures")).alias("mean"))
+    squares = (
+        valid.join(centre.select("dataset", "mean"), "dataset")
+        .select("dataset", F.pow(F.col("mean_plddt") - F.col("mean"), 2).cast(MEAN_SUM_TYPE).alias("sq"))
         .groupBy("dataset")
-        .agg(
-            F.count(F.lit(1)).alias("n_structures"),
-            F.avg("mean_plddt").alias("mean_plddt"),
-            F.stddev_pop("mean_plddt").alias("plddt_std"),
-        )
+        .agg(F.sum("sq").alias("_squares"))
+    )
+    return centre.join(squares, "dataset").select(
+        "dataset",
+        "n_structures",
+        F.col("mean").alias("mean_plddt"),
+        F.sqrt(F.col("_squares").cast("double") / F.col("n_structures")).alias("plddt_std"),
     )
 
 
