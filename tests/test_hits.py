@@ -160,6 +160,8 @@ def test_results_do_not_depend_on_partitioning(spark, small, parts):
     base = sorted(tuple(r) for r in H.structure_results(h).collect())
     shuffled = sorted(tuple(r) for r in H.structure_results(h.repartition(parts).orderBy(F.rand(parts))).collect())
     assert base == shuffled
+    stats = sorted(tuple(r) for r in H.dataset_stats(h).collect())
+    assert stats == sorted(tuple(r) for r in H.dataset_stats(h.repartition(parts).orderBy(F.rand(parts + 1))).collect())
     summary = H.dataset_class_summary(h)
     total = summary.agg(F.sum("n")).first()[0]
     assert total == H.structure_class_counts(h).agg(F.sum("n")).first()[0]
