@@ -19,6 +19,11 @@ Two files with the same name never share a batch. Output rows are tagged by ``ki
 Spark partitions the files (about ``files_per_task`` per task, like the recommended <100 files
 per partition) and each task is a generator, so memory stays bounded by one batch. Set
 ``spark.task.cpus`` to the tool's thread count so executors are not oversubscribed.
+
+With a ``checkpoint`` folder on shared storage, each finished batch's rows (including its solo
+retries) are written there under the batch's id, which is a hash of its dataset and files. A
+restarted job, or a retried task after a lost executor, reads a finished batch back instead of
+running the tool again, so no finished batch is ever rerun and the input is scanned only once.
 """
 
 from __future__ import annotations
@@ -33,6 +38,9 @@ import subprocess
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +54,13 @@ TOOL_SCHEMA = (
 
 TIMEOUT_EXIT = -9
 
+_ARROW_SCHEMA = pa.schema([
+    ("kind", pa.string()), ("dataset", pa.string()), ("batch_id", pa.int64()), ("attempt", pa.int32()),
+    ("row_no", pa.int32()), ("path", pa.string()), ("paths", pa.list_(pa.string())),
+    ("header", pa.list_(pa.string())), ("cells", pa.list_(pa.string())), ("exit_code", pa.int32()),
+    ("status", pa.string()), ("started_at", pa.timestamp("us", tz="UTC")), ("finished_at", pa.timestamp("us", tz="UTC")),
+])
+
 
 def _run_id(dataset: str, paths: list[str], attempt: int) -> int:
     text = f"{dataset}\x00{attempt}\x00" + "\x00".join(paths)
@@ -63,7 +78,7 @@ def _read_tsv(path: str):
     return rows[0], rows[1:]
 
 
-def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float):
+def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float, checkpoint: str | None = None):
     def invoke(input_arg: str, prefix: str, workdir: str) -> int:
         argv = [a.replace("{input}", input_arg).replace("{output}", prefix).replace("{workdir}", workdir) for a in command]
         try:
@@ -115,6 +130,22 @@ def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float
 
     columns = [f.split(" ")[0] for f in TOOL_SCHEMA.split(", ")]
 
+    def checkpointed(dataset, batch, scratch):
+        if not checkpoint:
+            return pd.DataFrame(process(dataset, batch, scratch), columns=columns)
+        fs, base = pafs.FileSystem.from_uri(checkpoint) if "://" in checkpoint else (pafs.LocalFileSystem(), checkpoint)
+        done = f"{base.rstrip('/')}/{_run_id(dataset, [p for p, _ in batch], 0)}.parquet"
+        if fs.get_file_info(done).type == pafs.FileType.File:
+            with fs.open_input_file(done) as f:
+                return pq.read_table(f).to_pandas()
+        frame = pd.DataFrame(process(dataset, batch, scratch), columns=columns)
+        fs.create_dir(base, recursive=True)
+        temp = f"{done}.{os.getpid()}.tmp"
+        with fs.open_output_stream(temp) as f:
+            pq.write_table(pa.Table.from_pandas(frame, schema=_ARROW_SCHEMA, preserve_index=False), f)
+        fs.move(temp, done)
+        return frame
+
     def run(frames):
         scratch = tempfile.mkdtemp(prefix="foldscope-tool-")
         try:
@@ -126,14 +157,14 @@ def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float
                     seen = names.setdefault(dataset, set())
                     base = os.path.basename(path)
                     if base in seen or len(batch) >= batch_size:
-                        yield pd.DataFrame(process(dataset, batch, scratch), columns=columns)
+                        yield checkpointed(dataset, batch, scratch)
                         batch.clear()
                         seen.clear()
                     batch.append((path, content))
                     seen.add(base)
             for dataset, batch in pending.items():
                 if batch:
-                    yield pd.DataFrame(process(dataset, batch, scratch), columns=columns)
+                    yield checkpointed(dataset, batch, scratch)
         finally:
             shutil.rmtree(scratch, ignore_errors=True)
 
@@ -147,6 +178,7 @@ def run_tool(
     attempts: int = 3,
     timeout_s: float = 3600.0,
     files_per_task: int = 96,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Run ``command`` over ``dataset, path, content`` rows; returns the tagged rows described above.
 
@@ -156,7 +188,7 @@ def run_tool(
     n = files.count()
     tasks = max(1, math.ceil(n / files_per_task))
     ordered = files.select("dataset", "path", "content").repartition(tasks, "path").sortWithinPartitions("dataset", "path")
-    return ordered.mapInPandas(_runner(list(command), batch_size, attempts, timeout_s), TOOL_SCHEMA)
+    return ordered.mapInPandas(_runner(list(command), batch_size, attempts, timeout_s, checkpoint), TOOL_SCHEMA)
 
 
 def _cell(name: str):

@@ -64,3 +64,16 @@ def test_results_do_not_depend_on_batch_size(spark, fake):
         status = sorted((r["path"], r["status"]) for r in T.tool_file_status(tagged).collect())
         seen.append((hits, status))
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_finished_batches_are_read_back_not_rerun(spark, fake, scratch):
+    command, log = fake
+    names = [f"r{i}.pdb" for i in range(10)]
+    tree = files(spark, names, poison={"r2.pdb"})
+    checkpoint = os.path.join(scratch, "batches")
+    first = sorted(tuple(r) for r in T.run_tool(tree, command, checkpoint=checkpoint).drop("started_at", "finished_at").collect())
+    calls_after_first = len(calls(log))
+    second = sorted(tuple(r) for r in T.run_tool(tree, command, checkpoint=checkpoint).drop("started_at", "finished_at").collect())
+    assert len(calls(log)) == calls_after_first
+    assert first == second
+    assert len([f for f in os.listdir(checkpoint) if f.endswith(".parquet")]) == 2
