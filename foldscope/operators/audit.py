@@ -55,13 +55,18 @@ def classify_objects(outputs: DataFrame, prefix: str = RESULTS_PREFIX) -> DataFr
     )
 
 
-def output_flags(inputs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per input structure, whether each output kind exists for it (one join, clustered by id)."""
-    per_id = (
+def output_ids(objects: DataFrame) -> DataFrame:
+    """Per dataset and output id, whether each known output kind exists for it."""
+    return (
         objects.filter(F.col("kind") != "other")
         .groupBy("dataset", "id")
         .agg(*[F.max(F.col("kind") == name).alias(f"has_{name}") for name, _ in OUTPUT_KINDS])
     )
+
+
+def output_flags(inputs: DataFrame, objects: DataFrame, per_id: DataFrame | None = None) -> DataFrame:
+    """Per input structure, whether each output kind exists for it (one join, clustered by id)."""
+    per_id = per_id if per_id is not None else output_ids(objects)
     ids = inputs.select("dataset", "id").distinct()
     flags = ids.join(per_id, ["dataset", "id"], "left")
     return flags.select(
@@ -102,17 +107,14 @@ def verdict(missing_segment: Column, missing_search: Column, missing_parsed: Col
 def audit_counts(inputs: DataFrame, objects: DataFrame) -> DataFrame:
     """Per dataset with inputs: input and output counts, missing counts, verdict and whether the
     ids missing search equal those missing parsed."""
-    flags = output_flags(inputs, objects)
+    per_id = output_ids(objects)
+    flags = output_flags(inputs, objects, per_id)
     missing = flags.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_inputs"),
         *[F.count_if(~F.col(f"has_{n}")).alias(f"missing_{n}") for n, _ in OUTPUT_KINDS],
         F.count_if(F.col("has_search") != F.col("has_parsed")).alias("_mismatch"),
     )
-    outputs = (
-        objects.filter(F.col("kind") != "other")
-        .groupBy("dataset")
-        .agg(*[F.count_distinct(F.when(F.col("kind") == n, F.col("id"))).alias(f"n_{n}") for n, _ in OUTPUT_KINDS])
-    )
+    outputs = per_id.groupBy("dataset").agg(*[F.count_if(F.col(f"has_{n}")).alias(f"n_{n}") for n, _ in OUTPUT_KINDS])
     joined = missing.join(outputs, "dataset", "left")
     return joined.select(
         "dataset",
