@@ -55,6 +55,29 @@ def classify_objects(outputs: DataFrame, prefix: str = RESULTS_PREFIX) -> DataFr
     )
 
 
+def classify_files(listing: DataFrame, root: str, input_suffix: str = INPUT_SUFFIX) -> DataFrame:
+    """Give each listed ``path`` under ``root`` a kind and an id; paths of other kinds are dropped.
+
+    Kinds: 'input' (ends ``input_suffix``), 'segment', 'search', 'parsed'. The id is the path
+    without ``root`` and without the suffix (a suffix, never a set of characters).
+    """
+    base = root.rstrip("/") + "/"
+    rest = F.when(F.col("path").startswith(base), F.col("path").substr(F.lit(len(base) + 1), F.length("path"))).otherwise(F.col("path"))
+    kinds = [("input", input_suffix), *OUTPUT_KINDS]
+    kind = F.lit(None).cast("string")
+    ident = F.lit(None).cast("string")
+    for name, suffix in reversed(kinds):
+        kind = F.when(F.col("_rest").endswith(suffix), F.lit(name)).otherwise(kind)
+        ident = F.when(F.col("_rest").endswith(suffix), strip_suffix(F.col("_rest"), suffix)).otherwise(ident)
+    return (
+        listing.withColumn("_rest", rest)
+        .withColumn("kind", kind)
+        .withColumn("id", ident)
+        .filter(F.col("kind").isNotNull())
+        .drop("_rest")
+    )
+
+
 def output_ids(objects: DataFrame) -> DataFrame:
     """Per dataset and output id, whether each known output kind exists for it."""
     return (
@@ -184,6 +207,11 @@ def trial_subset(files: DataFrame, n: int = 100, partitions: int = 12, suffix: s
     return chosen.join(contents, "path").repartition(partitions).select("dataset", "path", "position", "content")
 
 
+def limit_subset(files: DataFrame, n: int = 100, partitions: int = 12) -> DataFrame:
+    """A repeatable trial subset: the first ``n`` input files of each dataset, over ``partitions``."""
+    return trial_subset(files, n, partitions)
+
+
 def duplicate_structure_content(files: DataFrame, suffix: str = INPUT_SUFFIX) -> DataFrame:
     """Input files repeating another file's exact bytes in the same dataset, with the group's first path.
 

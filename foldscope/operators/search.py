@@ -186,3 +186,16 @@ def nearest_entries(
         .filter(F.col("rank") <= k)
         .select("query", "rank", "target", "score", "cath", "metadata")
     )
+
+
+def library_search(
+    domains: DataFrame, library: DataFrame, work: str, k: int = 1, min_score: float | None = None, method: str = "exact"
+) -> DataFrame:
+    """The k library entries closest to each domain by cosine, with their metadata and class.
+
+    ``work`` is a shared folder for the staged library. Ties break on ``target``; with
+    ``min_score`` a domain keeps only entries scoring at least that much (it may have none).
+    """
+    shards = stage_library(library, f"{work.rstrip('/')}/entries")
+    matches = nearest_entries(valid_vectors(domains, "query"), shards, k=k, method=method)
+    return matches.filter(F.col("score") >= min_score) if min_score is not None else matches

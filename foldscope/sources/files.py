@@ -32,14 +32,15 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     return df.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
-def read_result_tsv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_result_tsv(spark: SparkSession, paths: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
     """Headed TSV files read by header as text (cells unchanged, unknown columns kept).
 
     A missing path gives no rows. Quotes follow the tool's writer: '"' quotes a cell, '""' is a
-    literal quote, and quoted cells may hold tabs or line breaks.
+    literal quote, and quoted cells may hold tabs or line breaks. Columns in ``required`` must
+    be in the header.
     """
     try:
-        return (
+        df = (
             spark.read.option("sep", "\t")
             .option("header", True)
             .option("quote", '"')
@@ -55,8 +56,12 @@ def read_result_tsv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         )
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "source_file string")
+            return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in required] + ["source_file string"]))
         raise
+    absent = [c for c in required if c not in df.columns]
+    if absent:
+        raise ValueError(f"TSV header lacks required columns {absent}")
+    return df
 
 
 def read_stats_table(spark: SparkSession, path: str) -> DataFrame:

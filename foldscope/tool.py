@@ -118,7 +118,7 @@ def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float
             return rows + [("file", dataset, None, 0, None, p, None, None, None, 0, "ok", None, None) for p, _ in batch]
         out = [rows[0]]
         for path, content in batch:
-            status, last = "failed", code
+            status, last, attempt = "failed", code, 0
             for attempt in range(1, attempts + 1):
                 solo, last = one_run(dataset, [(path, content)], attempt, scratch)
                 out.extend(solo)
@@ -191,6 +191,26 @@ def run_tool(
     return ordered.mapInPandas(_runner(list(command), batch_size, attempts, timeout_s, checkpoint), TOOL_SCHEMA)
 
 
+def run_tool_batched(
+    files: DataFrame, command: list[str], batch_size: int = 8, threads: int = 2, **options
+) -> DataFrame:
+    """Run the command once per batch of ``batch_size`` files, without solo retries.
+
+    ``{threads}`` in the command is replaced by ``threads``; a failed batch's files are reported
+    as failed.
+    """
+    argv = [a.replace("{threads}", str(threads)) for a in command]
+    return run_tool(files, argv, batch_size=batch_size, attempts=0, **options)
+
+
+def run_tool_isolating(
+    files: DataFrame, command: list[str], attempts: int = 3, batch_size: int = 8, threads: int = 2, **options
+) -> DataFrame:
+    """Run batches, and after a failed batch run each of its files alone up to ``attempts`` times."""
+    argv = [a.replace("{threads}", str(threads)) for a in command]
+    return run_tool(files, argv, batch_size=batch_size, attempts=attempts, **options)
+
+
 def _cell(name: str):
     return F.try_element_at(F.map_from_arrays(F.col("header"), F.col("cells")), F.lit(name))
 

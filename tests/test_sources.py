@@ -83,3 +83,20 @@ def test_strict_class_mode_fails_on_bad_metadata(spark):
     bad = hits(spark, [("a_merizo_1", "90", "{bad")])
     with pytest.raises(Exception, match="without a usable class"):
         H.require_class(bad).collect()
+
+
+def test_required_tsv_columns_are_checked(spark, scratch):
+    write(scratch, "2_search.tsv", "query\tdom_plddt\nq\t1\n")
+    assert read_result_tsv(spark, f"{scratch}/2_search.tsv", required=("query",)).count() == 1
+    with pytest.raises(ValueError, match="metadata"):
+        read_result_tsv(spark, f"{scratch}/2_search.tsv", required=("query", "metadata"))
+    assert read_result_tsv(spark, f"{scratch}/none.tsv", required=("query",)).columns == ["query", "source_file"]
+
+
+def test_classify_files_by_suffix_not_characters(spark):
+    from foldscope.operators.audit import classify_files
+
+    listing = spark.createDataFrame([(p,) for p in ["out/1a.parsed", "out/1ab_search.tsv", "out/x_segment.tsv", "out/x.log", "out/in/y.pdb"]], "path string")
+    got = sorted((r["path"], r["kind"], r["id"]) for r in classify_files(listing, "out").collect())
+    assert got == [("out/1a.parsed", "parsed", "1a"), ("out/1ab_search.tsv", "search", "1ab"), ("out/in/y.pdb", "input", "in/y"),
+                   ("out/x_segment.tsv", "segment", "x")]

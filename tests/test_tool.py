@@ -77,3 +77,23 @@ def test_finished_batches_are_read_back_not_rerun(spark, fake, scratch):
     assert len(calls(log)) == calls_after_first
     assert first == second
     assert len([f for f in os.listdir(checkpoint) if f.endswith(".parquet")]) == 2
+
+
+def test_batched_runner_does_not_retry_and_isolating_runner_does(spark, fake):
+    command, log = fake
+    tree = files(spark, ["a.pdb", "p.pdb"], poison={"p.pdb"})
+    batched = {r["path"].rsplit("/", 1)[1]: r["status"] for r in T.tool_file_status(T.run_tool_batched(tree, command)).collect()}
+    assert batched == {"a.pdb": "failed", "p.pdb": "failed"}
+    isolating = {r["path"].rsplit("/", 1)[1]: r["status"] for r in T.tool_file_status(T.run_tool_isolating(tree, command)).collect()}
+    assert isolating == {"a.pdb": "ok", "p.pdb": "failed"}
+
+
+def test_operator_library_search_with_a_minimum_score(spark, small, scratch):
+    from foldscope.operators.search import library_search
+    from foldscope.tables import read_table
+
+    domains = read_table(spark, small, "domain_embeddings")
+    library = read_table(spark, small, "fold_library")
+    all_best = library_search(domains, library, scratch, k=1)
+    strong = library_search(domains, library, scratch + "/again", k=1, min_score=0.8)
+    assert strong.count() == all_best.filter("score >= 0.8").count() < all_best.count()
