@@ -304,3 +304,32 @@ def structures_without_hits(segments: DataFrame, hits: DataFrame, sep: str = DOM
         F.col("s.ndom").alias("ndom"),
         F.when(blank, "no_domains").when(F.col("has_class").isNull(), "no_hits").otherwise("bad_metadata").alias("reason"),
     )
+
+
+def domain_lengths(hits: DataFrame) -> DataFrame:
+    """Domain lengths per dataset and class from the tool's chopping text.
+
+    A domain's length is the residues its ranges cover (``s-e`` joined by '_', ends included);
+    rows whose chopping is not such text are left out. Hit rows that share ``(batch_id,
+    row_no)`` count once, and only rows with a string class count. Partial aggregation keeps a
+    class with a large share of rows off any single task.
+    """
+    ranges = F.split(F.col("chopping"), "_", -1)
+    valid = F.forall(ranges, lambda r: r.rlike(r"^[0-9]+-[0-9]+\z"))
+    length = F.aggregate(
+        ranges, F.lit(0).cast("bigint"),
+        lambda acc, r: acc + F.split(r, "-").getItem(1).cast("bigint") - F.split(r, "-").getItem(0).cast("bigint") + 1,
+    )
+    rows = (
+        distinct_rows(hits.select("batch_id", "row_no", "dataset", "chopping", "metadata"))
+        .withColumn("cath", json_string_field("metadata"))
+        .filter(F.col("cath").isNotNull() & F.col("chopping").isNotNull() & valid)
+        .withColumn("length", length)
+    )
+    return rows.groupBy("dataset", "cath").agg(
+        F.count(F.lit(1)).alias("n_domains"),
+        F.avg("length").alias("mean_length"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        F.count_if(F.col("length") < 40).alias("n_short"),
+    )

@@ -87,3 +87,8 @@ def approx_plddt_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_class_structure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct structures per dataset and class."""
     return H.approx_class_structure_counts(_hits(spark, root))
+
+
+def domain_length_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Domain lengths per dataset and class, with the number shorter than 40 residues."""
+    return H.domain_lengths(_hits(spark, root))
