@@ -202,3 +202,12 @@ def test_approximate_structure_counts_are_close(spark, small):
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)
     assert not math.isnan(sum(approx.values()))
+
+
+def test_class_and_id_columns_and_decimal_values(spark):
+    from foldscope.functions import decimal_value
+
+    h = hits(spark, [("a_merizo_1", "90.5", cath("x")), ("b_merizo_2", "nan", '{"cath": 3}')])
+    rows = {r["query"]: r for r in H.with_class(H.with_structure_id(h)).withColumn("v", decimal_value("dom_plddt")).collect()}
+    assert (rows["a_merizo_1"]["id"], rows["a_merizo_1"]["cath"], rows["a_merizo_1"]["reason"], rows["a_merizo_1"]["v"]) == ("a", "x", None, 90.5)
+    assert (rows["b_merizo_2"]["id"], rows["b_merizo_2"]["cath"], rows["b_merizo_2"]["reason"], rows["b_merizo_2"]["v"]) == ("b", None, "bad_cath", None)
