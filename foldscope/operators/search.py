@@ -47,6 +47,36 @@ def stage_library(library: DataFrame, path: str, max_shard_bytes: int = DEFAULT_
     return stage_entries(entries, path, max_shard_bytes)
 
 
+def stage_inverted_lists(library: DataFrame, path: str, lists: int | None = None, seed: int = 7) -> list[str]:
+    """Stage the valid library with an inverted-file index: k-means lists of similar entries.
+
+    MLlib's distributed k-means (on unit vectors, so Euclidean distance orders like cosine)
+    splits the library into ``lists`` groups (about the square root of its size by default);
+    each entry is staged with its list, and the unit centroids are written beside the shards.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    entries = valid_vectors(library, "target").select(
+        "target", "metadata", json_string_field("metadata").alias("cath"), "embedding"
+    )
+    n = entries.count()
+    if n == 0:
+        return []
+    k = lists or max(1, int(math.sqrt(n)))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    unit = entries.withColumn("features", array_to_vector(F.transform("embedding", lambda x: x.cast("double") / norm)))
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="list").fit(unit)
+    # The model holds k centroids (about the square root of the library size), a bounded table.
+    centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    assigned = model.transform(unit).select("target", "metadata", "cath", "embedding", F.col("list").cast("int"))
+    shards = stage_entries(assigned, path)
+    library.sparkSession.createDataFrame(centres, "list int, centre array<double>").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/_centres")
+    return shards
+
+
 def stage_entries(entries: DataFrame, path: str, max_shard_bytes: int = DEFAULT_SHARD_BYTES) -> list[str]:
     """Write ``target, metadata, cath, embedding`` rows as Parquet shards of bounded size.
 
@@ -66,21 +96,36 @@ def _load_shard(path: str):
     cached = _LIBRARY_CACHE.get(path)
     if cached is not None:
         return cached
+    empty = {"targets": np.empty(0, dtype=object), "matrix": np.empty((0, DIM)), "cath": np.empty(0, dtype=object),
+             "metadata": np.empty(0, dtype=object), "lists": None, "centres": None}
     if not os.path.exists(path) and "://" not in path:
-        arrays = (np.empty(0, dtype=object), np.empty((0, DIM)), np.empty(0, dtype=object), np.empty(0, dtype=object))
+        arrays = empty
     else:
-        table = pads.dataset(path, format="parquet").to_table(columns=["target", "cath", "metadata", "embedding"])
+        dataset = pads.dataset(path, format="parquet")
+        columns = ["target", "cath", "metadata", "embedding"] + (["list"] if "list" in dataset.schema.names else [])
+        table = dataset.to_table(columns=columns)
         targets = np.asarray(table.column("target").to_pylist(), dtype=object)
         order = np.argsort(targets.astype(str), kind="stable")
         flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         matrix = flat.astype(np.float64).reshape(-1, DIM)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        arrays = (
-            targets[order],
-            np.ascontiguousarray(matrix[order]),
-            np.asarray(table.column("cath").to_pylist(), dtype=object)[order],
-            np.asarray(table.column("metadata").to_pylist(), dtype=object)[order],
-        )
+        arrays = {
+            "targets": targets[order],
+            "matrix": np.ascontiguousarray(matrix[order]),
+            "cath": np.asarray(table.column("cath").to_pylist(), dtype=object)[order],
+            "metadata": np.asarray(table.column("metadata").to_pylist(), dtype=object)[order],
+            "lists": None,
+            "centres": None,
+        }
+        if "list" in columns:
+            lists = np.asarray(table.column("list").to_pylist(), dtype=np.int64)[order]
+            centres_table = pads.dataset(path.rsplit("/", 1)[0] + "/_centres", format="parquet").to_table()
+            ids = np.asarray(centres_table.column("list").to_pylist(), dtype=np.int64)
+            centres = np.zeros((int(ids.max()) + 1, DIM))
+            centres[ids] = centres_table.column("centre").combine_chunks().flatten().to_numpy().reshape(-1, DIM)
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+            arrays["lists"] = {int(l): np.flatnonzero(lists == l) for l in np.unique(lists)}
+            arrays["centres"] = centres
     _LIBRARY_CACHE.clear()
     _LIBRARY_CACHE[path] = arrays
     return arrays
@@ -103,52 +148,87 @@ def _top_k(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(part, order, axis=1)
 
 
-def _scorer(shard: str, k: int, method: str, candidates: int):
+def _merge(best_scores, best_index, cand_scores, cand_index, k):
+    all_scores = np.concatenate([best_scores, cand_scores], axis=1)
+    all_index = np.concatenate([best_index, cand_index], axis=1)
+    order = np.lexsort((all_index, -all_scores))[:, :k]
+    return np.take_along_axis(all_scores, order, axis=1), np.take_along_axis(all_index, order, axis=1)
+
+
+def _scorer(shard: str, k: int, method: str, candidates: int, probes: int | None):
     def score(batches):
-        targets, lib, caths, metas = _load_shard(shard)
-        lib32 = lib.astype(np.float16).astype(np.float32) if method == "approx" else None
+        lib = _load_shard(shard)
+        lib32 = lib["matrix"].astype(np.float16).astype(np.float32) if method == "approx" else None
         for batch in batches:
             for offset in range(0, batch.num_rows, DOMAIN_ROWS):
                 part = batch.slice(offset, DOMAIN_ROWS)
-                if part.num_rows and len(targets):
-                    yield score_rows(part, targets, lib, lib32, caths, metas)
+                if part.num_rows and len(lib["targets"]):
+                    yield score_rows(part, lib, lib32)
 
-    def score_rows(batch, targets, lib, lib32, caths, metas):
-        queries = batch.column("query").to_pylist()
-        flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-        dom = flat.astype(np.float64).reshape(-1, DIM)
-        dom /= np.linalg.norm(dom, axis=1, keepdims=True)
-        best_scores = np.full((len(queries), 0), -np.inf)
-        best_index = np.empty((len(queries), 0), dtype=np.int64)
-        for start in range(0, len(targets), CHUNK_ROWS):
-            stop = min(start + CHUNK_ROWS, len(targets))
+    def exact_or_rough(dom, lib, lib32, best_scores, best_index):
+        matrix = lib["matrix"]
+        for start in range(0, len(matrix), CHUNK_ROWS):
+            stop = min(start + CHUNK_ROWS, len(matrix))
             if method == "approx":
                 rough = dom.astype(np.float32) @ lib32[start:stop].T
                 pick = _top_k(rough, candidates) + start
-                exact = np.einsum("ij,ikj->ik", dom, lib[pick])
+                exact = np.einsum("ij,ikj->ik", dom, matrix[pick])
                 local = np.argsort(-exact, axis=1, kind="stable")[:, :k]
                 cand_index = np.take_along_axis(pick, local, axis=1)
                 cand_scores = np.take_along_axis(exact, local, axis=1)
             else:
-                block = dom @ lib[start:stop].T
+                block = dom @ matrix[start:stop].T
                 local = _top_k(block, k)
                 cand_index = local + start
                 cand_scores = np.take_along_axis(block, local, axis=1)
-            all_scores = np.concatenate([best_scores, cand_scores], axis=1)
-            all_index = np.concatenate([best_index, cand_index], axis=1)
-            order = np.lexsort((all_index, -all_scores))[:, :k]
-            best_scores = np.take_along_axis(all_scores, order, axis=1)
-            best_index = np.take_along_axis(all_index, order, axis=1)
+            best_scores, best_index = _merge(best_scores, best_index, cand_scores, cand_index, k)
+        return best_scores, best_index
+
+    def inverted(dom, lib, best_scores, best_index):
+        centres, members = lib["centres"], lib["lists"]
+        n_probe = probes or max(1, int(math.ceil(len(members) / 2)))
+        probe = _top_k(dom @ centres.T, min(n_probe, len(centres)))
+        for l, rows_of_list in members.items():
+            rows = np.flatnonzero((probe == l).any(axis=1))
+            if len(rows) == 0:
+                continue
+            block = dom[rows] @ lib["matrix"][rows_of_list].T
+            local = _top_k(block, k)
+            cand_index = rows_of_list[local]
+            cand_scores = np.take_along_axis(block, local, axis=1)
+            if cand_index.shape[1] < k:
+                pad = k - cand_index.shape[1]
+                cand_index = np.pad(cand_index, ((0, 0), (0, pad)), constant_values=-1)
+                cand_scores = np.pad(cand_scores, ((0, 0), (0, pad)), constant_values=-np.inf)
+            merged_scores, merged_index = _merge(best_scores[rows], best_index[rows], cand_scores, cand_index, k)
+            best_scores[rows], best_index[rows] = merged_scores, merged_index
+        return best_scores, best_index
+
+    def score_rows(batch, lib, lib32):
+        queries = batch.column("query").to_pylist()
+        flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+        dom = flat.astype(np.float64).reshape(-1, DIM)
+        dom /= np.linalg.norm(dom, axis=1, keepdims=True)
+        if method == "ivf" and lib["lists"] is not None:
+            kk = min(k, len(lib["targets"]))
+            best_scores = np.full((len(queries), kk), -np.inf)
+            best_index = np.full((len(queries), kk), -1, dtype=np.int64)
+            best_scores, best_index = inverted(dom, lib, best_scores, best_index)
+        else:
+            best_scores = np.full((len(queries), 0), -np.inf)
+            best_index = np.empty((len(queries), 0), dtype=np.int64)
+            best_scores, best_index = exact_or_rough(dom, lib, lib32, best_scores, best_index)
         n, kk = best_index.shape
-        flat_index = best_index.reshape(-1)
+        keep = best_index.reshape(-1) >= 0
+        flat_index = best_index.reshape(-1)[keep]
         return pa.RecordBatch.from_pydict(
             {
-                "query": np.repeat(np.asarray(queries, dtype=object), kk).tolist(),
-                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
-                "target": targets[flat_index].tolist(),
-                "score": best_scores.reshape(-1),
-                "cath": caths[flat_index].tolist(),
-                "metadata": metas[flat_index].tolist(),
+                "query": np.repeat(np.asarray(queries, dtype=object), kk)[keep].tolist(),
+                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n)[keep],
+                "target": lib["targets"][flat_index].tolist(),
+                "score": best_scores.reshape(-1)[keep],
+                "cath": lib["cath"][flat_index].tolist(),
+                "metadata": lib["metadata"][flat_index].tolist(),
             },
             schema=pa.schema(
                 [("query", pa.string()), ("rank", pa.int32()), ("target", pa.string()),
@@ -165,14 +245,18 @@ def nearest_entries(
     k: int = 1,
     method: str = "exact",
     candidates: int = 16,
+    probes: int | None = None,
 ) -> DataFrame:
     """The k best library entries per domain (``query, rank, target, score, cath, metadata``).
 
-    ``domains`` has ``query`` and a valid ``embedding``. With several shards, each is scored in
-    its own pass and the per-shard lists are merged per query, keeping the best k.
+    ``domains`` has ``query`` and a valid ``embedding``. ``method`` is 'exact'; 'approx' (a
+    half-precision scan picks ``candidates`` per domain, re-scored exactly); or 'ivf' for shards
+    staged by ``stage_inverted_lists`` (each domain scores only the members of its ``probes``
+    closest lists, half of them by default). With several shards, each is
+    scored in its own pass and the per-shard lists are merged per query, keeping the best k.
     """
     vectors = domains.select("query", "embedding")
-    passes = [vectors.mapInArrow(_scorer(s, k, method, candidates), MATCH_SCHEMA) for s in shards]
+    passes = [vectors.mapInArrow(_scorer(s, k, method, candidates, probes), MATCH_SCHEMA) for s in shards]
     if not passes:
         return vectors.sparkSession.createDataFrame([], MATCH_SCHEMA)
     if len(passes) == 1:

@@ -35,10 +35,19 @@ def library_search(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     return best_matches(spark, root, k).select("query", "rank", "target", "score", "cath")
 
 
-def library_search_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate nearest library entry per domain: coarse half-precision scores pick 16
-    candidates, which are re-scored exactly."""
-    return best_matches(spark, root, 1, method="approx").select("query", "target", "score", "cath")
+def library_search_approx(spark: SparkSession, root: str, index: str = "scan") -> DataFrame:
+    """Approximate nearest library entry per domain.
+
+    ``index='scan'`` scores half-precision copies of the library to pick 16 candidates per domain
+    and re-scores those exactly. ``index='ivf'`` splits the library into k-means lists and scores
+    only the members of each domain's closest lists, which pays off for very large libraries.
+    """
+    if index == "ivf":
+        shards = X.stage_inverted_lists(read_table(spark, root, "fold_library"), f"{work_dir(spark, 'library_ivf')}/entries")
+        matches = X.nearest_entries(_domains(spark, root), shards, k=1, method="ivf")
+    else:
+        matches = best_matches(spark, root, 1, method="approx")
+    return matches.select("query", "target", "score", "cath")
 
 
 def _domain_table(spark: SparkSession, root: str) -> DataFrame:

@@ -110,3 +110,14 @@ def test_class_prediction_is_accurate_on_held_out_domains(spark, small):
     assert len({r["query"] for r in rows}) == len(rows)
     right = sum(1 for r in rows if r["predicted"] == r["label"])
     assert right >= 0.85 * len(rows)
+
+
+def test_inverted_file_search_returns_true_scores_with_high_recall(spark, small, vectors):
+    domains, library = vectors
+    best = brute_best(domains, library, 1)
+    got = {r["query"]: (r["target"], r["score"]) for r in P.library_search_approx(spark, small, index="ivf").collect()}
+    assert got.keys() == best.keys()
+    lib = {n: v / np.linalg.norm(v) for n, v in library.items()}
+    for q, (t, s) in got.items():
+        assert abs(float(lib[t] @ (domains[q] / np.linalg.norm(domains[q]))) - s) < 1e-6
+    assert sum(1 for q, (t, s) in got.items() if abs(s - best[q][0][1]) < 1e-6) >= 0.95 * len(best)
