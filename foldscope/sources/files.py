@@ -9,12 +9,74 @@ from pyspark.sql import functions as F
 from foldscope.operators.stats import STATS_SCHEMA
 
 
+LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
+
+
+def _filesystem(root: str):
+    import pyarrow.fs as pafs
+
+    if "://" in root and not root.startswith("file:"):
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root.split("file:", 1)[-1] if root.startswith("file:") else root
+
+
+def _lister(root: str):
+    def listing(frames):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        fs, _ = _filesystem(root)
+        for pdf in frames:
+            rows = []
+            for top in pdf["top"]:
+                info = fs.get_file_info(top)
+                infos = [info] if info.type == pafs.FileType.File else fs.get_file_info(pafs.FileSelector(top, recursive=True))
+                rows += [(i.path, i.size, i.mtime) for i in infos if i.type == pafs.FileType.File]
+            yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at"])
+
+    return listing
+
+
+def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Every file under ``root`` matching ``glob`` (on the file name): path, size, modification time.
+
+    Unlike Spark's file index this keeps empty files and names starting with '_' or '.'. The
+    top-level entries are listed on the driver; each one's subtree is listed by a task.
+    """
+    import pyarrow.fs as pafs
+
+    fs, base = _filesystem(root)
+    tops = [i.path for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
+    tasks = spark.createDataFrame([(t,) for t in tops], "top string").repartition(max(1, min(len(tops), 64)))
+    found = tasks.mapInPandas(_lister(root), LISTING_SCHEMA)
+    name = F.substring_index("path", "/", -1)
+    pattern = "^" + "".join(".*" if c == "*" else "." if c == "?" else "\\" + c if not c.isalnum() else c for c in glob) + "$"
+    return found.filter(name.rlike(pattern))
+
+
+def _reader(root: str):
+    def read(frames):
+        import pandas as pd
+
+        fs, _ = _filesystem(root)
+        for pdf in frames:
+            rows = []
+            for path in pdf["path"]:
+                with fs.open_input_stream(path) as f:
+                    rows.append((path, f.read().decode("utf-8")))
+            yield pd.DataFrame(rows, columns=["path", "content"])
+
+    return read
+
+
 def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", dataset: str | None = None) -> DataFrame:
     """One row per file under ``root`` matching ``glob``: ``path, content`` (and ``dataset`` if given).
 
     Files are read with the binary-file source and decoded as UTF-8, so ``path`` is the file's
     name exactly (the text source's metadata paths are URI-encoded: 'b c.pdb' would become
-    'b%20c.pdb'). Spark's file sources skip empty files and names starting with '_' or '.'.
+    'b%20c.pdb'). Spark's file sources skip empty files and names starting with '_' or '.', even
+    when named explicitly; those files are found by ``list_files`` and read by tasks, so nothing
+    is skipped. Paths of that second group are plain file-system paths.
     """
     df = (
         spark.read.format("binaryFile")
@@ -22,16 +84,15 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", datase
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    out = df.select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
+    seen = df.select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
+    rel = F.substring_index("path", "/", -1)
+    hidden = F.exists(F.split("path", "/"), lambda part: part.startswith("_") | part.startswith("."))
+    skipped = list_files(spark, root, glob).filter((F.col("size_bytes") == 0) | hidden | rel.startswith("_"))
+    rest = skipped.select("path").mapInPandas(_reader(root), "path string, content string")
+    out = seen.unionByName(rest)
     return out.withColumn("dataset", F.lit(dataset)) if dataset is not None else out
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Names and sizes of the files under ``root`` without reading their contents."""
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
-    return df.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-
-
 def read_result_tsv(spark: SparkSession, paths: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
     """Headed TSV files read by header as text (cells unchanged, unknown columns kept).
 

@@ -24,10 +24,13 @@ def test_whole_files_keep_exact_names_and_text(spark, scratch):
     write(scratch, "b c.pdb", "ATOM 1\r\nEND")
     write(scratch, "a+b%20.pdb", "ATOM 2\n")
     write(scratch, "notes.txt", "x")
+    write(scratch, "_h.pdb", "ATOM 3\n")
+    write(scratch, "empty.pdb", "")
+    write(os.path.join(scratch, "sub"), "d.pdb", "ATOM 4\n")
     got = {r["path"].rsplit("/", 1)[1]: r["content"] for r in scan_whole_files(spark, scratch).collect()}
-    assert got == {"b c.pdb": "ATOM 1\r\nEND", "a+b%20.pdb": "ATOM 2\n"}
+    assert got == {"b c.pdb": "ATOM 1\r\nEND", "a+b%20.pdb": "ATOM 2\n", "_h.pdb": "ATOM 3\n", "empty.pdb": "", "d.pdb": "ATOM 4\n"}
     names = {r["path"].rsplit("/", 1)[1] for r in list_files(spark, scratch).collect()}
-    assert names == {"b c.pdb", "a+b%20.pdb", "notes.txt"}
+    assert names == {"b c.pdb", "a+b%20.pdb", "notes.txt", "_h.pdb", "empty.pdb", "d.pdb"}
 
 
 def test_tsv_by_header_keeps_text_and_unknown_columns(spark, scratch):
