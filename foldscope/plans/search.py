@@ -50,6 +50,14 @@ def library_search_approx(spark: SparkSession, root: str, index: str = "scan") -
     return matches.select("query", "target", "score", "cath")
 
 
+def novel_domains(spark: SparkSession, root: str, max_score: float = 0.5) -> DataFrame:
+    """Domains whose closest library entry scores below ``max_score``: candidate new folds.
+
+    Returns ``query, target, score`` of each such domain's best entry (the nearest known fold).
+    """
+    return best_matches(spark, root, 1).filter(F.col("score") < max_score).select("query", "target", "score")
+
+
 def _domain_table(spark: SparkSession, root: str) -> DataFrame:
     """Domains with their chopping text and recomputed confidence."""
     segments = read_table(spark, root, "segment_rows")
