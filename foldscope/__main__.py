@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from foldscope.plans import analysis, audit, monitoring, reports, results, runlog, search, structures
 from foldscope.session import build_session
 
@@ -44,13 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet (overwriting)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(f"foldscope-{args.job}")
     df = JOBS[args.job](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:
         df.show(args.show or 20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
