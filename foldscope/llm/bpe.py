@@ -10,6 +10,7 @@ tasks.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -25,11 +26,11 @@ from foldscope.llm.buffers import text_slices
 from foldscope.llm.frames import keyed
 
 #: Longest piece that is encoded at once, first half-width of a window, and tokens that must agree, in characters and tokens.
-LEAF_CHARS, WINDOW_CHARS, AGREEING = 8192, 48, 4
+LEAF_CHARS, WINDOW_CHARS, AGREEING = 16384, 48, 4
 #: Texts longer than this are encoded by several tasks.
 TASK_CHARS = 1 << 16
 #: Words whose tokens a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _LONE_SPACE = re.compile(r" (?:\s|\Z)|\0")
@@ -42,6 +43,11 @@ class Encoder:
         self.tokenizer, self.leaf = tokenizer, leaf
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # Tokens that end a word have a suffix, or else those that begin one have a mark for its space.
+        tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+        self.edge_is_end = any(t.endswith("</w>") for t in tokens)
+        self.at_edge = np.array([t.endswith("</w>") if self.edge_is_end else t.startswith("\u0120") for t in tokens])
+        self.tokens = tokens
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
@@ -55,6 +61,13 @@ class Encoder:
         ids = [[np.frombuffer(b"".join(map(self.recent.__getitem__, leaf)), "<u4") for leaf in leaves] for leaves in words]
         return [self.join(list(zip(leaves, parts))) for leaves, parts in zip(trees, ids)]
 
+    def decode_all(self, ids: list[bytes]) -> list[str]:
+        """The texts of packed ids, special tokens included."""
+        ids = [np.frombuffer(i, "<u4").tolist() for i in ids]
+        if self.tokenizer.decoder is None:  # tokens are then joined as they are
+            return [" ".join(map(self.tokens.__getitem__, i)) for i in ids]
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
     def _halves(self, text: str) -> list[str]:
         if len(text) <= self.leaf:
             return [text]
@@ -65,14 +78,32 @@ class Encoder:
         """Make sure that ``recent`` has the ids of all words."""
         if len(self.recent) > REMEMBERED:
             self.recent, self.older = {}, self.recent
-        missing = []
-        for word in words - self.recent.keys():
-            if (ids := self.older.get(word)) is None:
-                missing.append(word)
+        recent, missing, marked = self.recent, set(), []
+        for word in words.difference(recent):
+            if (ids := self.older.get(word)) is not None:
+                recent[word] = ids
+            elif word[-1:] in (",", ".") and word[-2:-1].isalpha():  # the mark is a token of its own
+                marked.append(word)
             else:
-                self.recent[word] = ids
-        for word, encoding in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.recent[word] = array("I", encoding.ids).tobytes()
+                missing.add(word)
+        missing.update({word[:-1] for word in marked}.difference(recent), {",", "."}.difference(recent))
+        plain = [word for word in missing if word[0:1] == " " and word[1:].isalpha()]
+        recent.update(self._each(plain))
+        rest = list(missing.difference(recent))
+        for word, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            recent[word] = array("I", encoding.ids).tobytes()
+        for word in marked:
+            recent[word] = recent[word[:-1]] + recent[word[-1]]
+
+    def _each(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of a space and letters, encoded as one text; none if their tokens can't be told apart."""
+        if not words:
+            return {}
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(self.at_edge[ids]) + self.edge_is_end
+        cuts = [0, *(cuts * 4).tolist()] if self.edge_is_end else [*(cuts * 4).tolist(), len(ids) * 4]
+        data = ids.tobytes()
+        return {word: data[a:b] for word, a, b in zip(words, cuts, cuts[1:])} if len(cuts) == len(words) + 1 else {}
 
     def join(self, parts: list[tuple[str, np.ndarray]]) -> np.ndarray:
         """The ids of successive pieces' whole text, given each piece's text and ids."""
@@ -124,6 +155,7 @@ def _words(text: str) -> list[str]:
 @lru_cache(maxsize=2)
 def worker_encoder(definition: str) -> Encoder:
     """This process's encoder for a tokenizer given as JSON, without truncation or padding."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -172,12 +204,11 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def decode(batches):
-        tokenizer = worker_encoder(shared.value).tokenizer
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [np.frombuffer(i, "<u4").tolist() for i in part.column("ids").to_pylist()]
-                yield part.append_column("decoded", pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()))
+                yield part.append_column("decoded", pa.array(encoder.decode_all(part.column("ids").to_pylist()), pa.string()))
 
     return encoded.select("key", "id", "ids").mapInArrow(decode, "key long, id long, ids binary, decoded string")
 

@@ -21,19 +21,24 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key, id, text`` with a unique, never null 64-bit key that ascends with the id.
+def numbered(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a unique, never null 64-bit key in column ``name`` that ascends with the id.
 
     Ids that are unique already serve as keys. If some id is null or repeats, every row is
     numbered once in the order of id and text (nulls first) and the numbered rows are saved, so
     that all rows are kept and later reads see the same keys.
     """
+    number = F.col(id_col).cast("long")
+    if docs.groupBy(number.alias("id")).count().filter("count > 1 or id is null").limit(1).isEmpty():
+        return docs.withColumn(name, number)
+    ordered = docs.sort(F.asc_nulls_first(id_col), F.asc_nulls_first(text_col))
+    return saved(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
+def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``key, id, text`` of every row, with the key of :func:`numbered`."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    clash = rows.groupBy("id").count().filter("count > 1 or id is null").limit(1)
-    if clash.isEmpty():
-        return rows.withColumn("key", F.col("id"))
-    ordered = rows.sort(F.asc_nulls_first("id"), "text").withColumn("key", F.monotonically_increasing_id())
-    return saved(ordered, "keyed")
+    return numbered(rows, "key", "id").select("key", "id", "text")
 
 
 def join_small(left: DataFrame, right: DataFrame, on: str, how: str, row_bytes: int) -> DataFrame:

@@ -185,6 +185,12 @@ def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
 
 
+@F.pandas_udf(T.StringType())
+def as_text(data: pd.Series) -> pd.Series:
+    """Bytes as text, without characters that were cut in two."""
+    return data.map(lambda d: None if d is None else d.decode("utf-8", "ignore"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept``: each text's bytes without its repeats.
 
