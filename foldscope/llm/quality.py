@@ -87,12 +87,12 @@ def rules() -> dict[str, Column]:
     }
 
 
-def cascade(rows: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
-    """The names of the rules, those first that reject most rows per second on a sample.
+def cascade(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """The names of the rules, those first that reject most rows of a sample per second.
 
-    At most ``sample_rows`` rows are drawn. Ties and rules that reject nothing go by their cost.
+    Rules that reject nothing go by their cost.
     """
-    sample = saved(rows.sample(0.05, seed=1).limit(sample_rows), "rule-sample")
+    sample = saved(sample, "rule-sample")
     worth = {}
     for name, rejects in rules.items():
         began = time.perf_counter()
@@ -102,15 +102,16 @@ def cascade(rows: DataFrame, rules: dict[str, Column], sample_rows: int = 2000)
     return sorted(rules, key=worth.__getitem__)
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """:func:`measured` rows of ``docs`` with ``kept``: whether no rule rejects the text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null and empty texts are
-    rejected for their few words. Rows that repeat an id are judged each.
+    rejected for their few words. Rows that repeat an id are judged each. At most ``sample_rows``
+    texts are drawn to order the rules.
     """
-    rows = measured(keyed(docs))
-    conditions = rules()
-    order = cascade(rows, conditions)
+    texts, conditions = keyed(docs), rules()
+    rows = measured(texts)
+    order = cascade(measured(texts.sample(0.05, seed=1).limit(sample_rows)), conditions)
     rejected = F.when(conditions[order[0]], True)
     for name in order[1:]:
         rejected = rejected.when(conditions[name], True)
