@@ -62,7 +62,15 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 
 def _json(value: Column) -> Column:
-    return F.try_parse_json(value)
+    """The text as one JSON value; NULL for invalid JSON and for a value followed by other text.
+
+    The parser stops after the first value. Inside a list and inside an object, no text that
+    could follow the value is valid in both, but for a further list item.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}")))
+    alone = member.isNotNull() & F.variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 
 def json_field_problem(value: Column | str, field: str = "cath") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foldscope.functions import json_string_field
 from foldscope.operators.hits import HIT_KEY
-from foldscope.operators.search import nearest_entries, stage_entries, valid_vectors
+from foldscope.operators.search import DEFAULT_SHARD_BYTES, nearest_entries, stage_entries, valid_vectors
 
 
 def unit(v: Column) -> Column:
@@ -50,13 +50,13 @@ def train_centroids(training: DataFrame) -> DataFrame:
     return means.select("label", unit(vector_to_array("m")).alias("centroid"))
 
 
-def predict_classes(domains: DataFrame, centroids_path: str) -> DataFrame:
-    """``query, predicted``: the class whose centroid is closest by cosine."""
-    matches = nearest_entries(domains, [centroids_path], k=1)
+def predict_classes(domains: DataFrame, centroids: list[str]) -> DataFrame:
+    """``query, predicted``: the class whose centroid, of all shards of the model, is closest by cosine."""
+    matches = nearest_entries(domains, centroids, k=1)
     return matches.select("query", F.col("cath").alias("predicted"))
 
 
-def stage_centroids(centroids: DataFrame, path: str) -> list[str]:
+def stage_centroids(centroids: DataFrame, path: str, max_shard_bytes: int = DEFAULT_SHARD_BYTES) -> list[str]:
     """Save the model's centroids as a search library (class as target and class)."""
     entries = centroids.select(
         F.col("label").alias("target"),
@@ -64,7 +64,7 @@ def stage_centroids(centroids: DataFrame, path: str) -> list[str]:
         F.col("label").alias("cath"),
         F.col("centroid").cast("array<float>").alias("embedding"),
     )
-    return stage_entries(entries, path)
+    return stage_entries(entries, path, max_shard_bytes)
 
 
 def labelled_library(library: DataFrame) -> DataFrame:

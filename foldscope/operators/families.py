@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscope.operators.search import DIM, valid_vectors
+from foldscope.storage import Location, locate
 
 EDGE_SCHEMA = "src string, dst string"
 
@@ -29,34 +30,33 @@ EDGE_SCHEMA = "src string, dst string"
 CHUNK_ROWS = 2048
 
 
-def stage_blocks(domains: DataFrame, path: str, block_rows: int = 8192) -> int:
-    """Write valid domain vectors hashed into blocks of about ``block_rows``; returns the block count."""
+def stage_blocks(domains: DataFrame, path: str, block_rows: int = 8192) -> list[int]:
+    """Write valid domain vectors hashed into blocks of about ``block_rows``; returns the blocks written."""
     nodes = valid_vectors(domains, "query").select("query", "embedding")
     n = nodes.count()
     blocks = max(1, math.ceil(n / block_rows))
     staged = nodes.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
     staged.repartition(blocks, "block").write.mode("overwrite").partitionBy("block").parquet(path)
-    return blocks if n > 0 else 0
+    written = domains.sparkSession.read.parquet(path).select("block").distinct().collect() if n else []
+    return sorted(r["block"] for r in written)
 
 
-_BLOCKS: dict[tuple[str, int], tuple] = {}
+_BLOCKS: dict[tuple[str, int], tuple] = {}  # by folder and block
 
 
-def _read_block(path: str, block: int):
-    cached = _BLOCKS.get((path, block))
+def _read_block(path: Location, block: int):
+    cached = _BLOCKS.get((path.path, block))
     if cached is not None:
         return cached
     if len(_BLOCKS) >= 2:
         _BLOCKS.pop(next(iter(_BLOCKS)))
-    _BLOCKS[(path, block)] = _load_block(path, block)
-    return _BLOCKS[(path, block)]
+    _BLOCKS[(path.path, block)] = _load_block(path, block)
+    return _BLOCKS[(path.path, block)]
 
 
-def _load_block(path: str, block: int):
-    try:
-        table = pads.dataset(f"{path}/block={block}", format="parquet").to_table(columns=["query", "embedding"])
-    except (FileNotFoundError, pa.ArrowInvalid):
-        return np.empty(0, dtype=object), np.empty((0, DIM))
+def _load_block(path: Location, block: int):
+    fs, folder = path.open()
+    table = pads.dataset(f"{folder}/block={block}", format="parquet", filesystem=fs).to_table(columns=["query", "embedding"])
     queries = np.asarray(table.column("query").to_pylist(), dtype=object)
     matrix = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
     matrix = matrix.astype(np.float64).reshape(-1, DIM)
@@ -85,13 +85,13 @@ def _union(labels: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
             labels = jumped
 
 
-def _forest_edges(path: str, threshold: float):
+def _forest_edges(path: Location, written: list[int], threshold: float):
     def edges(batches):
         for batch in batches:
             pairs = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())
             for a, b in pairs:
-                qa, ma = _read_block(path, a)
-                qb, mb = (qa, ma) if a == b else _read_block(path, b)
+                qa, ma = _read_block(path, written[a])
+                qb, mb = (qa, ma) if a == b else _read_block(path, written[b])
                 if len(qa) == 0 or len(qb) == 0:
                     continue
                 same = a == b
@@ -111,15 +111,16 @@ def _forest_edges(path: str, threshold: float):
     return edges
 
 
-def similarity_forest(spark: SparkSession, path: str, blocks: int, threshold: float) -> DataFrame:
+def similarity_forest(spark: SparkSession, path: str, written: list[int], threshold: float) -> DataFrame:
     """Spanning-forest edges of the similarity graph, one pass over all block pairs (a <= b)."""
+    blocks = len(written)
     pairs = (
         spark.range(blocks)
         .select(F.col("id").cast("int").alias("a"))
         .select("a", F.explode(F.sequence(F.col("a"), F.lit(blocks - 1))).alias("b"))
         .repartition(max(1, min(blocks * (blocks + 1) // 2, spark.sparkContext.defaultParallelism * 4)))
     )
-    return pairs.mapInArrow(_forest_edges(path, threshold), EDGE_SCHEMA)
+    return pairs.mapInArrow(_forest_edges(locate(spark, path), written, threshold), EDGE_SCHEMA)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:

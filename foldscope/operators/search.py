@@ -6,14 +6,13 @@ shared work folder by Spark; each task of a ``mapInArrow`` pass over the domains
 shard (cached for the life of the Python worker), scores whole Arrow batches of domains with one
 matrix product per library chunk, and emits only each domain's k best entries. The shard size is
 checked against ``max_shard_bytes``: a larger library is split into several shards, scored in
-separate passes, and the per-shard top-k lists are merged per domain with a group limit. Domains
-are never shuffled for the search.
+separate passes, and the per-shard top-k lists are merged per domain with a group limit. A staged
+shard that can't be found is an error.
 """
 
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscope.functions import json_string_field
+from foldscope.storage import Location, locate
 
 DIM = 128
 # Library rows and domain rows per matrix product: 8192 x 2048 doubles is 128 MiB per product.
@@ -86,48 +86,46 @@ def stage_entries(entries: DataFrame, path: str, max_shard_bytes: int = DEFAULT_
     shards = max(1, math.ceil(n * DIM * 8 / max_shard_bytes))
     staged = entries.withColumn("shard", F.pmod(F.xxhash64("target"), F.lit(shards)))
     staged.repartition(shards, "shard").write.mode("overwrite").partitionBy("shard").parquet(path)
-    return [f"{path}/shard={s}" for s in range(shards) if n > 0]
+    # Few entries can leave a shard empty; those written are named, and each of them must be found later.
+    written = entries.sparkSession.read.parquet(path).select("shard").distinct().collect() if n else []
+    return [f"{path}/shard={s}" for s in sorted(r["shard"] for r in written)]
 
 
-_LIBRARY_CACHE: dict[str, tuple] = {}
+_LIBRARY_CACHE: dict[str, dict] = {}
 
 
-def _load_shard(path: str):
-    cached = _LIBRARY_CACHE.get(path)
+def _load_shard(shard: Location):
+    cached = _LIBRARY_CACHE.get(shard.path)
     if cached is not None:
         return cached
-    empty = {"targets": np.empty(0, dtype=object), "matrix": np.empty((0, DIM)), "cath": np.empty(0, dtype=object),
-             "metadata": np.empty(0, dtype=object), "lists": None, "centres": None}
-    if not os.path.exists(path) and "://" not in path:
-        arrays = empty
-    else:
-        dataset = pads.dataset(path, format="parquet")
-        columns = ["target", "cath", "metadata", "embedding"] + (["list"] if "list" in dataset.schema.names else [])
-        table = dataset.to_table(columns=columns)
-        targets = np.asarray(table.column("target").to_pylist(), dtype=object)
-        order = np.argsort(targets.astype(str), kind="stable")
-        flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        matrix = flat.astype(np.float64).reshape(-1, DIM)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        arrays = {
-            "targets": targets[order],
-            "matrix": np.ascontiguousarray(matrix[order]),
-            "cath": np.asarray(table.column("cath").to_pylist(), dtype=object)[order],
-            "metadata": np.asarray(table.column("metadata").to_pylist(), dtype=object)[order],
-            "lists": None,
-            "centres": None,
-        }
-        if "list" in columns:
-            lists = np.asarray(table.column("list").to_pylist(), dtype=np.int64)[order]
-            centres_table = pads.dataset(path.rsplit("/", 1)[0] + "/_centres", format="parquet").to_table()
-            ids = np.asarray(centres_table.column("list").to_pylist(), dtype=np.int64)
-            centres = np.zeros((int(ids.max()) + 1, DIM))
-            centres[ids] = centres_table.column("centre").combine_chunks().flatten().to_numpy().reshape(-1, DIM)
-            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
-            arrays["lists"] = {int(l): np.flatnonzero(lists == l) for l in np.unique(lists)}
-            arrays["centres"] = centres
+    fs, path = shard.open()
+    dataset = pads.dataset(path, format="parquet", filesystem=fs)  # raises if the shard is gone
+    columns = ["target", "cath", "metadata", "embedding"] + (["list"] if "list" in dataset.schema.names else [])
+    table = dataset.to_table(columns=columns)
+    targets = np.asarray(table.column("target").to_pylist(), dtype=object)
+    order = np.argsort(targets.astype(str), kind="stable")
+    flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    matrix = flat.astype(np.float64).reshape(-1, DIM)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    arrays = {
+        "targets": targets[order],
+        "matrix": np.ascontiguousarray(matrix[order]),
+        "cath": np.asarray(table.column("cath").to_pylist(), dtype=object)[order],
+        "metadata": np.asarray(table.column("metadata").to_pylist(), dtype=object)[order],
+        "lists": None,
+        "centres": None,
+    }
+    if "list" in columns:
+        lists = np.asarray(table.column("list").to_pylist(), dtype=np.int64)[order]
+        centres_table = pads.dataset(path.rsplit("/", 1)[0] + "/_centres", format="parquet", filesystem=fs).to_table()
+        ids = np.asarray(centres_table.column("list").to_pylist(), dtype=np.int64)
+        centres = np.zeros((int(ids.max()) + 1, DIM))
+        centres[ids] = centres_table.column("centre").combine_chunks().flatten().to_numpy().reshape(-1, DIM)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+        arrays["lists"] = {int(l): np.flatnonzero(lists == l) for l in np.unique(lists)}
+        arrays["centres"] = centres
     _LIBRARY_CACHE.clear()
-    _LIBRARY_CACHE[path] = arrays
+    _LIBRARY_CACHE[shard.path] = arrays
     return arrays
 
 
@@ -155,7 +153,7 @@ def _merge(best_scores, best_index, cand_scores, cand_index, k):
     return np.take_along_axis(all_scores, order, axis=1), np.take_along_axis(all_index, order, axis=1)
 
 
-def _scorer(shard: str, k: int, method: str, candidates: int, probes: int | None):
+def _scorer(shard: Location, k: int, method: str, candidates: int, probes: int | None):
     def score(batches):
         lib = _load_shard(shard)
         lib32 = lib["matrix"].astype(np.float16).astype(np.float32) if method == "approx" else None
@@ -255,8 +253,10 @@ def nearest_entries(
     closest lists, half of them by default). With several shards, each is
     scored in its own pass and the per-shard lists are merged per query, keeping the best k.
     """
-    vectors = domains.select("query", "embedding")
-    passes = [vectors.mapInArrow(_scorer(s, k, method, candidates, probes), MATCH_SCHEMA) for s in shards]
+    # Scoring costs far more than moving the vectors, so they are dealt out to all cores.
+    spark = domains.sparkSession
+    vectors = domains.select("query", "embedding").repartition(spark.sparkContext.defaultParallelism)
+    passes = [vectors.mapInArrow(_scorer(locate(spark, s), k, method, candidates, probes), MATCH_SCHEMA) for s in shards]
     if not passes:
         return vectors.sparkSession.createDataFrame([], MATCH_SCHEMA)
     if len(passes) == 1:

@@ -6,7 +6,7 @@ root before scoring; see ``foldscope.operators.search``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldscope.operators import classify as C
@@ -110,7 +110,8 @@ def tool_vs_library_agreement(spark: SparkSession, root: str) -> DataFrame:
 def reclassify_without_tool(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-structure results rebuilt from the files and embeddings alone.
 
-    Writes the derived hit table and per-structure '.parsed' reports under ``out``.
+    Writes the derived hit table and the per-structure search, segment and '.parsed' files of a
+    run with the tool under ``out``.
     """
     target = (out or work_dir(spark, "reclassify")).rstrip("/")
     segments = read_table(spark, root, "segment_rows")
@@ -131,7 +132,13 @@ def reclassify_without_tool(spark: SparkSession, root: str, out: str | None = No
         F.sum(F.col("dom_plddt").cast("decimal(38,12)")).alias("plddt_sum"),
         F.count("dom_plddt").alias("plddt_n"),
     )
-    write_keyed_files(R.render_parsed(totals), f"{target}/reports").count()
+    # One derived "batch" per dataset; its rows are numbered by domain within each structure.
+    place = F.row_number().over(Window.partitionBy("dataset", "filename").orderBy("query"))
+    rows = derived.withColumns({"batch_id": F.lit(0), "row_no": place, "dom_plddt": R.plain_decimal("dom_plddt"), "cos_sim": R.plain_decimal("cos_sim")})
+    texts = R.render_parsed(totals).unionByName(R.split_hits(rows, ["query", "dom_plddt", "target", "cos_sim", "metadata"]))
+    classified = derived.select("dataset", "filename").distinct()
+    texts = texts.unionByName(R.split_segments(segments.join(classified, ["dataset", "filename"], "left_semi")))
+    write_keyed_files(texts, f"{target}/reports").count()
     return per_structure
 
 
@@ -153,7 +160,5 @@ def predict_domain_class(spark: SparkSession, root: str, model_dir: str | None =
     )
     shards = C.stage_centroids(C.train_centroids(training), f"{model}/centroids")
     test = labelled.filter(F.col("batch_id") % 2 == 1)
-    predicted = C.predict_classes(test.select("query", "embedding"), shards[0]) if shards else None
-    if predicted is None:
-        return test.select("query", "label", F.lit(None).cast("string").alias("predicted"))
+    predicted = C.predict_classes(test.select("query", "embedding"), shards)
     return test.select("query", "label").join(predicted, "query", "left")

@@ -58,7 +58,8 @@ def ingest_structure_files(spark: SparkSession, root: str, out: str | None = Non
     checked.filter(~F.col("accepted")).select("dataset", "path", "reason").write.mode("overwrite").parquet(
         f"{target}/quarantine"
     )
-    return spark.read.parquet(f"{target}/structures").select("dataset", "path", "id", "content", "n_residues")
+    # With a schema, a dataset named like a number stays text.
+    return spark.read.schema(accepted.schema).parquet(f"{target}/structures").select("dataset", "path", "id", "content", "n_residues")
 
 
 def confidence_bands(spark: SparkSession, root: str) -> DataFrame:

@@ -14,18 +14,18 @@ import posixpath
 import tarfile
 
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from foldscope.storage import Location, s3_settings
 
 MEMBER_SCHEMA = "dataset string, path string, content string"
 
 
-def _reader(keep_suffix: str, strip: str, prefix: str, batch_rows: int):
+def _reader(keep_suffix: str, strip: str, prefix: str, batch_rows: int, s3: dict[str, str]):
     def read(frames):
         for pdf in frames:
             for dataset, archive in zip(pdf["dataset"], pdf["archive"]):
-                fs, location = pafs.FileSystem.from_uri(archive) if "://" in archive else (pafs.LocalFileSystem(), archive)
+                fs, location = Location.of(archive, s3).open()
                 out = []
                 with fs.open_input_stream(location) as stream, tarfile.open(fileobj=stream, mode="r|*") as tar:
                     for member in tar:
@@ -55,5 +55,6 @@ def ingest_archives(
     ``path`` is ``prefix`` (with the dataset filled in) plus the member's base name without
     '.gz'. A kept member that is not valid gzip fails the job.
     """
-    one_per_task = archives.select("dataset", "archive").repartition(F.col("archive"))
-    return one_per_task.mapInPandas(_reader(keep_suffix, ".gz", prefix, batch_rows), MEMBER_SCHEMA)
+    # A stated number of partitions keeps adaptive execution from merging the short listing into one task.
+    one_per_task = archives.select("dataset", "archive").repartition(max(1, archives.count()))
+    return one_per_task.mapInPandas(_reader(keep_suffix, ".gz", prefix, batch_rows, s3_settings(archives.sparkSession)), MEMBER_SCHEMA)

@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscope.operators.stats import STATS_SCHEMA
+from foldscope.storage import Location, locate
 
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 
 
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" in root and not root.startswith("file:"):
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root.split("file:", 1)[-1] if root.startswith("file:") else root
-
-
-def _lister(root: str):
+def _lister(root: Location):
     def listing(frames):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, _ = _filesystem(root)
-        for pdf in frames:
-            rows = []
-            for top in pdf["top"]:
-                info = fs.get_file_info(top)
-                infos = [info] if info.type == pafs.FileType.File else fs.get_file_info(pafs.FileSelector(top, recursive=True))
-                rows += [(i.path, i.size, i.mtime) for i in infos if i.type == pafs.FileType.File]
-            yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at"])
+        fs, base = root.open()
+        for _ in frames:
+            files = [i for i in fs.get_file_info(pafs.FileSelector(base, recursive=True)) if i.type == pafs.FileType.File]
+            for start in range(0, len(files), 10_000):
+                rows = [(i.path, i.size, i.mtime) for i in files[start:start + 10_000]]
+                yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at"])
 
     return listing
 
@@ -40,25 +33,20 @@ def _lister(root: str):
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every file under ``root`` matching ``glob`` (on the file name): path, size, modification time.
 
-    Unlike Spark's file index this keeps empty files and names starting with '_' or '.'. The
-    top-level entries are listed on the driver; each one's subtree is listed by a task.
+    Unlike Spark's file index this keeps empty files and names starting with '_' or '.'. One task
+    asks the store for the listing; the names never pass through the driver.
     """
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(root)
-    tops = [i.path for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
-    tasks = spark.createDataFrame([(t,) for t in tops], "top string").repartition(max(1, min(len(tops), 64)))
-    found = tasks.mapInPandas(_lister(root), LISTING_SCHEMA)
+    found = spark.range(1).mapInPandas(_lister(locate(spark, root)), LISTING_SCHEMA)
     name = F.substring_index("path", "/", -1)
     pattern = "^" + "".join(".*" if c == "*" else "." if c == "?" else "\\" + c if not c.isalnum() else c for c in glob) + "$"
     return found.filter(name.rlike(pattern))
 
 
-def _reader(root: str):
+def _reader(root: Location):
     def read(frames):
         import pandas as pd
 
-        fs, _ = _filesystem(root)
+        fs, _ = root.open()
         for pdf in frames:
             rows = []
             for path in pdf["path"]:
@@ -74,8 +62,8 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", datase
 
     Files are read with the binary-file source and decoded as UTF-8, so ``path`` is the file's
     name exactly (the text source's metadata paths are URI-encoded: 'b c.pdb' would become
-    'b%20c.pdb'). Spark's file sources skip empty files and names starting with '_' or '.', even
-    when named explicitly; those files are found by ``list_files`` and read by tasks, so nothing
+    'b%20c.pdb'). Spark's file sources skip empty files and those with a part that starts with
+    '_' or '.' below ``root``; these are found by ``list_files`` and read by tasks, so nothing
     is skipped. Paths of that second group are plain file-system paths.
     """
     df = (
@@ -84,11 +72,12 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", datase
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    seen = df.select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
-    rel = F.substring_index("path", "/", -1)
-    hidden = F.exists(F.split("path", "/"), lambda part: part.startswith("_") | part.startswith("."))
-    skipped = list_files(spark, root, glob).filter((F.col("size_bytes") == 0) | hidden | rel.startswith("_"))
-    rest = skipped.select("path").mapInPandas(_reader(root), "path string, content string")
+    seen = df.filter("length > 0").select("path", F.decode(F.col("content"), "UTF-8").alias("content"))
+    place = locate(spark, root)
+    below = F.col("path").substr(F.lit(len(place.open()[1]) + 1), F.length("path"))
+    hidden = F.exists(F.split(below, "/"), lambda part: part.startswith("_") | part.startswith("."))
+    skipped = list_files(spark, root, glob).filter((F.col("size_bytes") == 0) | hidden)
+    rest = skipped.select("path").repartition(spark.sparkContext.defaultParallelism).mapInPandas(_reader(place), "path string, content string")
     out = seen.unionByName(rest)
     return out.withColumn("dataset", F.lit(dataset)) if dataset is not None else out
 
@@ -96,33 +85,31 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", datase
 def read_result_tsv(spark: SparkSession, paths: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
     """Headed TSV files read by header as text (cells unchanged, unknown columns kept).
 
-    A missing path gives no rows. Quotes follow the tool's writer: '"' quotes a cell, '""' is a
+    Each file's columns are matched by name; a column that a file lacks is NULL in its rows. A
+    missing path gives no rows. Quotes follow the tool's writer: '"' quotes a cell, '""' is a
     literal quote, and quoted cells may hold tabs or line breaks. Columns in ``required`` must
-    be in the header.
+    be in every header.
     """
-    try:
-        df = (
-            spark.read.option("sep", "\t")
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_path"))
-        )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in required] + ["source_file string"]))
-        raise
-    absent = [c for c in required if c not in df.columns]
-    if absent:
-        raise ValueError(f"TSV header lacks required columns {absent}")
-    return df
+    reader = spark.read.options(
+        sep="\t", header=True, quote='"', escape='"', multiLine=True, inferSchema=False, enforceSchema=False,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\u0000", emptyValue="",
+    )
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        try:
+            header = tuple(reader.csv(path).columns)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            continue
+        if absent := [c for c in required if c not in header]:
+            raise ValueError(f"the header of {path} lacks required columns {absent}")
+        by_header.setdefault(header, []).append(path)
+    if not by_header:
+        return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in required] + ["source_file string"]))
+    # Files with one header are read together, so there are as many parts as kinds of header.
+    parts = [reader.csv(group).withColumn("source_file", F.col("_metadata.file_path")) for group in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_stats_table(spark: SparkSession, path: str) -> DataFrame:

@@ -45,6 +45,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscope.operators.hits import HIT_COLUMNS, SEGMENT_COLUMNS
+from foldscope.storage import Location, locate
 
 TOOL_SCHEMA = (
     "kind string, dataset string, batch_id bigint, attempt int, row_no int, path string, "
@@ -78,7 +79,7 @@ def _read_tsv(path: str):
     return rows[0], rows[1:]
 
 
-def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float, checkpoint: str | None = None):
+def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float, checkpoint: Location | None = None):
     def invoke(input_arg: str, prefix: str, workdir: str) -> int:
         argv = [a.replace("{input}", input_arg).replace("{output}", prefix).replace("{workdir}", workdir) for a in command]
         try:
@@ -133,7 +134,7 @@ def _runner(command: list[str], batch_size: int, attempts: int, timeout_s: float
     def checkpointed(dataset, batch, scratch):
         if not checkpoint:
             return pd.DataFrame(process(dataset, batch, scratch), columns=columns)
-        fs, base = pafs.FileSystem.from_uri(checkpoint) if "://" in checkpoint else (pafs.LocalFileSystem(), checkpoint)
+        fs, base = checkpoint.open()
         done = f"{base.rstrip('/')}/{_run_id(dataset, [p for p, _ in batch], 0)}.parquet"
         if fs.get_file_info(done).type == pafs.FileType.File:
             with fs.open_input_file(done) as f:
@@ -179,16 +180,21 @@ def run_tool(
     timeout_s: float = 3600.0,
     files_per_task: int = 96,
     checkpoint: str | None = None,
+    threads: int = 2,
 ) -> DataFrame:
     """Run ``command`` over ``dataset, path, content`` rows; returns the tagged rows described above.
 
+    ``{threads}`` in the command is replaced by ``threads``.
+
     Batches never mix datasets. The file count sets the number of tasks; files are hash
     partitioned by path, so a retried task sees the same files in the same order.
     """
+    store = locate(files.sparkSession, checkpoint) if checkpoint else None
+    argv = [a.replace("{threads}", str(threads)) for a in command]
     n = files.count()
     tasks = max(1, math.ceil(n / files_per_task))
     ordered = files.select("dataset", "path", "content").repartition(tasks, "path").sortWithinPartitions("dataset", "path")
-    return ordered.mapInPandas(_runner(list(command), batch_size, attempts, timeout_s, checkpoint), TOOL_SCHEMA)
+    return ordered.mapInPandas(_runner(argv, batch_size, attempts, timeout_s, store), TOOL_SCHEMA)
 
 
 def run_tool_batched(
@@ -199,16 +205,14 @@ def run_tool_batched(
     ``{threads}`` in the command is replaced by ``threads``; a failed batch's files are reported
     as failed.
     """
-    argv = [a.replace("{threads}", str(threads)) for a in command]
-    return run_tool(files, argv, batch_size=batch_size, attempts=0, **options)
+    return run_tool(files, command, batch_size=batch_size, attempts=0, threads=threads, **options)
 
 
 def run_tool_isolating(
     files: DataFrame, command: list[str], attempts: int = 3, batch_size: int = 8, threads: int = 2, **options
 ) -> DataFrame:
     """Run batches, and after a failed batch run each of its files alone up to ``attempts`` times."""
-    argv = [a.replace("{threads}", str(threads)) for a in command]
-    return run_tool(files, argv, batch_size=batch_size, attempts=attempts, **options)
+    return run_tool(files, command, batch_size=batch_size, attempts=attempts, threads=threads, **options)
 
 
 def _cell(name: str):

@@ -16,48 +16,48 @@ def by_id(df, key="id"):
     return {r[key]: r for r in df.collect()}
 
 
-def test_two_domains_give_mean_and_class_counts(spark):
-    h = hits(spark, [("someid_merizo_1", "100", cath("cath1")), ("someid_merizo_2", "80", cath("cath2"))])
-    res = by_id(H.structure_results(h))
-    assert res["someid"]["mean_plddt"] == 90.0
-    assert res["someid"]["class_counts"] == '{"cath1":1,"cath2":1}'
-
-
-def test_search_file_keeps_header_and_quotes_json(spark):
-    h = hits(spark, [("someid_merizo_1", "100", '{"cath":"cath1"}'), ("someid_merizo_2", "80", '{"cath":"cath2"}')])
-    cols = ["query", "dom_plddt", "metadata"]
-    text = R.split_hits(h, cols).collect()[0]
-    assert text["key"] == "someid_search.tsv"
-    assert text["content"] == (
-        "query\tdom_plddt\tmetadata\n"
-        'someid_merizo_1\t100\t"{""cath"":""cath1""}"\n'
-        'someid_merizo_2\t80\t"{""cath"":""cath2""}"\n'
-    )
+def uneven(spark):
+    """Three domains of one structure, rows out of order: one without a confidence, two of one class."""
+    return hits(spark, [("P7-F1_merizo_3", "61.5", cath("3.40.50"), 2), ("P7-F1_merizo_1", "", cath("1.20.5"), 0),
+                        ("P7-F1_merizo_2", "70.25", cath("3.40.50"), 1)])
+
+
+def test_blank_confidence_counts_for_the_class_but_not_the_mean(spark):
+    row = by_id(H.structure_results(uneven(spark)))["P7-F1"]
+    assert row["mean_plddt"] == 65.875
+    assert row["class_counts"] == '{"1.20.5":1,"3.40.50":2}'
+
+
+def test_search_file_orders_rows_and_quotes_json(spark):
+    text = R.split_hits(uneven(spark), ["query", "metadata", "dom_plddt"]).collect()[0]
+    assert text["key"] == "P7-F1_search.tsv"
+    assert [line.split("\t")[0] for line in text["content"].splitlines()] == ["query", "P7-F1_merizo_1", "P7-F1_merizo_2", "P7-F1_merizo_3"]
+    assert text["content"].splitlines()[1] == 'P7-F1_merizo_1\t"{""cath"":""1.20.5""}"\t'
 
 
 def test_segment_file_keeps_unknown_columns_and_repeats(spark):
     seg = spark.createDataFrame(
-        [("ecoli", 1, 0, "someid", "123"), ("ecoli", 1, 1, "someid", "456")],
-        "dataset string, batch_id bigint, row_no int, filename string, othercol string",
+        [("yeast", 4, 9, "Q0", "late", None), ("yeast", 2, 7, "Q0", "a\tb", "x"), ("yeast", 2, 7, "Q0", "a\tb", "x")],
+        "dataset string, batch_id bigint, row_no int, filename string, note string, extra string",
     )
-    text = R.split_segments(seg, ["filename", "othercol"]).collect()[0]
-    assert text["key"] == "someid_segment.tsv"
-    assert text["content"] == "filename\tothercol\nsomeid\t123\nsomeid\t456\n"
+    text = R.split_segments(seg, ["note", "filename", "extra"]).collect()[0]
+    assert (text["key"], text["content"]) == ("Q0_segment.tsv", 'note\tfilename\textra\n"a\tb"\tQ0\tx\nlate\tQ0\t\n')
 
 
-def test_parsed_report_and_summary_texts(spark):
-    h = hits(spark, [("someid_merizo_1", "100", cath("cath1")), ("someid_merizo_2", "80", cath("cath2"))])
+def test_parsed_report_summary_and_stats_texts(spark):
+    h = uneven(spark)
     parsed = R.render_parsed(H.structure_class_totals(h)).collect()[0]
-    assert parsed["key"] == "someid.parsed"
-    assert parsed["content"] == "#someid Results. mean plddt: 90.0\ncath_id,count\ncath1,1\ncath2,1"
-    summary = R.render_summary(H.dataset_class_summary(h)).collect()[0]
-    assert summary["content"] == "cath_code,count\ncath1,1\ncath2,1"
+    assert parsed["content"].splitlines()[0] == "#P7-F1 Results. mean plddt: 65.875"
+    assert sorted(parsed["content"].splitlines()[2:]) == ["1.20.5,1", "3.40.50,2"]
+    assert sorted(R.render_summary(H.dataset_class_summary(h)).collect()[0]["content"].splitlines()[1:]) == ["1.20.5,1", "3.40.50,2"]
+    stats = R.render_stats_csv(S.dataset_stats_rows(H.dataset_stats(h))).collect()[0]["content"]
+    assert stats.splitlines()[1] == "ecoli,65.875,0.0"
 
 
-def test_stats_csv_text(spark):
-    h = hits(spark, [("someid_merizo_1", "100", cath("cath1")), ("someid_merizo_2", "80", cath("cath2"))])
-    stats = S.dataset_stats_rows(H.dataset_stats(h))
-    assert R.render_stats_csv(stats).collect()[0]["content"] == "organism,mean plddt,plddt std\necoli,90.0,0.0\n"
+@pytest.mark.parametrize("tail", [" junk", "]", "}", "] junk", "} junk", ', {"cath":"2"}', ', "b": 1', '}, {"cath":"2"', "]}"])
+def test_text_after_the_json_is_rejected(spark, tail):
+    rows = H.hit_metadata_rejects(hits(spark, [("a_merizo_1", "1", '{"cath":"1"}' + tail), ("b_merizo_1", "1", ' {"cath":"1"} ')])).collect()
+    assert [(r["query"], r["reason"]) for r in rows] == [("a_merizo_1", "not_json")]
 
 
 def test_dataset_mean_is_a_mean_of_means_with_population_std(spark):

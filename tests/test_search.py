@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldscope.operators import families as FAM
+from foldscope.operators import classify as C
 from foldscope.operators import search as X
 from foldscope.plans import search as P
 from foldscope.session import work_dir
@@ -121,3 +122,20 @@ def test_inverted_file_search_returns_true_scores_with_high_recall(spark, small,
     for q, (t, s) in got.items():
         assert abs(float(lib[t] @ (domains[q] / np.linalg.norm(domains[q]))) - s) < 1e-6
     assert sum(1 for q, (t, s) in got.items() if abs(s - best[q][0][1]) < 1e-6) >= 0.95 * len(best)
+
+
+def test_lost_shard_is_an_error_and_uris_work(spark, small):
+    domains = X.valid_vectors(spark.read.parquet(f"{small}/domain_embeddings.parquet"), "query").limit(20)
+    shards = X.stage_library(spark.read.parquet(f"{small}/fold_library.parquet"), f"{work_dir(spark, 'test_uri')}/lib")
+    plain = X.nearest_entries(domains, shards).count()
+    assert plain == X.nearest_entries(domains, [f"file:{s}" for s in shards]).count() == 20
+    with pytest.raises(Exception, match="shard=99"):
+        X.nearest_entries(domains, [*shards, shards[0].rsplit("=", 1)[0] + "=99"]).count()
+
+
+def test_every_shard_of_a_class_model_is_scored(spark):
+    rows = [(f"c{i}", [float(i == j) for j in range(X.DIM)]) for i in range(40)]
+    shards = C.stage_centroids(spark.createDataFrame(rows, "label string, centroid array<double>"), f"{work_dir(spark, 'test_model')}/m", max_shard_bytes=8192)
+    assert len(shards) > 1
+    domains = spark.createDataFrame(rows, "query string, embedding array<float>")
+    assert all(r["query"] == r["predicted"] for r in C.predict_classes(domains, shards).collect())

@@ -94,3 +94,24 @@ def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
     compact(spark, folder, ["k"], schema, 3)
     record(spark.createDataFrame([("a", 9)], schema), 4, folder, ["k"], schema, compact_every=0)
     assert sorted(tuple(r) for r in current(spark, folder, ["k"], schema).collect()) == [("a", 9), ("b", 5), ("c", 1)]
+
+
+def test_table_survives_a_writer_that_stops_half_way(spark, scratch):
+    from foldscope.sinks.tables import replace_table, restore_table, writer_lock
+
+    target = os.path.join(scratch, "stats")
+    replace_table(spark.range(3), target)
+    os.rename(target, f"{target}.previous-abc")  # as if the writer had died before its second step
+    with writer_lock(spark, target):
+        assert restore_table(spark, target) and spark.read.parquet(target).count() == 3
+        assert not restore_table(spark, target)
+        with pytest.raises(RuntimeError):
+            with writer_lock(spark, target):
+                pass
+        with writer_lock(spark, target, stale_after_s=-1):
+            pass
+
+
+def test_files_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(1000).selectExpr("'d' dataset", "concat(id, '.txt') key", "'x' content")
+    assert write_keyed_files(rows, scratch).select(F.spark_partition_id()).distinct().count() > 4

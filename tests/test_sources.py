@@ -6,6 +6,7 @@ import os
 import tarfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldscope.operators import hits as H
 from foldscope.sources.archives import ingest_archives
@@ -103,3 +104,27 @@ def test_classify_files_by_suffix_not_characters(spark):
     got = sorted((r["path"], r["kind"], r["id"]) for r in classify_files(listing, "out").collect())
     assert got == [("out/1a.parsed", "parsed", "1a"), ("out/1ab_search.tsv", "search", "1ab"), ("out/in/y.pdb", "input", "in/y"),
                    ("out/x_segment.tsv", "segment", "x")]
+
+
+def test_files_under_a_hidden_folder_come_once(spark, scratch):
+    root = os.path.join(scratch, "_in", ".x")
+    write(root, "a.pdb", "ATOM")
+    write(os.path.join(root, "_sub"), "b.pdb", "ATOM")
+    for uri in (root, f"file:{root}", f"file://{root}/"):
+        assert sorted(r["path"].rsplit("/", 1)[1] for r in scan_whole_files(spark, uri).collect()) == ["a.pdb", "b.pdb"]
+
+
+def test_tsv_files_are_matched_by_header_and_missing_ones_skipped(spark, scratch):
+    write(scratch, "1.tsv", "query\tconf\nq1\t0.5\n")
+    write(scratch, "2.tsv", "conf\tquery\n0.7\tq2\n")
+    rows = read_result_tsv(spark, [f"{scratch}/{n}.tsv" for n in (1, 2, 3)], required=("query",)).collect()
+    assert sorted((r["query"], r["conf"]) for r in rows) == [("q1", "0.5"), ("q2", "0.7")]
+    with pytest.raises(ValueError):
+        read_result_tsv(spark, [f"{scratch}/1.tsv"], required=("target",))
+
+
+def test_archives_are_read_by_a_task_each(spark, scratch):
+    for i in range(8):
+        make_tar(f"{scratch}/{i}.tar", [(f"{i}.pdb.gz", gzip.compress(b"ATOM"))])
+    listing = spark.createDataFrame([("d", f"file:{scratch}/{i}.tar") for i in range(8)], "dataset string, archive string")
+    assert ingest_archives(listing).select(F.spark_partition_id()).distinct().count() > 1
