@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Labels say which documents are toxic, not which of their words. Training first labels tokens: a
-feature (a word, or its first four or five bytes) that many unlike toxic documents have, and hardly
-any clean one, marks its tokens in toxic documents. A two-state chain is then fitted to these
+feature (a word, or its first four or five bytes) that many toxic documents have, and hardly any
+clean one, marks its tokens in toxic documents. A two-state chain is then fitted to these
 token labels. Scoring runs the forward-backward algorithm over each text; a document's score is
 the largest marginal of its tokens, and tokens above one half form the offending spans.
 
@@ -26,6 +26,8 @@ from foldscope.llm.simhash import fingerprint
 
 #: Tokens after which the chain is taken to be at rest, and tokens in a training sequence.
 MEMORY, SEQUENCE = 32, 128
+#: How many times more common a marking feature is among toxic texts than among clean ones: in a sample, and in all texts.
+LIKELY, CERTAIN = 20, 200
 SCORES = "key long, id long, score double, spans array<struct<start: int, stop: int>>"
 
 
@@ -85,6 +87,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, offsets, start, stop, text
 
 
+def _all_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all tokens and the number of each token's text, found slice by slice."""
+    hashes, numbers, before = [], [], 0
+    for batch in buffers.text_slices([pa.RecordBatch.from_pydict({"text": texts})]):
+        data, _, start, stop, text = _tokens(batch.column("text"))
+        hashes.append(_features(buffers.LOWER[data], start, stop))
+        numbers.append(text + before)
+        before += batch.num_rows
+    return np.concatenate(hashes, axis=1), np.concatenate(numbers)
+
+
 def _unlike(texts: list[str], most_bits: int = 10) -> list[str]:
     """One text of each group of near copies."""
     prints, kept = np.empty(len(texts), np.uint64), []
@@ -96,31 +109,59 @@ def _unlike(texts: list[str], most_bits: int = 10) -> list[str]:
     return kept
 
 
-def fit(toxic: list[str], clean: list[str], least_share: float = 0.01, rounds: int = 80) -> Chain:
-    """The chain for texts labelled toxic and clean; it finds nothing if either list is empty.
-
-    Features count that at least ``least_share`` of the unlike toxic texts, and five of them, have.
-    """
-    toxic, clean = _unlike(toxic), _unlike(clean)
+def candidates(toxic: list[str], clean: list[str], least: int = 5) -> np.ndarray:
+    """Features that at least ``least`` of the toxic texts and far fewer of the clean ones have, sorted."""
     if not toxic or not clean:
-        return Chain()
-    data, offsets, start, stop, text = _tokens(pa.array(toxic + clean, pa.large_string()))
-    hashes = _features(buffers.LOWER[data], start, stop)
+        return np.empty(0, np.uint64)
+    known, bad, good = _document_counts(*_all_features(toxic + clean), len(toxic))
+    return known[(bad >= least) & (bad / len(toxic) >= LIKELY * good / len(clean))]
+
+
+def _document_counts(hashes: np.ndarray, text: np.ndarray, n_toxic: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features, and how many of the first ``n_toxic`` texts and of the others have each."""
     known, numbers = np.unique(hashes, return_inverse=True)
-    numbers = numbers.reshape(3, -1)
-    pairs = np.unique(numbers.ravel() * np.int64(len(toxic) + len(clean)) + np.tile(text, 3))
-    feature, of = np.divmod(pairs, len(toxic) + len(clean))
-    bad = np.bincount(feature[of < len(toxic)], minlength=len(known))
-    good = np.bincount(feature[of >= len(toxic)], minlength=len(known))
-    marks = (bad >= max(5, least_share * len(toxic))) & (bad / len(toxic) >= 20 * good / len(clean))
-    features = np.flatnonzero(marks)
+    texts = int(text.max(initial=0)) + 1
+    feature, of = np.divmod(np.unique(numbers.reshape(3, -1) * np.int64(texts) + text), texts)
+    return known, np.bincount(feature[of < n_toxic], minlength=len(known)), np.bincount(feature[of >= n_toxic], minlength=len(known))
+
+
+def confirmed(labelled: DataFrame, features: np.ndarray, least_share: float = 0.01) -> np.ndarray:
+    """The features that hold up over all ``text, toxic`` rows, not just a sample.
+
+    Each must occur in ``least_share`` of the toxic texts and far less often in clean ones.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(features)
+
+    def count(batches):
+        for batch in buffers.text_slices(batches):
+            data, _, start, stop, text = _tokens(batch.column("text"))
+            at, known = buffers.positions(shared.value, _features(buffers.LOWER[data], start, stop))
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
+            pairs = np.unique(np.stack([at[known], np.broadcast_to(text, at.shape)[known]]), axis=1)
+            size = len(shared.value)
+            counts = np.bincount(pairs[0] * 2 + toxic[pairs[1]], minlength=2 * size) if size else np.empty(0, np.int64)
+            # One more row counts the texts themselves.
+            counts = np.r_[counts, (~toxic).sum(), toxic.sum()].reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["feature", "good", "bad"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(count, "feature long, good long, bad long").filter("good + bad > 0")
+    rows = rows.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect()
+    good, bad = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
+    for row in rows:
+        good[row.feature], bad[row.feature] = row.good, row.bad
+    kept = (bad >= max(5, least_share * bad[-1])) & (bad / max(1, bad[-1]) >= CERTAIN * good / max(1, good[-1]))
+    return features[kept[:-1]]
+
+
+def fit(toxic: list[str], clean: list[str], features: np.ndarray, rounds: int = 80) -> Chain:
+    """The chain for texts labelled toxic and clean, given the sorted features that mark toxic tokens."""
     if len(features) == 0:
         return Chain()
-    renumbered = np.full(len(known), -1)
-    renumbered[features] = np.arange(len(features))
-    numbers = renumbered[numbers]
-    label = ((numbers >= 0).any(axis=0) & (text < len(toxic))).astype(float)
-    chain = Chain(known[features], np.zeros(len(features)))
+    hashes, text = _all_features(toxic + clean)
+    numbers, found = buffers.positions(features, hashes)
+    numbers[~found] = -1
+    label = (found.any(axis=0) & (text < len(toxic))).astype(float)
+    chain = Chain(features, np.zeros(len(features)))
     new = np.r_[True, text[1:] != text[:-1]]
     within = np.arange(len(text)) - np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
     begin = np.flatnonzero(within % SEQUENCE == 0)
@@ -184,21 +225,28 @@ def _scored(shared):
     return score
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, each: int) -> tuple[list[str], list[str]]:
-    """Up to ``each`` toxic and as many clean texts, chosen by a hash of their id."""
-    labelled = docs.select("doc_id", "text").join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").filter("text is not null")
-    pick = F.xxhash64("doc_id")
-    return tuple([r.text for r in labelled.filter(F.col("toxic") == t).orderBy(pick).limit(each).select("text").collect()] for t in (1, 0))
+def _sample(labelled: DataFrame, toxic: int, size: int) -> list[str]:
+    """Up to ``size`` unlike texts of one label, chosen by a hash of their id."""
+    rows = labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(size).select("text").collect()
+    return _unlike([r.text for r in rows])
+
+
+def learnt(docs: DataFrame, labels: DataFrame, each: int) -> Chain:
+    """The chain for the labelled texts; it is fitted on at most ``each`` texts of either label."""
+    labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").filter("text is not null")
+    toxic, clean = _sample(labelled, 1, each), _sample(labelled, 0, each)
+    return fit(toxic, clean, confirmed(labelled, candidates(toxic, clean)))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, each: int = 1500) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, each: int = 700) -> DataFrame:
     """``key, id, score, spans``: how likely each text is toxic, from 0 to 1, and where.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (1 or 0; rows
-    of other values are ignored). The model is fitted on at most ``each`` texts of either label.
+    of other values are ignored). The model is fitted on at most ``each`` texts of either label, with
+    features that all labelled texts confirm.
     Spans count characters. Null texts, empty ones and texts without any known feature score 0.
     Without labelled texts of both kinds every score is 0. Rows that repeat an id are scored each.
     """
-    chain = fit(*labelled_sample(docs, labels, each))
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    shared = docs.sparkSession.sparkContext.broadcast(learnt(docs, labels, each))
     return keyed(docs).mapInArrow(_scored(shared), SCORES)
