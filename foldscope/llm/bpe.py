@@ -74,6 +74,10 @@ class Encoder:
         middle = len(text) // 2
         return self._halves(text[:middle]) + self._halves(text[middle:])
 
+    def forget(self) -> None:
+        """Free the remembered words; workers live on between tasks, and other tasks need the memory."""
+        self.recent, self.older = {}, {}
+
     def _learn(self, words: set[str]) -> None:
         """Make sure that ``recent`` has the ids of all words."""
         if len(self.recent) > REMEMBERED:
@@ -167,7 +171,7 @@ def _encoded(shared, with_text: bool):
 
     def encode(batches):
         encoder = worker_encoder(shared.value)
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches):
             ids = encoder.encode_all(batch.column("text").to_pylist())
             ids = pa.array([i.astype("<u4", copy=False).tobytes() for i in ids], pa.binary())
             if with_text:
@@ -175,6 +179,7 @@ def _encoded(shared, with_text: bool):
                 yield batch.append_column("ids", ids)
             else:
                 yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), ids], ["key", "id", "ids"])
+        encoder.forget()
 
     return encode
 

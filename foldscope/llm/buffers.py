@@ -15,27 +15,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, so that a task's arrays stay small.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
-def text_slices(batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches, slice_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that the ``text`` column of each holds about ``slice_bytes``.
 
     A longer text forms a slice of its own. Null texts become empty ones.
     """
     for batch in batches:
         at = batch.schema.get_field_index("text")
-        texts = pc.fill_null(batch.column(at), "").cast(pa.large_string())
-        batch = batch.set_column(at, "text", texts)
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + slice_bytes, side="right")))
-            yield batch.slice(start, stop - start)
+            stop = max(start + 1, int(np.searchsorted(ends, done + (slice_bytes or SLICE_BYTES), side="right")))
+            part = batch.slice(start, stop - start)
+            yield part.set_column(at, "text", pc.fill_null(part.column(at), "").cast(pa.large_string()))
             start = stop
 
 

@@ -45,7 +45,7 @@ def _groups(shared, end_id: int, group_ids: int):
     def groups(batches):
         encoder, part = worker_encoder(shared.value), TaskContext.get().partitionId()
         docs, size, first = [], 0, 0
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches):
             encoded = encoder.encode_all(batch.column("text").to_pylist())
             for key, doc, ids in zip(batch.column("key").to_pylist(), batch.column("id").to_pylist(), encoded):
                 docs.append((key, doc, np.append(ids, np.uint32(end_id))))
@@ -53,6 +53,7 @@ def _groups(shared, end_id: int, group_ids: int):
                 if size >= group_ids:
                     yield _group(part, first, docs)
                     docs, size, first = [], 0, first + size
+        encoder.forget()
         if docs:
             yield _group(part, first, docs)
 

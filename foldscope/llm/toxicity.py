@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscope.llm import buffers
-from foldscope.llm.frames import keyed
+from foldscope.llm.frames import join_small, keyed
 from foldscope.llm.simhash import fingerprint
 
 #: Tokens after which the chain is taken to be at rest, and tokens in a training sequence.
@@ -234,12 +234,12 @@ def _sample(labelled: DataFrame, toxic: int, size: int) -> list[str]:
 def learnt(docs: DataFrame, labels: DataFrame, each: int) -> Chain:
     """The chain for the labelled texts; it is fitted on at most ``each`` texts of either label."""
     labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").filter("text is not null")
+    labelled = join_small(docs.select("doc_id", "text"), labels, "doc_id", "inner", row_bytes=16).filter("text is not null")
     toxic, clean = _sample(labelled, 1, each), _sample(labelled, 0, each)
     return fit(toxic, clean, confirmed(labelled, candidates(toxic, clean)))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, each: int = 700) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, each: int = 500) -> DataFrame:
     """``key, id, score, spans``: how likely each text is toxic, from 0 to 1, and where.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (1 or 0; rows
