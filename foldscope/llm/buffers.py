@@ -117,7 +117,7 @@ def word_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
 def positions(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value stands in a sorted table, and whether it does."""
     if len(table) == 0:
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+        return np.zeros(values.shape, np.int64), np.zeros(values.shape, bool)
     at = np.minimum(np.searchsorted(table, values), len(table) - 1)
     return at, table[at] == values
 
