@@ -30,7 +30,7 @@ LEAF_CHARS, WINDOW_CHARS, AGREEING = 16384, 48, 4
 #: Texts longer than this are encoded by several tasks.
 TASK_CHARS = 1 << 16
 #: Words whose tokens a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _LONE_SPACE = re.compile(r" (?:\s|\Z)|\0")
