@@ -24,7 +24,8 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 def text_slices(batches, slice_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that the ``text`` column of each holds about ``slice_bytes``.
 
-    A longer text forms a slice of its own. Null texts become empty ones.
+    A longer text forms a slice of its own. Null texts become empty ones. After each batch Arrow
+    gives freed memory back, since workers live on between tasks.
     """
     for batch in batches:
         at = batch.schema.get_field_index("text")
@@ -36,6 +37,7 @@ def text_slices(batches, slice_bytes: int | None = None) -> Iterator[pa.RecordBa
             part = batch.slice(start, stop - start)
             yield part.set_column(at, "text", pc.fill_null(part.column(at), "").cast(pa.large_string()))
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
