@@ -34,9 +34,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model does not reject; it learns from the labelled ones."""
-    docs, texts = _by_key(docs)
     labels = read_table(spark, sf_dir, "labels").filter(~queries.held_out(F.col("doc_id")))
-    return _without(docs, toxicity.toxicity(texts, labels).filter(F.col("score") >= queries.TOXIC))
+    # Labels name documents by their own ids, which the unique key may replace.
+    chain = toxicity.learnt(docs, labels)
+    docs, texts = _by_key(docs)
+    return _without(docs, toxicity.scored(texts, chain).filter(F.col("score") >= queries.TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -231,14 +231,23 @@ def _sample(labelled: DataFrame, toxic: int, size: int) -> list[str]:
     return _unlike([r.text for r in rows])
 
 
-def learnt(docs: DataFrame, labels: DataFrame, each: int) -> Chain:
-    """The chain for the labelled texts; it is fitted on at most ``each`` texts of either label."""
+def learnt(docs: DataFrame, labels: DataFrame, each: int = 500) -> Chain:
+    """The chain for the labelled texts; it is fitted on at most ``each`` texts of either label.
+
+    ``docs`` must carry the ids that ``labels`` refer to.
+    """
     labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labelled = join_small(docs.select("doc_id", "text"), labels, "doc_id", "inner", row_bytes=16).filter("text is not null")
     toxic, clean = _sample(labelled, 1, each), _sample(labelled, 0, each)
     return fit(toxic, clean, confirmed(labelled, candidates(toxic, clean)))
 
 
+def scored(docs: DataFrame, chain: Chain) -> DataFrame:
+    """The result of :func:`toxicity` for a chain learnt before, perhaps under other ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    return keyed(docs).mapInArrow(_scored(shared), SCORES)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, each: int = 500) -> DataFrame:
     """``key, id, score, spans``: how likely each text is toxic, from 0 to 1, and where.
 
@@ -248,5 +257,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, each: int = 500) -> DataFrame:
     Spans count characters. Null texts, empty ones and texts without any known feature score 0.
     Without labelled texts of both kinds every score is 0. Rows that repeat an id are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learnt(docs, labels, each))
-    return keyed(docs).mapInArrow(_scored(shared), SCORES)
+    return scored(docs, learnt(docs, labels, each))

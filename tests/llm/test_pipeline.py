@@ -47,3 +47,17 @@ def test_stages_take_empty_tables_and_repeated_ids(spark, tiny):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, tiny).count() == 0, name
         assert stage(spark, twice, tiny).count() == (2 if name == "near duplicates" else 3), name
+
+
+def test_toxic_documents_go_when_an_id_repeats(spark, scratch):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdeinorst", k=rng.randint(3, 9))) for _ in range(3000)]
+    toxic = {1000 + 7 * i: i % 3 == 0 for i in range(120)}
+    # "vilegrub" is an insult made up for this test.
+    rows = [(i, " ".join(rng.choices(vocabulary, k=60) + ["vilegrub"] * bad), "en", "s", 1) for i, bad in toxic.items()]
+    labels = [(i, int(bad)) for i, bad in toxic.items()]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for extra in (rows[1], (None, *rows[1][1:])):
+        docs = spark.createDataFrame([*rows, extra], SCHEMA)
+        kept = [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()]
+        assert sorted(kept, key=str) == sorted([i for i, bad in toxic.items() if not bad] + [extra[0]], key=str)
