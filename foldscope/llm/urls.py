@@ -9,8 +9,6 @@ stand for unwanted ones, all others for wanted ones.
 from __future__ import annotations
 
 import math
-import re
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,7 +28,6 @@ COMMON = frozenset(
 )
 #: Words of all URLs that are added to the counts of either class.
 SMOOTHING = 10
-_PART = re.compile(r"[a-z]+")
 
 
 def host_and_path(url) -> tuple:
@@ -57,16 +54,19 @@ def ruled(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 class Segmenter:
-    """Splits run-together words by the frequencies of single words."""
+    """Splits run-together words by the frequencies of single words.
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) or 1
+    ``counts`` needs only the words that occur in the names to split. ``total`` and ``longest``
+    then tell the sum of all counts and the length of the longest word.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None, longest: int | None = None):
+        total = total or sum(counts.values()) or 1
         self.cost = {word: -math.log(n / total) for word, n in counts.items()}
         self.unknown = math.log(total) + 2.0
-        self.longest = max(map(len, counts), default=1)
-        self.split = lru_cache(maxsize=100_000)(self._split)
+        self.longest = longest or max(map(len, counts), default=1)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         """The likeliest words of a name; letters that fit no word stay together, each at a cost."""
         best, back = [0.0], [0]
         for end in range(1, len(name) + 1):
@@ -81,57 +81,79 @@ class Segmenter:
             end = back[end]
         return tuple(reversed(words))
 
-    def words(self, host: str, path: str) -> list[str]:
-        """The words of a URL's host, marked as such, and of its path; the top-level domain is left out."""
-        names = _PART.findall(host.rpartition(".")[0] or host)
-        return ["host:" + w for name in names for w in self.split(name)] + ["path:" + w for name in _PART.findall(path.lower()) for w in self.split(name)]
 
-
-def word_counts(texts: DataFrame, size: int = 20_000) -> dict[str, int]:
-    """How often the ``size`` most frequent lower-case words of ``text`` occur."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word, n``: how often each lower-case word of 2 to 20 letters occurs in ``text``."""
     plain = F.regexp_replace(F.lower("text"), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = texts.select(F.explode(F.split(plain, "[^a-z]+")).alias("word")).filter("length(word) between 2 and 20")
-    return {r.word: r["n"] for r in words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()}
+    return words.groupBy("word").agg(F.count("*").alias("n"))
+
 
+def _names(urls: DataFrame) -> DataFrame:
+    """``key, part, name``: the runs of letters in each URL's host and path, without the top-level domain.
 
-def _probability(tokens: list[str], weights: dict[str, float], prior: float) -> float:
-    return 1 / (1 + math.exp(-max(-500.0, min(500.0, prior + sum(weights.get(t, 0.0) for t in tokens)))))
+    URLs without any have one row with a null name.
+    """
+    site = F.coalesce(F.nullif(F.regexp_extract("host", r"(?s)^(.*)\.", 1), F.lit("")), "host")
+    found = [
+        F.transform(F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0)), lambda name, part=part: F.struct(F.lit(part).alias("part"), name.alias("name")))
+        for part, text in (("host:", site), ("path:", F.lower("path")))
+    ]
+    return urls.select("key", F.explode_outer(F.concat(*found)).alias("at")).select("key", "at.part", "at.name")
 
 
-def classify(pages: DataFrame, counts: dict[str, int], seeds: frozenset[str] = SEEDS, vocabulary: int = 50_000) -> DataFrame:
-    """``key, unwanted``: the probability that each ``key, host, path`` belongs to an unwanted site.
+def split_names(names: DataFrame, counts: DataFrame, seeds: frozenset[str] = SEEDS) -> DataFrame:
+    """``name, words`` of each distinct ``name``, split by the ``word, n`` rows of ``counts``.
 
-    The model holds the ``vocabulary`` most frequent words of all URLs.
+    Each name meets the counts of just the words that it contains.
     """
-    spark = pages.sparkSession
-    least = max(1, sum(counts.values()) // 10_000)
-    shared = spark.sparkContext.broadcast({**dict.fromkeys(seeds | COMMON, least), **counts})
-
-    def segment(frames):
-        split = Segmenter(shared.value)
+    spark = names.sparkSession
+    counts = saved(counts, "word-counts")
+    least = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // 10_000)
+    added = spark.createDataFrame([(word, least) for word in sorted(seeds | COMMON)], "word string, n long")
+    counts = saved(counts.unionByName(added.join(counts, "word", "left_anti")), "known-words")
+    total, longest = counts.agg(F.sum("n"), F.max(F.length("word"))).first()
+
+    size = F.length("name")
+    inside = F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.transform(F.sequence(F.lit(2), F.least(F.lit(longest), size - i + 1)), lambda n: F.col("name").substr(i, n)))
+    parts = names.filter(size > 1).select("name", F.explode(F.array_distinct(F.flatten(inside))).alias("word"))
+    known = join_small(parts, counts, "word", "inner", row_bytes=100).groupBy("name").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("n"))
+
+    def split(frames):
         for frame in frames:
-            tokens = [split.words(h, p) for h, p in zip(frame["host"], frame["path"])]
-            yield pd.DataFrame({"key": frame["key"], "tokens": tokens, "bad": [any(t[5:] in seeds for t in ts) for ts in tokens]})
+            rows = zip(frame["name"], frame["known"], frame["n"])
+            words = [Segmenter({} if known is None else dict(zip(known, n)), total, longest).split(name) for name, known, n in rows]
+            yield pd.DataFrame({"name": frame["name"], "words": words})
 
-    urls = saved(pages.select("key", "host", "path").mapInPandas(segment, "key long, tokens array<string>, bad boolean"), "url-words")
-    sizes = urls.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).first()
-    used = urls.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-    rows = used.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(vocabulary).collect()
-    bad, good = (sum(r[c] for r in rows) for c in ("bad", "good"))
+    return names.join(known, "name", "left").mapInPandas(split, "name string, words array<string>")
 
-    def weight(row) -> float:
-        """The log-odds of a word; either class also counts a few words drawn from all URLs."""
-        drawn = SMOOTHING * (row.bad + row.good) / (bad + good)
-        return math.log((row.bad + drawn) / (bad + SMOOTHING)) - math.log((row.good + drawn) / (good + SMOOTHING))
 
-    weights = spark.sparkContext.broadcast({r.token: weight(r) for r in rows})
-    prior = math.log((sizes.bad + 1) / (sizes.good + 1))
+def classify(pages: DataFrame, counts: DataFrame, seeds: frozenset[str] = SEEDS) -> DataFrame:
+    """``key, unwanted``: the probability that each ``key, host, path`` belongs to an unwanted site.
 
-    def score(frames):
-        for frame in frames:
-            yield pd.DataFrame({"key": frame["key"], "unwanted": [_probability(t, weights.value, prior) for t in frame["tokens"]]})
+    ``counts`` holds ``word, n`` as :func:`word_counts` returns them. Every word of a URL counts.
+    """
+    names = _names(pages)
+    words = saved(split_names(names.select("name").filter("name is not null").distinct(), counts, seeds), "name-words")
+    split = join_small(names, words, "name", "left", row_bytes=200)
+    tokens = F.transform("words", lambda word: F.concat("part", word))
+    bad = F.exists("words", lambda word: word.isin(*seeds))
+    urls = split.groupBy("key").agg(F.flatten(F.collect_list(tokens)).alias("tokens"), F.coalesce(F.max(bad), F.lit(False)).alias("bad"))
+    urls = saved(urls, "url-words")
+    sizes = urls.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).first()
 
-    return urls.select("key", "tokens").mapInPandas(score, "key long, unwanted double")
+    used = urls.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
+    used = saved(used, "url-tokens")
+    bad, good = (n or 0 for n in used.agg(F.sum("bad"), F.sum("good")).first())
+    # The log-odds of a word; either class also counts a few words drawn from all URLs.
+    drawn = SMOOTHING * (F.col("bad") + F.col("good")) / max(1, bad + good)
+    weight = F.log((F.col("bad") + drawn) / (bad + SMOOTHING)) - F.log((F.col("good") + drawn) / (good + SMOOTHING))
+    # Decimals add up to the same sum in any order.
+    weights = used.select("token", weight.cast("decimal(18,12)").alias("weight"))
+    prior = math.log((sizes.bad + 1) / (sizes.good + 1))
+    scored = join_small(urls.select("key", F.explode_outer("tokens").alias("token")), weights, "token", "left", row_bytes=100)
+    odds = F.lit(prior) + F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
+    return scored.groupBy("key").agg((1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), odds))))).alias("unwanted"))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, texts: DataFrame) -> DataFrame:

@@ -44,3 +44,15 @@ def test_empty_tables_and_repeated_ids(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (1, "http://a.net/"), (None, None)], "page_id long, url string")
     assert sorted(r.verdict for r in urls.filter_urls(pages, rules, texts).collect()) == ["allow", "block", "block"]
     assert urls.filter_urls(pages.limit(0), rules, texts).count() == 0
+
+
+def test_rare_words_are_known(spark):
+    """A word rarer than tens of thousands of others still keeps its name from being split."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    others = ["q" + a + b + c + "q" for a in letters for b in letters for c in letters] + ["x" + a + b + c + "j" for a in letters for b in letters for c in letters[:10]]
+    texts = spark.createDataFrame([(" ".join(others),), (" ".join(others),), ("middlesex " + "middle " * 50,)], "text string")
+    # Addresses made up for this test.
+    pages = [(1, "https://middlesex.com/a"), (2, "https://middlecasino.com/a")] + [(10 + i, f"https://middle.com/{i}") for i in range(20)]
+    pages = spark.createDataFrame(pages, "page_id long, url string")
+    got = {r.id: r.verdict for r in urls.filter_urls(pages, spark.createDataFrame([], "rule string, verdict string"), texts).collect()}
+    assert got.pop(2) == "block" and set(got.values()) == {"allow"}
