@@ -7,6 +7,9 @@ known licence texts. A whole document can be a licence, and so can each of its l
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +64,7 @@ NOTICES = [
     "SPDX-License-Identifier: {}",
 ]
 
-#: Whole licence texts, without their copyright lines.
+#: Short licence texts, without their copyright lines. Longer ones are files in ``licence_texts``.
 TEXTS = {
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -93,10 +96,50 @@ TEXTS = {
         See the License for the specific language governing permissions and limitations under the License.""",
 }
 
+#: Titles that files put above short licences.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+#: Where longer texts begin if their title lines are missing, and where they may end early.
+CUTS = {
+    "Apache-2.0": (["TERMS AND CONDITIONS FOR USE", "1. Definitions."], ["END OF TERMS AND CONDITIONS", "APPENDIX: How to apply"]),
+    "GPL-2.0-only": (["Everyone is permitted", "Preamble"], ["END OF TERMS AND CONDITIONS", "How to Apply These Terms"]),
+    "GPL-3.0-only": (["Everyone is permitted", "Preamble"], ["END OF TERMS AND CONDITIONS", "How to Apply These Terms"]),
+    "LGPL-3.0-only": (["Everyone is permitted", "This version of"], []),
+    "MPL-2.0": (["1. Definitions"], []),
+    "CC0-1.0": (["CC0 1.0 Universal", "Statement of Purpose"], []),
+    "CC-BY-4.0": (["Creative Commons Corporation", "Creative Commons Attribution 4.0", "By exercising"], ["Creative Commons is not a party"]),
+    "CC-BY-SA-4.0": (["Creative Commons Corporation", "Creative Commons Attribution-ShareAlike 4.0", "By exercising"], ["Creative Commons is not a party"]),
+}
+#: Words after "copyright" or "(c)" in running text, where a line break does not make a copyright line.
+_PROSE = "also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|license|like|line|more|notices?|on|or|owners?|ownership|patent|permission|resulting|statement|then|those|treaty|under|you"
+_COPYRIGHT = rf"(?m)^\W*((copyright|\(c\))(?!\W+({_PROSE})\b)|©)[^\n]*$"
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licences and their whole texts, with and without title lines and appendices."""
+    short, found = list(TEXTS.items()), []
+    for file in resources.files("foldscope.llm").joinpath("licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt").removesuffix("_spdx"), file.read_text(encoding="utf-8")
+        if licence not in CUTS:
+            text = text[text.index("Redistribution and use"):]
+            short += [(licence, text), (licence, re.sub(r"(?m)^\d\. ", "", text))]
+            continue
+        starts, ends = CUTS[licence]
+        stops = [len(text), *(text.rindex(end) for end in ends if end in text)]
+        found += [(licence, text[start:stop]) for start in [0, *map(text.index, starts)] for stop in stops]
+    for licence, text in short:
+        heads = [f"{title}\n{reserved}\n" for title in ["", *TITLES.get(licence, [])] for reserved in ("", "All rights reserved.")]
+        found += [(licence, head + text) for head in heads]
+    return found
+
 
 def canonical(text: Column) -> Column:
     """The text in lower case without copyright lines and punctuation, and with one spelling of each word."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     text = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
     for spelling, word in EQUIVALENT.items():
@@ -108,7 +151,7 @@ def known_licences(spark: SparkSession, texts: dict[str, list[str]] | None = Non
     """``digest, licence`` of known texts: those given by licence, or the built-in texts and notices."""
     if texts is None:
         texts = {licence: [notice.format(name) for notice in NOTICES for name in names] for licence, names in NAMES.items()}
-        for licence, text in TEXTS.items():
+        for licence, text in whole_texts():
             texts[licence].append(text)
     rows = [(licence, text) for licence, each in texts.items() for text in each]
     known = spark.createDataFrame(rows, "licence string, text string")

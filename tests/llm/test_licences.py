@@ -1,5 +1,7 @@
 """Licence texts and notices are found whatever their spelling."""
 
+from importlib import resources
+
 from foldscope.llm import licences
 
 
@@ -28,3 +30,20 @@ def test_own_texts_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "FOR OUR ORGANIZATION ONLY")] * 2 + [(None, "other")], "doc_id long, text string")
     assert sorted(r.licences for r in licences.licences(docs, known).collect()) == [[], ["House"], ["House"]]
     assert licences.licences(docs.limit(0)).count() == 0
+
+
+def test_whole_licence_files(spark):
+    folder = resources.files("foldscope.llm").joinpath("licence_texts")
+    files = {licence: folder.joinpath(f"{licence}.txt").read_text() for licence in [*licences.CUTS, "BSD-2-Clause", "BSD-3-Clause"]}
+    rows = list(files.items())
+    rows += [(licence, text[text.index(licences.CUTS[licence][0][-1]):]) for licence, text in files.items() if licence in licences.CUTS]
+    # The copyright holder is made up for this test.
+    holder = "\n\nCopyright (c) 2020 A Person\n"
+    rows += [("MIT", "MIT License" + holder + licences.TEXTS["MIT"]), ("ISC", "ISC License" + holder + licences.TEXTS["ISC"])]
+    rows += [("BSD-3-Clause", "BSD 3-Clause License" + holder + "All rights reserved.\n\n" + files["BSD-3-Clause"])]
+    # Other line breaks make no difference.
+    rows += [("MPL-2.0", files["MPL-2.0"].replace(" copyright", "\ncopyright"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.id: (r.whole, r.licences) for r in licences.licences(docs).collect()}
+    for i, (licence, _) in enumerate(rows):
+        assert got[i][0] and licence in got[i][1], (i, licence)
