@@ -26,8 +26,9 @@ from foldscope.llm.simhash import fingerprint
 
 #: Tokens after which the chain is taken to be at rest, and tokens in a training sequence.
 MEMORY, SEQUENCE = 32, 128
-#: How many times more common a marking feature is among toxic texts than among clean ones: in a sample, and in all texts.
-LIKELY, CERTAIN = 20, 200
+#: By how much the odds of a marking feature are at least higher in toxic texts than in clean ones, and by how many
+#: standard errors. If one label in twenty is wrong, a word of toxic texts alone still has about 20 times the odds.
+RATIO, ERRORS = 10, 1
 SCORES = "key long, id long, score double, spans array<struct<start: int, stop: int>>"
 
 
@@ -109,12 +110,22 @@ def _unlike(texts: list[str], most_bits: int = 10) -> list[str]:
     return kept
 
 
+def _marking(bad: np.ndarray, toxic: int, good: np.ndarray, clean: int, errors: float = ERRORS) -> np.ndarray:
+    """Which features mark toxic texts, given how many texts of either label have each.
+
+    The smoothed log-odds ratio must exceed that of ``RATIO`` by ``errors`` standard errors.
+    """
+    cells = np.stack([bad, toxic - bad, good, clean - good]) + 0.5
+    odds = np.log(cells[0] / cells[1]) - np.log(cells[2] / cells[3])
+    return odds - errors * np.sqrt((1 / cells).sum(axis=0)) >= np.log(RATIO)
+
+
 def candidates(toxic: list[str], clean: list[str], least: int = 5) -> np.ndarray:
     """Features that at least ``least`` of the toxic texts and far fewer of the clean ones have, sorted."""
     if not toxic or not clean:
         return np.empty(0, np.uint64)
     known, bad, good = _document_counts(*_all_features(toxic + clean), len(toxic))
-    return known[(bad >= least) & (bad / len(toxic) >= LIKELY * good / len(clean))]
+    return known[(bad >= least) & _marking(bad, len(toxic), good, len(clean), errors=0)]
 
 
 def _document_counts(hashes: np.ndarray, text: np.ndarray, n_toxic: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +160,7 @@ def confirmed(labelled: DataFrame, features: np.ndarray, least_share: float = 0.
     good, bad = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     for row in rows:
         good[row.feature], bad[row.feature] = row.good, row.bad
-    kept = (bad >= max(5, least_share * bad[-1])) & (bad / max(1, bad[-1]) >= CERTAIN * good / max(1, good[-1]))
+    kept = (bad >= max(5, least_share * bad[-1])) & _marking(bad, bad[-1], good, good[-1])
     return features[kept[:-1]]
 
 

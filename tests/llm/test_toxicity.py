@@ -53,3 +53,14 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in toxicity.toxicity(docs, labels).collect()] == [0, 0]
     assert toxicity.toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_wrong_labels_do_not_empty_the_chain(spark):
+    """One label in a hundred, or in twenty, is wrong; scores are held against the right ones."""
+    rows = made_up(random.Random(5), 1500, ["Grumbler", "blötkopf", "zzyx"])
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    for every in (100, 20):
+        wrong = set(random.Random(every).sample(range(1000), 1000 // every))
+        labels = spark.createDataFrame([(i, y ^ (i in wrong)) for i, _, y in rows if i < 1000], "doc_id long, toxic int")
+        got = {r.id: r.score for r in toxicity.toxicity(docs, labels).collect()}
+        assert sum((got[i] >= 0.7) == bool(y) for i, _, y in rows[1000:]) >= 0.95 * 500, every
