@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscope.llm import block_dedup, bpe, decontaminate, licences, quality, simhash, suffix_dedup, token_files, toxicity, urls
+from foldscope.llm import alignment, block_dedup, bpe, decontaminate, licences, phrases, quality, simhash, suffix_dedup, token_files, toxicity, urls
 from foldscope.tables import read_table
 
 #: Host and path rules for crawled pages.
@@ -98,3 +98,15 @@ def filtered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     rows = urls.filter_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string"), pages.select(F.col("html").alias("text")))
     return rows.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "unwanted")
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, with the counts behind their scores."""
+    return phrases.best_collocations(read_table(spark, tables_dir, "documents")).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    rows, _ = alignment.aligned_tokens(read_table(spark, tables_dir, "documents"), *files)
+    return rows.withColumnRenamed("id", "doc_id")
