@@ -107,6 +107,6 @@ def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
-    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
     rows, _ = alignment.aligned_tokens(read_table(spark, tables_dir, "documents"), *files)
     return rows.withColumnRenamed("id", "doc_id")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from foldscope.llm import alignment
 
-FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+FILES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 # Texts invented for this test.
 TEXTS = [
@@ -21,7 +21,7 @@ TEXTS = [
 
 
 def brute_force(texts, folder):
-    a_file = Tokenizer.from_file(os.path.join(folder, FILES[0]))
+    a_file = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a_file.encode_special_tokens = True
     b_file = SentencePieceProcessor(model_file=os.path.join(folder, FILES[1]))
     letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
