@@ -116,6 +116,14 @@ def word_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
     return Rolling(byte_codes()[data]).runs(start, stop)
 
 
+def distinct_words(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Numbers that tell words apart by their bytes, and each number's word; ``data`` holds the words without gaps."""
+    bounds = np.r_[0, np.cumsum(sizes)].astype(np.int64)
+    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    column = column.dictionary_encode()
+    return column.indices.to_numpy(zero_copy_only=False).astype(np.int64), column.dictionary
+
+
 def positions(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value stands in a sorted table, and whether it does."""
     if len(table) == 0:

@@ -25,11 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldscope.llm.buffers import LOWER, byte_class, mixed, positions, text_bytes, text_slices, word_hashes, words
+from foldscope.llm.buffers import LOWER, byte_class, distinct_words, mixed, positions, text_bytes, text_slices, word_hashes, words
 from foldscope.llm.frames import saved
 
 #: Bytes of text whose phrases are counted at once, and the counters that one summary should have at most.
-SLICE_BYTES, COUNTERS = 4_000_000, 1 << 20
+SLICE_BYTES, COUNTERS = 2_500_000, 1 << 18
 
 #: Bytes that end a run of words, and those that words are made of.
 _ENDS = ~byte_class(b".,;:!?\n\v\f\r")
@@ -70,11 +70,7 @@ def _counted(data: np.ndarray, offsets: np.ndarray, most_words: int, with_text:
         return
     ends = np.flatnonzero(_ENDS[data])
     run = np.searchsorted(ends, start) + text  # words of one run share this number
-    joined = data[_WORD[data]]
-    bounds = np.r_[0, np.cumsum(stop - start)]
-    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
-    column = column.dictionary_encode()
-    word, spelling = column.indices.to_numpy().astype(np.int64), column.dictionary
+    word, spelling = distinct_words(data[_WORD[data]], stop - start)
     _, spelt = text_bytes(spelling)
     hashes = word_hashes(text_bytes(spelling)[0], spelt[:-1], spelt[1:])
     phrase, at, hashed, texts = word, np.arange(len(word)), hashes, spelling
@@ -226,6 +222,7 @@ def _exact(threshold: int):
                 items = np.frombuffer(hashes, np.uint32)
                 if now != part:
                     yield from frequent(tables)
+                    pa.default_memory_pool().release_unused()
                     part, tables, held, least = now, [], 0, 0
                 if step == 0:
                     survivors = items

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscope.llm import alignment, block_dedup, bpe, decontaminate, licences, phrases, quality, simhash, suffix_dedup, token_files, toxicity, urls
+from foldscope.llm import alignment, block_dedup, bpe, decontaminate, language_model, licences, phrases, quality, simhash, suffix_dedup, token_files, toxicity, urls
 from foldscope.tables import read_table
 
 #: Host and path rules for crawled pages.
@@ -110,3 +110,10 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
     rows, _ = alignment.aligned_tokens(read_table(spark, tables_dir, "documents"), *files)
     return rows.withColumnRenamed("id", "doc_id")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10-probability by word counts and by a recurrent network, learnt without a fifth of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    rows = language_model.likelihood(read_table(spark, tables_dir, "documents"), ~held_out)
+    return rows.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), "train_tokens", "base_score", "score")
