@@ -15,17 +15,20 @@ from foldscope.storage import Location, locate
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 
 
-def _lister(root: Location):
+def _lister(root: Location, recursive: bool):
+    """Lists the folders in ``path``: files, and folders too unless the listing is recursive."""
+
     def listing(frames):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = root.open()
-        for _ in frames:
-            files = [i for i in fs.get_file_info(pafs.FileSelector(base, recursive=True)) if i.type == pafs.FileType.File]
-            for start in range(0, len(files), 10_000):
-                rows = [(i.path, i.size, i.mtime) for i in files[start:start + 10_000]]
-                yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at"])
+        fs, _ = root.open()
+        for pdf in frames:
+            for folder in pdf["path"]:
+                found = fs.get_file_info(pafs.FileSelector(folder, recursive=recursive))
+                for start in range(0, len(found), 10_000):
+                    rows = [(i.path, i.size, i.mtime, i.type == pafs.FileType.Directory) for i in found[start:start + 10_000]]
+                    yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at", "folder"])
 
     return listing
 
@@ -33,16 +36,26 @@ def _lister(root: Location):
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every file under ``root`` matching ``glob`` (on the file name): path, size, modification time.
 
-    Unlike Spark's file index this keeps empty files and names starting with '_' or '.'. One task
-    asks the store for the listing; the names never pass through the driver.
+    Unlike Spark's file index this keeps empty files and names starting with '_' or '.'. The
+    folders directly under ``root`` are found first and listed by different tasks, so no task holds
+    the whole listing, and the names never pass through the driver.
     """
-    found = spark.range(1).mapInPandas(_lister(locate(spark, root)), LISTING_SCHEMA)
+    place, schema = locate(spark, root), f"{LISTING_SCHEMA}, folder boolean"
+    top = spark.createDataFrame([(place.open()[1],)], "path string").mapInPandas(_lister(place, False), schema)
+    folders = top.filter("folder").select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    found = top.union(folders.mapInPandas(_lister(place, True), schema)).filter("not folder").drop("folder")
     name = F.substring_index("path", "/", -1)
     pattern = "^" + "".join(".*" if c == "*" else "." if c == "?" else "\\" + c if not c.isalnum() else c for c in glob) + "$"
     return found.filter(name.rlike(pattern))
 
 
-def _reader(root: Location):
+def read_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """``dataset, path, content`` for listed ``dataset, path`` rows under ``root``, read by many tasks."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return files.select("dataset", "path").repartition(tasks, "path").mapInPandas(_reader(locate(spark, root), True), "dataset string, path string, content string")
+
+
+def _reader(root: Location, with_dataset: bool = False):
     def read(frames):
         import pandas as pd
 
@@ -52,7 +65,8 @@ def _reader(root: Location):
             for path in pdf["path"]:
                 with fs.open_input_stream(path) as f:
                     rows.append((path, f.read().decode("utf-8")))
-            yield pd.DataFrame(rows, columns=["path", "content"])
+            contents = pd.DataFrame(rows, columns=["path", "content"])
+            yield contents.assign(dataset=pdf["dataset"])[["dataset", "path", "content"]] if with_dataset else contents
 
     return read
 
