@@ -225,8 +225,9 @@ def likelihood(docs: DataFrame, learnt, sample_bytes: int = SAMPLE_BYTES, most_w
     share = min(1.0, sample_bytes / max(1, learnt_size))
     picked = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = docs.filter("learnt").filter(picked).select("key", "text").repartition(1).sortWithinPartitions("key")
-    model = saved(sample.mapInArrow(_trained(vocabulary, passes), "model binary"), "language-model").first()[0]
-    shared = spark.sparkContext.broadcast((vocabulary, bytes(model)))
+    model = saved(sample.mapInArrow(_trained(vocabulary, passes), "model binary"), "language-model").first()
+    weights = bytes(model[0]) if model else GatedNetwork(vocabulary.falling).to_bytes()  # no task runs without rows
+    shared = spark.sparkContext.broadcast((vocabulary, weights))
     changes = docs.select("key", "id", "text").mapInArrow(_scored(shared, slice_bytes), "key long, id long, change double")
 
     sums = found.filter("key is not null").groupBy("key").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "log_sum")))
