@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldscope.operators import enrichment
 from foldscope.operators import hits as H
 from foldscope.tables import read_table
 
@@ -92,3 +93,8 @@ def approx_class_structure_counts(spark: SparkSession, root: str) -> DataFrame:
 def domain_length_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Domain lengths per dataset and class, with the number shorter than 40 residues."""
     return H.domain_lengths(_hits(spark, root))
+
+
+def enriched_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The fold classes of each dataset, with the chance of finding them in as many proteins."""
+    return enrichment.enriched_classes(H.structure_class_counts(read_table(spark, root, "search_hits")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldscope.operators import audit as A
 from foldscope.operators import runlog as L
+from foldscope.operators.failures import explain_failed_runs as explain
 from foldscope.session import work_dir
 from foldscope.sinks import write_keyed_files
 from foldscope.tables import read_table
@@ -65,3 +66,8 @@ def host_tool_occupancy(spark: SparkSession, root: str) -> DataFrame:
 def interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs cut off by a stop and whether later runs took over their files."""
     return L.interrupted_runs(_runs(spark, root))
+
+
+def explain_failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Memory, load and other runs on the host of every failed run, and how many of its files succeeded later."""
+    return explain(_runs(spark, root), read_table(spark, root, "node_samples"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldscope.operators import contacts, planning
 from foldscope.operators import hits as H
 from foldscope.operators import structures as S
 from foldscope.session import work_dir
@@ -72,3 +73,13 @@ def quarantine_hit_rejects(spark: SparkSession, root: str, out: str | None = Non
     target = f"{(out or work_dir(spark, 'quarantine')).rstrip('/')}/hit_rejects"
     H.hit_metadata_rejects(read_table(spark, root, "search_hits")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def check_domain_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each domain touches itself than the rest of its protein."""
+    return contacts.check_domain_boundaries(_files(spark, root), _segments(spark, root))
+
+
+def plan_run_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """The partition and tool batch of every input file, balanced by the length of the proteins."""
+    return planning.plan_run_partitions(_files(spark, root))
