@@ -13,7 +13,7 @@ import io
 import numpy as np
 
 #: Size of the state, parallel lanes and steps of a training window, and the learning rate.
-STATE, LANES, WINDOW, RATE = 32, 128, 24, 0.1
+STATE, LANES, WINDOW, RATE = 24, 128, 24, 0.1
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -21,8 +21,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x -= x.max(axis=1, keepdims=True)
+    x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
+    return x
 
 
 class GatedNetwork:

@@ -26,7 +26,7 @@ MOST_WORDS = 20_000
 #: The network is trained on documents of about this many bytes, picked by a hash of their key.
 SAMPLE_BYTES = 12_000_000
 #: Bytes of text that are scored at once, and those whose distinct words one task should count.
-SLICE_BYTES, PART_BYTES = 2_500_000, 64_000_000
+SLICE_BYTES, PART_BYTES = 8_000_000, 64_000_000
 
 #: The end of a document counts as a word; no word of a text holds a space.
 END = xxhash.xxh64_intdigest(b" ", 0)
@@ -38,9 +38,10 @@ _FOUND = "key long, known long, tokens long, log_sum double, word long, count lo
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's word number and text number, in order, and the hashes of the numbered words. Texts close with END."""
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    lowered = data.tobytes().translate(LOWER.tobytes())
     start, stop, text = words(data, offsets, SPACED)
-    word, spelling = distinct_words(data[SPACED[data]], stop - start)
+    joined = np.frombuffer(lowered.translate(None, b" \t\n\v\f\r"), np.uint8)  # the words without gaps
+    word, spelling = distinct_words(joined, stop - start)
     hashes = np.fromiter((xxhash.xxh64_intdigest(w, 0) for w in spelling.to_pylist()), np.uint64, len(spelling))
     last = np.searchsorted(text, np.arange(len(texts)), side="right")
     return np.insert(word, last, len(hashes)), np.insert(text, last, np.arange(len(texts))), np.append(hashes, np.uint64(END))
