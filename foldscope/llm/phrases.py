@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscope.llm.buffers import LOWER, byte_class, distinct_words, mixed, positions, text_bytes, text_slices, word_hashes, words
-from foldscope.llm.frames import saved
+from foldscope.llm.frames import join_small, saved
 
 #: Bytes of text whose phrases are counted at once, and the counters that one summary should have at most.
 SLICE_BYTES, COUNTERS = 2_500_000, 1 << 18
@@ -294,7 +294,8 @@ def collocations(docs: DataFrame, threshold: int = 10, most_words: int = 3, abso
     if longer is not None:
         longer = longer.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
         scored = scored.join(longer, ["lang", "phrase"], "left").filter((F.col("longer").isNull()) | (100 * F.col("longer") < absorbed * F.col("a")))
-    return scored.join(totals, "lang").select("lang", "phrase", "n_words", "a", "l", "r", "n", "score")
+    # Languages are few; without a shuffle by language, the best phrases of a large one are found by many tasks.
+    return join_small(scored, totals, "lang", "inner", row_bytes=64).select("lang", "phrase", "n_words", "a", "l", "r", "n", "score")
 
 
 def _inside(phrases: DataFrame, size: int) -> DataFrame:
