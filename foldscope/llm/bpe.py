@@ -16,7 +16,6 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -195,12 +194,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, task_chars: int = TASK_CH
     pieces = pieces.select("key", "id", "piece", F.substring("text", F.col("piece") * task_chars + 1, F.lit(task_chars)).alias("text"))
     pieces = pieces.repartition("key", "piece").mapInArrow(_encoded(shared, True), "key long, id long, piece int, text string, ids binary")
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("piece")
-        ids = worker_encoder(shared.value).join([(t, np.frombuffer(i, "<u4")) for t, i in zip(group["text"], group["ids"])])
-        return group[["key", "id"]].head(1).assign(ids=[ids.tobytes()])
+    def join(group: pa.Table) -> pa.Table:
+        group = group.sort_by("piece")
+        parts = [(t, np.frombuffer(i, "<u4")) for t, i in zip(group["text"].to_pylist(), group["ids"].to_pylist())]
+        ids = worker_encoder(shared.value).join(parts).tobytes()
+        return group.select(["key", "id"]).slice(0, 1).append_column("ids", pa.array([ids], pa.binary()))
 
-    return short.union(pieces.groupBy("key").applyInPandas(join, "key long, id long, ids binary"))
+    return short.union(pieces.groupBy("key").applyInArrow(join, "key long, id long, ids binary"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

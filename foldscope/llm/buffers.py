@@ -7,6 +7,7 @@ words and rolling windows without making a Python object for each.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,11 +22,23 @@ _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
+@lru_cache(maxsize=1)
+def _trim():
+    """The C library's function that gives freed memory back; does nothing where there is none."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Give memory that Arrow and NumPy have freed back to the system, as workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_slices(batches, slice_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that the ``text`` column of each holds about ``slice_bytes``.
 
-    A longer text forms a slice of its own. Null texts become empty ones. After each batch Arrow
-    gives freed memory back, since workers live on between tasks.
+    A longer text forms a slice of its own. Null texts become empty ones. Freed memory is given back
+    after each batch.
     """
     for batch in batches:
         at = batch.schema.get_field_index("text")
@@ -37,7 +50,7 @@ def text_slices(batches, slice_bytes: int | None = None) -> Iterator[pa.RecordBa
             part = batch.slice(start, stop - start)
             yield part.set_column(at, "text", pc.fill_null(part.column(at), "").cast(pa.large_string()))
             start = stop
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

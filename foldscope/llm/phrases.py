@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldscope.llm.buffers import LOWER, byte_class, distinct_words, mixed, positions, text_bytes, text_slices, word_hashes, words
+from foldscope.llm.buffers import LOWER, byte_class, distinct_words, mixed, positions, release_memory, text_bytes, text_slices, word_hashes, words
 from foldscope.llm.frames import join_small, saved
 
 #: Bytes of text whose phrases are counted at once, and the counters that one summary should have at most.
@@ -222,7 +222,7 @@ def _exact(threshold: int):
                 items = np.frombuffer(hashes, np.uint32)
                 if now != part:
                     yield from frequent(tables)
-                    pa.default_memory_pool().release_unused()
+                    release_memory()
                     part, tables, held, least = now, [], 0, 0
                 if step == 0:
                     survivors = items

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldscope.llm.buffers import release_memory
+
 SPANS = "key long, start int, stop int"
 MERGED = "key long, spans binary"
 
@@ -61,6 +63,7 @@ def later_occurrences(rows: DataFrame) -> DataFrame:
             again[0] |= last is not None and last == hashes[0]
             last = None if known[-1] else hashes[-1]
             yield batch.filter(pa.array(again)).select(["key", "start", "stop"])
+        release_memory()
 
     dealt = rows.repartition(F.coalesce("hash", F.xxhash64("key", "start"))).sortWithinPartitions("hash", "key", "start")
     return dealt.mapInArrow(compare, SPANS)
@@ -93,6 +96,7 @@ def merged(spans: DataFrame) -> DataFrame:
         if held:
             k, s = packed(held_key, held)
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([s], pa.binary())], ["key", "spans"])
+        release_memory()
 
     return spans.repartition("key").sortWithinPartitions("key", "start").mapInArrow(join, MERGED)
 

@@ -19,7 +19,6 @@ Nothing is sampled away: each repeated window is found at one of the two levels.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +121,7 @@ def _sorted_runs(runs: DataFrame) -> DataFrame:
             yield _spans(parts)
         if held is not None and held[1]:
             yield _spans([(*held[0][2:], np.zeros(1, bool))])
+        buffers.release_memory()
 
     dealt = runs.repartition(F.coalesce("anchor", F.xxhash64("key", "start")))
     return dealt.sortWithinPartitions("anchor", "content", "key", "start").mapInArrow(compare, SPANS + ", whole boolean")
@@ -171,8 +171,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return merged(found.filter("whole").select("key", "start", "stop").unionByName(later_occurrences(windows)))
 
 
-@F.pandas_udf(T.BinaryType())
-def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
+@F.arrow_udf(T.BinaryType())
+def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     """The UTF-8 bytes of a text without those in its spans."""
 
     def cut(text, spans):
@@ -182,13 +182,13 @@ def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
         pairs = unpacked(spans)
         return b"".join(data[a:b] for a, b in zip(np.r_[0, pairs[:, 1]], np.r_[pairs[:, 0], len(data)]))
 
-    return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
+    return pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(text, spans)], pa.binary())
 
 
-@F.pandas_udf(T.StringType())
-def as_text(data: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def as_text(data: pa.Array) -> pa.Array:
     """Bytes as text, without characters that were cut in two."""
-    return data.map(lambda d: None if d is None else d.decode("utf-8", "ignore"))
+    return pa.array([None if d is None else d.decode("utf-8", "ignore") for d in data.to_pylist()], pa.string())
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
