@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Texts are handled in slices of about this many bytes, so that a task's arrays stay small.
 SLICE_BYTES = 250_000
@@ -125,8 +126,13 @@ def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[n
 
 
 def word_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each word."""
-    return Rolling(byte_codes()[data]).runs(start, stop)
+    """The XXH64 of the bytes of each word; words are given in order and don't overlap."""
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[start] += 1
+    edges[stop] -= 1
+    word, spelling = distinct_words(data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)], stop - start)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelling.to_pylist()), np.uint64, len(spelling))
+    return hashes[word]
 
 
 def distinct_words(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:

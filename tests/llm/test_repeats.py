@@ -71,6 +71,15 @@ def test_removed_words_equal_brute_force(spark, seed, monkeypatch):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words[i]), sum(gone), kept), i
 
 
+def test_very_long_words_are_told_apart(spark):
+    # Polynomial hashes modulo a power of two mix these two words up.
+    ones = [i.bit_count() % 2 for i in range(2048)]
+    last = ["".join("ab"[one ^ other] for one in ones) for other in (0, 1)]
+    shared = " ".join(f"word{i}" for i in range(19))
+    docs = spark.createDataFrame([(i, f"{shared} {word}") for i, word in enumerate([*last, last[0]])], "doc_id long, text string")
+    assert {r.id: r.n_removed for r in remove_repeated_words(docs, filter_bits=1 << 16).collect()} == {0: 0, 1: 0, 2: 20}
+
+
 def test_empty_table_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
