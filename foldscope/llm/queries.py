@@ -95,8 +95,7 @@ def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> Da
 
 def filtered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule that fits each page's URL, if any, and whether to allow or block the page."""
-    pages = read_table(spark, tables_dir, "pages")
-    rows = urls.filter_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string"), pages.select(F.col("html").alias("text")))
+    rows = urls.filter_urls(read_table(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))
     return rows.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "unwanted")
 
 

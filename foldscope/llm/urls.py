@@ -2,8 +2,9 @@
 
 Host names run words together. A unigram model, counted over page texts, splits each part of a
 host or path into its likeliest words (Viterbi), and a multinomial naive Bayes model scores them.
-It learns from the URLs themselves: those with a seed word of unwanted sites among their words
-stand for unwanted ones, all others for wanted ones.
+It learns from what the pages say: pages whose text has a seed word of unwanted sites stand for
+unwanted ones, all other pages with a text for wanted ones. A URL is then judged by its own words,
+whether or not a seed word is among them.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscope.llm.frames import join_small, keyed, saved
+from foldscope.llm.frames import join_small, numbered, saved
 
-#: Words that hosts of gambling, adult, drug and advertising sites are made of.
+#: Words that pages of gambling, adult, drug and advertising sites use.
 SEEDS = frozenset(
     "adult ads adserver bet bets betting bingo casino clickbait escort gambling jackpot lottery pills poker porn "
     "roulette sex slots spam tracker viagra warez xxx".split()
@@ -26,7 +27,7 @@ COMMON = frozenset(
     "article best blog buy cheap cloud deal download feed forum free game help home index live loan login mail mobile "
     "music net news online page photo play price product sale search shop site store track video web win wiki".split()
 )
-#: Words of all URLs that are added to the counts of either class.
+#: Each word of a URL counts as if it had been seen this many times more, in either class as often as any word.
 SMOOTHING = 10
 
 
@@ -82,10 +83,14 @@ class Segmenter:
         return tuple(reversed(words))
 
 
+def plain_text(html):
+    """The text of a page in lower case, without its markup."""
+    return F.regexp_replace(F.lower(html), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n``: how often each lower-case word of 2 to 20 letters occurs in ``text``."""
-    plain = F.regexp_replace(F.lower("text"), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    words = texts.select(F.explode(F.split(plain, "[^a-z]+")).alias("word")).filter("length(word) between 2 and 20")
+    words = texts.select(F.explode(F.split(plain_text("text"), "[^a-z]+")).alias("word")).filter("length(word) between 2 and 20")
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -129,45 +134,45 @@ def split_names(names: DataFrame, counts: DataFrame, seeds: frozenset[str] = SEE
 
 
 def classify(pages: DataFrame, counts: DataFrame, seeds: frozenset[str] = SEEDS) -> DataFrame:
-    """``key, unwanted``: the probability that each ``key, host, path`` belongs to an unwanted site.
+    """``key, unwanted``: the probability that each ``key, host, path, bad`` belongs to an unwanted site.
 
-    ``counts`` holds ``word, n`` as :func:`word_counts` returns them. Every word of a URL counts.
+    ``bad`` tells what the page's text speaks for; rows where it is null are judged but not learnt
+    from. ``counts`` holds ``word, n`` as :func:`word_counts` returns them. Every word of a URL counts.
     """
     names = _names(pages)
     words = saved(split_names(names.select("name").filter("name is not null").distinct(), counts, seeds), "name-words")
     split = join_small(names, words, "name", "left", row_bytes=200)
-    tokens = F.transform("words", lambda word: F.concat("part", word))
-    bad = F.exists("words", lambda word: word.isin(*seeds))
-    urls = split.groupBy("key").agg(F.flatten(F.collect_list(tokens)).alias("tokens"), F.coalesce(F.max(bad), F.lit(False)).alias("bad"))
-    urls = saved(urls, "url-words")
-    sizes = urls.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).first()
+    tokens = split.select("key", F.explode_outer(F.transform("words", lambda word: F.concat("part", word))).alias("token"))
+    tokens = saved(tokens.join(pages.select("key", "bad"), "key"), "url-words")
+    sizes = pages.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).first()
 
-    used = urls.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
+    used = tokens.filter("token is not null").groupBy("token").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
     used = saved(used, "url-tokens")
     bad, good = (n or 0 for n in used.agg(F.sum("bad"), F.sum("good")).first())
-    # The log-odds of a word; either class also counts a few words drawn from all URLs.
-    drawn = SMOOTHING * (F.col("bad") + F.col("good")) / max(1, bad + good)
-    weight = F.log((F.col("bad") + drawn) / (bad + SMOOTHING)) - F.log((F.col("good") + drawn) / (good + SMOOTHING))
+    # Log-odds of a word against those of all words; a word seen once or twice stays near zero.
+    share = (bad + 1) / (bad + good + 2)
+    weight = F.log((F.col("bad") + SMOOTHING * share) / (F.col("good") + SMOOTHING * (1 - share))) - math.log(share / (1 - share))
     # Decimals add up to the same sum in any order.
     weights = used.select("token", weight.cast("decimal(18,12)").alias("weight"))
     prior = math.log((sizes.bad + 1) / (sizes.good + 1))
-    scored = join_small(urls.select("key", F.explode_outer("tokens").alias("token")), weights, "token", "left", row_bytes=100)
+    scored = join_small(tokens.select("key", "token"), weights, "token", "left", row_bytes=100)
     odds = F.lit(prior) + F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
     return scored.groupBy("key").agg((1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), odds))))).alias("unwanted"))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, texts: DataFrame) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: DataFrame, seeds: frozenset[str] = SEEDS) -> DataFrame:
     """``id, host, path, rule, verdict, unwanted`` for each row of ``pages``.
 
-    ``pages`` needs ``page_id`` and ``url``, ``texts`` a ``text`` column to count words in. The
-    verdict is that of the longest rule that fits; without one, the classifier blocks what is more
-    likely unwanted than not. Null URLs and those without ``://`` have an empty host and path, and
-    no words. Rows that repeat an id are judged each. Other columns are ignored.
+    ``pages`` needs ``page_id``, ``url`` and ``html``. The verdict is that of the longest rule that
+    fits; without one, the classifier blocks what is more likely unwanted than not. Null URLs and
+    those without ``://`` have an empty host and path, and no words. Pages with a null ``html`` are
+    judged by what others taught. Rows that repeat an id are judged each. Other columns are ignored.
     """
-    urls = keyed(pages, "page_id", "url").withColumnRenamed("text", "url")
+    spoken = plain_text("html").rlike(f"(?<![a-z])({'|'.join(sorted(seeds))})(?![a-z])")
+    urls = numbered(pages.select(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"), spoken.alias("bad")), "key", "id", "url")
     host, path = host_and_path(F.col("url"))
-    urls = saved(urls.select("key", "id", host.alias("host"), path.alias("path")), "urls")
-    scores = classify(urls, word_counts(texts))
+    urls = saved(urls.select("key", "id", host.alias("host"), path.alias("path"), "bad"), "urls")
+    scores = classify(urls, word_counts(pages.select(F.col("html").alias("text"))), seeds)
     judged = urls.join(ruled(urls, rules), "key", "left").join(scores, "key")
     verdict = F.coalesce("verdict", F.when(F.col("unwanted") > 0.5, "block").otherwise("allow"))
     return judged.select("id", "host", "path", "rule", verdict.alias("verdict"), "unwanted")

@@ -29,30 +29,46 @@ def test_rules_and_classifier(spark):
         "x://y://z/É": ("y:", "//z/É", None, "allow"),
     }
     plain = [(100 + i, f"https://news.garden{i}.com/a/{i}") for i in range(60)]
-    pages = spark.createDataFrame([(i, u, "x") for i, u in list(enumerate(cases)) + plain], "page_id long, url string, rule string")
-    texts = spark.createDataFrame([("the big win in the garden news <b>casino</b>",), (None,)], "text string")
-    got = {r.id: r for r in urls.filter_urls(pages, spark.createDataFrame(RULES, "rule string, verdict string"), texts).collect()}
-    assert len(got) == len(cases) + 60
+    unwanted = [(200 + i, f"https://casino{i}.com/a/{i}") for i in range(10)]
+    pages = [(i, u, None, "x") for i, u in enumerate(cases)] + [(i, u, "the big garden news", "x") for i, u in plain]
+    pages += [(i, u, "a win in the <b>Casino</b>", "x") for i, u in unwanted]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string, rule string")
+    got = {r.id: r for r in urls.filter_urls(pages, spark.createDataFrame(RULES, "rule string, verdict string")).collect()}
+    assert len(got) == len(cases) + 70
+    assert all(got[i].verdict == "block" for i, _ in unwanted)
     for i, (url, expected) in enumerate(cases.items()):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == expected, url
     assert all(got[i].verdict == "allow" for i, _ in plain)
 
 
+def test_unwanted_hosts_without_seed_words_are_blocked(spark):
+    """Hosts are known by the words they share with pages that say what they are; one mention elsewhere does no harm."""
+    # Addresses and texts made up for this test.
+    lucky = [(i, f"https://lucky{place}.com/{i}", "play poker here, lucky winner, royal palace, golden crown") for i, place in enumerate(["winner", "palace", "crown"] * 8)]
+    plain = [(100 + i, f"https://{place}garden.com/{i}", "golden royal flowers in the garden") for i, place in enumerate(["royal", "golden", "flower"] * 20)]
+    cases = [(500, "https://luckyroyal.com/x", None), (501, "https://luckywinner.com", ""), (502, "https://royalgarden.com/x", "a poker table for the garden"), (503, "https://garden.com/", None)]
+    pages = spark.createDataFrame(lucky + plain + cases, "page_id long, url string, html string")
+    got = {r.id: r.verdict for r in urls.filter_urls(pages, spark.createDataFrame([], "rule string, verdict string")).collect()}
+    assert [got[i] for i in (500, 501, 502, 503)] == ["block", "block", "allow", "allow"]
+    assert all(got[i] == "block" for i, *_ in lucky) and all(got[i] == "allow" for i, *_ in plain)
+
+
 def test_empty_tables_and_repeated_ids(spark):
     rules = spark.createDataFrame(RULES, "rule string, verdict string")
-    texts = spark.createDataFrame([], "text string")
-    pages = spark.createDataFrame([(1, "http://a.net/"), (1, "http://a.net/"), (None, None)], "page_id long, url string")
-    assert sorted(r.verdict for r in urls.filter_urls(pages, rules, texts).collect()) == ["allow", "block", "block"]
-    assert urls.filter_urls(pages.limit(0), rules, texts).count() == 0
+    pages = spark.createDataFrame([(1, "http://a.net/", None), (1, "http://a.net/", ""), (None, None, None)], "page_id long, url string, html string")
+    assert sorted(r.verdict for r in urls.filter_urls(pages, rules).collect()) == ["allow", "block", "block"]
+    assert urls.filter_urls(pages.limit(0), rules).count() == 0
 
 
 def test_rare_words_are_known(spark):
     """A word rarer than tens of thousands of others still keeps its name from being split."""
     letters = "abcdefghijklmnopqrstuvwxyz"
     others = ["q" + a + b + c + "q" for a in letters for b in letters for c in letters] + ["x" + a + b + c + "j" for a in letters for b in letters for c in letters[:10]]
-    texts = spark.createDataFrame([(" ".join(others),), (" ".join(others),), ("middlesex " + "middle " * 50,)], "text string")
     # Addresses made up for this test.
-    pages = [(1, "https://middlesex.com/a"), (2, "https://middlecasino.com/a")] + [(10 + i, f"https://middle.com/{i}") for i in range(20)]
-    pages = spark.createDataFrame(pages, "page_id long, url string")
-    got = {r.id: r.verdict for r in urls.filter_urls(pages, spark.createDataFrame([], "rule string, verdict string"), texts).collect()}
+    pages = [(1, "https://middlesex.com/a", " ".join(others)), (2, "https://middlecasino.com/a", " ".join(others)), (3, None, "middlesex " + "middle " * 50)]
+    pages += [(10 + i, f"https://middle.com/{i}", "") for i in range(20)]
+    unwanted = [(40 + i, f"https://{("casino", "sex")[i % 2]}{i}.com", "casino sex") for i in range(100)]
+    pages = spark.createDataFrame(pages + unwanted, "page_id long, url string, html string")
+    got = {r.id: r.verdict for r in urls.filter_urls(pages, spark.createDataFrame([], "rule string, verdict string")).collect()}
+    assert all(got.pop(i) == "block" for i, *_ in unwanted)
     assert got.pop(2) == "block" and set(got.values()) == {"allow"}
