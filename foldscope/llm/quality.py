@@ -1,22 +1,31 @@
 """Quality rules as a short-circuit cascade of DataFrame expressions.
 
-Each rule is a condition that rejects a text. A sample of texts tells how long a rule takes and how
-many texts it rejects; the cascade then asks the rule first that rejects most per second, and no
-later rule looks at a text that an earlier one has rejected. The order changes the speed alone: a
-text is kept if no rule rejects it.
+Each rule is a condition that rejects a text. A sample of texts tells how many characters a rule
+reads and how many texts it rejects; the cascade then asks the rule first that rejects most for its
+reading, and no later rule looks at a text that an earlier one has rejected. The order changes the
+speed alone: a text is kept if no rule rejects it.
 """
 
 from __future__ import annotations
 
-import time
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscope.llm.frames import keyed, saved
+from foldscope.llm.frames import keyed
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: A regular expression takes about this many times as long for a character as a plain replacement.
+PATTERN_COST = 3
+
+
+class Rule(NamedTuple):
+    """A condition that rejects a text, and its cost in characters read."""
+
+    rejects: Column
+    cost: Column
 
 
 def let(value: Column, body) -> Column:
@@ -71,35 +80,32 @@ def measured(texts: DataFrame) -> DataFrame:
     )
 
 
-def rules() -> dict[str, Column]:
-    """The conditions that reject a row of :func:`measured`, by name."""
+def rules() -> dict[str, Rule]:
+    """The rules for a row of :func:`measured`, by name. Comparing counts costs as much as one character."""
     text, n = F.col("text"), F.col("n_words")
+    counted, once = F.lit(1), 1 + F.length("text")
+    matched = 1 + PATTERN_COST * F.length("text")
     capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
     return {
-        "few words": n < 10,
-        "repeated words": 100 * F.col("n_repeat_words") > 20 * n,
-        "many symbols": 10 * F.col("n_symbols") > n,
-        "repeated lines": 3 * F.col("n_dup_lines") > F.size(F.split(text, "\n")),
-        "long or short words": ~F.col("word_chars").between(2 * n, 20 * n),
-        "capitals": 2 * capitals > F.col("word_chars"),
-        "exclamations": 2 * (F.length(text) - _text_length_without(text, "!?")) > n,
-        "few letters": 2 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < F.col("word_chars"),
+        "few words": Rule(n < 10, counted),
+        "repeated words": Rule(100 * F.col("n_repeat_words") > 20 * n, counted),
+        "many symbols": Rule(10 * F.col("n_symbols") > n, counted),
+        "repeated lines": Rule(3 * F.col("n_dup_lines") > F.size(F.split(text, "\n")), once),
+        "long or short words": Rule(~F.col("word_chars").between(2 * n, 20 * n), counted),
+        "capitals": Rule(2 * capitals > F.col("word_chars"), matched),
+        "exclamations": Rule(2 * (F.length(text) - _text_length_without(text, "!?")) > n, once),
+        "few letters": Rule(2 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < F.col("word_chars"), matched),
     }
 
 
-def cascade(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """The names of the rules, those first that reject most rows of a sample per second.
+def cascade(sample: DataFrame, rules: dict[str, Rule]) -> list[str]:
+    """The names of the rules, those first that reject most rows of a sample for what they cost.
 
-    Rules that reject nothing go by their cost.
+    Rules that reject nothing go by their cost, and ties by name, so one sample always gives one order.
     """
-    sample = saved(sample, "rule-sample")
-    worth = {}
-    for name, rejects in rules.items():
-        began = time.perf_counter()
-        share = sample.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("int"))).first()[0] or 0.0
-        cost = time.perf_counter() - began
-        worth[name] = (-share / cost, cost)
-    return sorted(rules, key=worth.__getitem__)
+    measures = [F.struct(F.count_if(rule.rejects).alias("rejected"), F.sum(rule.cost).alias("cost")) for rule in rules.values()]
+    found = dict(zip(rules, sample.agg(F.array(*measures)).first()[0]))
+    return sorted(rules, key=lambda name: (-found[name].rejected / (found[name].cost or 1), found[name].cost or 0, name))
 
 
 def judged(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
@@ -112,7 +118,7 @@ def judged(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     texts, conditions = keyed(docs), rules()
     rows = measured(texts)
     order = cascade(measured(texts.sample(0.05, seed=1).limit(sample_rows)), conditions)
-    rejected = F.when(conditions[order[0]], True)
+    rejected = F.when(conditions[order[0]].rejects, True)
     for name in order[1:]:
-        rejected = rejected.when(conditions[name], True)
+        rejected = rejected.when(conditions[name].rejects, True)
     return rows.withColumn("kept", ~rejected.otherwise(False)).drop("text")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import regex
 from pyspark.sql import functions as F
 
 from foldscope.llm import quality
@@ -45,7 +46,36 @@ def test_clean_prose_is_kept_and_junk_is_not(spark):
     assert quality.judged(docs.limit(0)).count() == 0
 
 
-def test_order_puts_the_rule_first_that_rejects(spark):
+def plainly_kept(text):
+    found, text = counts(text), text or ""
+    n, chars = found[0], found[1]
+    return not (
+        n < 10
+        or 100 * found[4] > 20 * n
+        or 10 * found[2] > n
+        or 3 * found[3] > len(text.split("\n"))
+        or not 2 * n <= chars <= 20 * n
+        or 2 * len(regex.findall(r"\p{Lu}", text)) > chars
+        or 2 * sum(c in "!?" for c in text) > n
+        or 2 * len(regex.findall(r"[\p{L}\p{M}]", text)) < chars
+    )
+
+
+def test_a_text_is_kept_if_no_rule_rejects_it(spark):
+    rng = random.Random(8)
+    words = ["Ähre", "STOP", "no!!", "42", "a", "river", "stone", "lantern", "w" * 30, "x#y", "\n", "éclair"]
+    texts = made_up_texts() + [" ".join(rng.choices(words, rng.choices([1, 5], k=1) * 5 + [20] * 7, k=rng.randint(5, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.kept for r in quality.judged(docs).collect()}
+    expected = {i: plainly_kept(text) for i, text in enumerate(texts)}
+    assert got == expected and len(set(expected.values())) == 2
+
+
+def test_order_goes_by_rejections_for_their_cost(spark):
     rows = spark.range(4000)
-    never, always = F.col("id") < 0, F.col("id") >= 0
-    assert quality.cascade(rows, {"never": never, "always": always}) == ["always", "never"]
+    never, half, always = F.col("id") < 0, F.col("id") < 2000, F.col("id") >= 0
+    one, ten = F.lit(1), F.lit(10)
+    rule = quality.Rule
+    assert quality.cascade(rows, {"never": rule(never, one), "always": rule(always, one)}) == ["always", "never"]
+    assert quality.cascade(rows, {"dear": rule(always, ten), "cheap": rule(half, one), "idle": rule(never, one)}) == ["cheap", "dear", "idle"]
+    assert quality.cascade(rows.limit(0), {"b": rule(always, ten), "a": rule(never, one)}) == ["a", "b"]
