@@ -237,9 +237,14 @@ def _scored(shared):
 
 
 def _sample(labelled: DataFrame, toxic: int, size: int) -> list[str]:
-    """Up to ``size`` unlike texts of one label, chosen by a hash of their id."""
-    rows = labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(size).select("text").collect()
-    return _unlike([r.text for r in rows])
+    """Up to ``size`` unlike texts of one label, chosen by a hash of their id.
+
+    Ids are chosen first, so that only the chosen texts travel. An id that repeats gives one text.
+    """
+    rows = labelled.filter(F.col("toxic") == toxic)
+    chosen = [r.doc_id for r in rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(size).collect()]
+    texts = dict(rows.filter(F.col("doc_id").isin(chosen)).groupBy("doc_id").agg(F.min("text")).collect()) if chosen else {}
+    return _unlike([texts[i] for i in chosen])
 
 
 def learnt(docs: DataFrame, labels: DataFrame, each: int = 500) -> Chain:
