@@ -66,8 +66,8 @@ def test_rare_words_are_known(spark):
     others = ["q" + a + b + c + "q" for a in letters for b in letters for c in letters] + ["x" + a + b + c + "j" for a in letters for b in letters for c in letters[:10]]
     # Addresses made up for this test.
     pages = [(1, "https://middlesex.com/a", " ".join(others)), (2, "https://middlecasino.com/a", " ".join(others)), (3, None, "middlesex " + "middle " * 50)]
-    pages += [(10 + i, f"https://middle.com/{i}", "") for i in range(20)]
-    unwanted = [(40 + i, f"https://{("casino", "sex")[i % 2]}{i}.com", "casino sex") for i in range(100)]
+    pages += [(10 + i, f"https://middle.com/{i}", "") for i in range(20)] + [(200 + i, f"https://garden.com/{i}", "") for i in range(300)]
+    unwanted = [(40 + i, f"https://{name}{i}.com", name) for i, name in enumerate(["casino", "sex"] * 50)]
     pages = spark.createDataFrame(pages + unwanted, "page_id long, url string, html string")
     got = {r.id: r.verdict for r in urls.filter_urls(pages, spark.createDataFrame([], "rule string, verdict string")).collect()}
     assert all(got.pop(i) == "block" for i, *_ in unwanted)
