@@ -2,8 +2,8 @@
 
 Files are fixed-width PDB text. An alpha-carbon record is an ``ATOM`` line with ' CA ' in
 columns 13-16 and an integer residue number in columns 23-26; its confidence (pLDDT) is in
-columns 61-66. Lines are split and filtered with higher-order functions inside each file row, so
-only CA records are ever exploded into rows, and file contents are never shuffled.
+columns 61-66. Lines are split and filtered with higher-order functions inside each file row.
+File contents are never shuffled, and domains are averaged inside the row of their file.
 """
 
 from __future__ import annotations
@@ -20,13 +20,10 @@ from foldscope.functions import (
     strip_suffix,
 )
 from foldscope.functions.text import EXACT_SUM_TYPE
-from foldscope.operators.audit import INPUT_SUFFIX, content_lines, input_structures, is_ca_line
+from foldscope.operators.audit import INPUT_SUFFIX, content_lines, is_ca_line
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
-# Residue numbers occupy four columns, so every residue number lies in this range.
-MIN_RESIDUE, MAX_RESIDUE = -999, 9999
-
 
 def _residue_text(line: Column) -> Column:
     return F.trim(F.substring(line, 23, 4))
@@ -101,54 +98,54 @@ def parse_domain_ranges(segments: DataFrame, sep: str = DOMAIN_SEPARATOR) -> Dat
     )
 
 
-def domain_residues(ranges: DataFrame) -> DataFrame:
-    """Distinct (domain, residue number) pairs covered by each domain's ranges, ends included.
+def domains_of_structures(ranges: DataFrame) -> DataFrame:
+    """``dataset, filename, domains``: each structure's domains with their residue ranges.
 
-    A domain's ranges all come from one segment row, so they are gathered per domain without a
-    shuffle (the rows are already clustered by filename) and de-duplicated inside the row. Ranges
-    are clipped to the residue numbers a PDB file can hold, so the explode is bounded.
+    All of them come from one segment row, so a structure's list is as short as that row.
     """
-    lo = F.greatest(F.col("start_res"), F.lit(MIN_RESIDUE))
-    hi = F.least(F.col("end_res"), F.lit(MAX_RESIDUE))
-    spans = ranges.select(
-        "dataset", "filename", "query", F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()).alias("span")
-    )
-    covered = spans.groupBy("dataset", "filename", "query").agg(
-        F.array_distinct(F.flatten(F.collect_list("span"))).alias("residues")
-    )
-    return covered.select("dataset", "filename", "query", F.explode("residues").alias("residue"))
+    spans = F.collect_list(F.struct("start_res", "end_res")).alias("spans")
+    domains = ranges.groupBy("dataset", "filename", "query").agg(spans)
+    return domains.groupBy("dataset", "filename").agg(F.collect_list(F.struct("query", "spans")).alias("domains"))
+
+
+def _confidences(content: Column) -> Column:
+    """Residue number and confidence of each CA record of a file text that has a confidence."""
+
+    def conf(line: Column) -> Column:
+        return F.trim(F.substring(line, 61, 6))
+
+    usable = F.filter(ca_lines(content), lambda line: (F.length(line) >= 66) & is_decimal(conf(line)))
+    return F.transform(usable, lambda line: F.struct(_residue_text(line).cast("int").alias("residue"), conf(line).cast(EXACT_SUM_TYPE).alias("conf")))
+
+
+def _total(domain: Column, records: Column) -> Column:
+    """How many records lie in any of a domain's ranges, ends included, and the sum of their confidence."""
+
+    def add(total: Column, record: Column) -> Column:
+        inside = F.exists(domain["spans"], lambda span: record["residue"].between(span["start_res"], span["end_res"]))
+        more = F.struct((total["n"] + 1).alias("n"), (total["conf_sum"] + record["conf"]).cast(EXACT_SUM_TYPE).alias("conf_sum"))
+        return F.when(inside, more).otherwise(total)
+
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast(EXACT_SUM_TYPE).alias("conf_sum"))
+    return F.aggregate(records, nothing, add)
 
 
 def domain_confidence(files: DataFrame, segments: DataFrame) -> DataFrame:
     """Mean CA confidence over each domain's residues, for domains whose structure file exists.
 
-    An equi-join on (dataset, id, residue) between the covered residues and the CA records; no
-    range condition is evaluated pairwise.
+    Each file meets the list of its domains as one row, which holds its confidences and no text;
+    they are summed there. Several files of one structure count together.
     """
-    ranges = parse_domain_ranges(segments)
-    atoms = parse_atom_records(files)
-    domains = ranges.select("dataset", "filename", "query").distinct()
-    present = input_structures(files.select("dataset", "path")).select("dataset", F.col("id").alias("filename")).distinct()
-    with_file = domains.join(present, ["dataset", "filename"], "left_semi")
-    # Both sides are clustered by (dataset, filename), which also satisfies the join on residue and
-    # the per-domain aggregate, so each side is shuffled once.
-    residues = domain_residues(ranges).repartition("dataset", "filename")
-    records = atoms.withColumnRenamed("id", "filename").repartition("dataset", "filename")
-    matched = (
-        residues.join(records, ["dataset", "filename", "residue"])
-        .groupBy("dataset", "filename", "query")
-        .agg(
-            F.count("conf_text").alias("n_residues"),
-            F.sum(F.col("conf_text").cast(EXACT_SUM_TYPE)).alias("conf_sum"),
-        )
-    )
-    return with_file.join(matched.drop("filename"), ["dataset", "query"], "left").select(
-        "dataset",
-        "query",
-        "filename",
-        F.coalesce(F.col("n_residues"), F.lit(0)).alias("n_residues"),
-        exact_mean(F.col("conf_sum"), F.coalesce(F.col("n_residues"), F.lit(0))).alias("dom_plddt"),
+    structures = files.filter(F.col("path").endswith(INPUT_SUFFIX)).select(
+        "dataset", strip_suffix(file_name("path"), INPUT_SUFFIX).alias("filename"), _confidences(F.col("content")).alias("records")
+    )
+    joined = structures.join(domains_of_structures(parse_domain_ranges(segments)), ["dataset", "filename"])
+    totals = F.transform("domains", lambda domain: F.struct(domain["query"].alias("query"), _total(domain, F.col("records")).alias("total")))
+    found = joined.select("dataset", "filename", F.explode(totals).alias("domain"))
+    summed = found.groupBy("dataset", "domain.query", "filename").agg(
+        F.coalesce(F.sum("domain.total.n"), F.lit(0)).alias("n_residues"), F.sum("domain.total.conf_sum").alias("conf_sum")
     )
+    return summed.select("dataset", "query", "filename", "n_residues", exact_mean(F.col("conf_sum"), F.col("n_residues")).alias("dom_plddt"))
 
 
 def confidence_crosscheck(hits: DataFrame, recomputed: DataFrame, tolerance: float = 0.01) -> DataFrame:

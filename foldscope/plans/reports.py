@@ -12,8 +12,7 @@ from foldscope.operators import hits as H
 from foldscope.operators import render as R
 from foldscope.operators import stats as S
 from foldscope.session import work_dir
-from foldscope.sinks import replace_table, write_keyed_files, writer_lock
-from foldscope.sinks.tables import path_exists, restore_table
+from foldscope.sinks import current_table, replace_table, write_keyed_files, writer_lock
 from foldscope.tables import read_table
 
 
@@ -47,11 +46,9 @@ def publish_dataset_stats(spark: SparkSession, root: str, target: str | None = N
     """
     target = target or f"{work_dir(spark, 'stats')}/organism_stats"
     with writer_lock(spark, target):
-        restore_table(spark, target)
-        old = spark.read.parquet(target) if path_exists(spark, target) else None
-        table = upserted_stats(spark, root, old).orderBy("organism", "mean_plddt", "plddt_std").coalesce(1)
+        table = upserted_stats(spark, root, current_table(spark, target)).orderBy("organism", "mean_plddt", "plddt_std").coalesce(1)
         replace_table(table, target)
-    return spark.read.parquet(target)
+        return current_table(spark, target)
 
 
 def render_stats_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writers: exact-name report files, missing-id reports and atomically replaced tables."""
 
 from foldscope.sinks.files import write_keyed_files, write_missing_reports
-from foldscope.sinks.tables import replace_table, writer_lock
+from foldscope.sinks.tables import current_table, replace_table, writer_lock
 
-__all__ = ["replace_table", "write_keyed_files", "write_missing_reports", "writer_lock"]
+__all__ = ["current_table", "replace_table", "write_keyed_files", "write_missing_reports", "writer_lock"]

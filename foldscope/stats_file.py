@@ -11,49 +11,15 @@ from __future__ import annotations
 import csv
 import io
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldscope.operators.stats import STATS_SCHEMA, upsert_stats
-from foldscope.sinks.tables import writer_lock
+from foldscope.sinks.tables import read_file, replace_file, writer_lock
 
 HEADER = ["organism", "mean plddt", "plddt std"]
 
 
-def _file(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, place, place.getFileSystem(conf), conf
-
-
-def replace_file(spark: SparkSession, path: str, data: bytes) -> None:
-    """Put ``data`` at ``path`` in one step, over any file that is there."""
-    jvm, place, fs, conf = _file(spark, path)
-    new = place.suffix(f".{uuid.uuid4().hex}.new")
-    stream = fs.create(new, False)
-    try:
-        stream.write(data)
-    finally:
-        stream.close()
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(new), fs.makeQualified(place), options)
-
-
-def read_file(spark: SparkSession, path: str) -> bytes | None:
-    """The bytes of the file at ``path``; None if there is none."""
-    jvm, place, fs, _ = _file(spark, path)
-    if not fs.exists(place):
-        return None
-    stream = fs.open(place)
-    try:
-        return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-    finally:
-        stream.close()
-
-
 def _number(text: str) -> float | None:
     return float(text) if text else None
 

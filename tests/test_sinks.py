@@ -1,11 +1,12 @@
 """Exact-name files, missing-id reports and atomic table replacement."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from foldscope.sinks import replace_table, write_keyed_files, write_missing_reports, writer_lock
+from foldscope.sinks import current_table, replace_table, write_keyed_files, write_missing_reports, writer_lock
 
 SCHEMA = "dataset string, key string, content string"
 
@@ -62,7 +63,7 @@ def test_replace_keeps_the_old_version_and_locks_writers(spark, scratch):
             with writer_lock(spark, target):
                 pass
         previous = replace_table(second, target)
-    assert spark.read.parquet(target).first()["mean_plddt"] == 2.0
+    assert current_table(spark, target).first()["mean_plddt"] == 2.0
     assert spark.read.parquet(previous).first()["mean_plddt"] == 1.0
     assert not os.path.exists(target + ".lock")
 
@@ -97,14 +98,12 @@ def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
 
 
 def test_table_survives_a_writer_that_stops_half_way(spark, scratch):
-    from foldscope.sinks.tables import replace_table, restore_table, writer_lock
-
     target = os.path.join(scratch, "stats")
+    assert current_table(spark, target) is None
     replace_table(spark.range(3), target)
-    os.rename(target, f"{target}.previous-abc")  # as if the writer had died before its second step
+    spark.range(9).write.parquet(f"{target}/version-unfinished")  # as if the writer had died before its last step
+    assert current_table(spark, target).count() == 3
     with writer_lock(spark, target):
-        assert restore_table(spark, target) and spark.read.parquet(target).count() == 3
-        assert not restore_table(spark, target)
         with pytest.raises(RuntimeError):
             with writer_lock(spark, target):
                 pass
@@ -112,6 +111,28 @@ def test_table_survives_a_writer_that_stops_half_way(spark, scratch):
             pass
 
 
+def test_readers_always_find_a_whole_table(spark, scratch):
+    target = os.path.join(scratch, "stats")
+    replace_table(spark.range(1), target)
+    early = current_table(spark, target)
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(current_table(spark, target).count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for size in range(2, 8):
+            replace_table(current_table(spark, target).union(spark.range(1)), target)
+    finally:
+        done.set()
+        reader.join()
+    assert seen == sorted(seen) and set(seen) <= set(range(1, 8))
+    assert early.count() == 1 and current_table(spark, target).count() == 7
+
+
 def test_files_are_written_by_many_tasks(spark, scratch):
     rows = spark.range(1000).selectExpr("'d' dataset", "concat(id, '.txt') key", "'x' content")
     assert write_keyed_files(rows, scratch).select(F.spark_partition_id()).distinct().count() > 4

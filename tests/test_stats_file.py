@@ -5,7 +5,8 @@ import os
 import pytest
 
 from foldscope.operators.stats import STATS_SCHEMA
-from foldscope.stats_file import format_stats, parse_stats, read_stats_file, replace_file, update_stats_file
+from foldscope.sinks.tables import replace_file
+from foldscope.stats_file import format_stats, parse_stats, read_stats_file, update_stats_file
 
 # Organism names made up to hold everything that a CSV field can.
 NAMES = [" fly", "Human", "a,b", 'say "x"', "two\nlines", "cr\r\nlf", "\ttab ", "", "é", "#1"]
