@@ -168,7 +168,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, seeds: frozenset[str] = SEED
     those without ``://`` have an empty host and path, and no words. Pages with a null ``html`` are
     judged by what others taught. Rows that repeat an id are judged each. Other columns are ignored.
     """
-    spoken = plain_text("html").rlike(f"(?<![a-z])({'|'.join(sorted(seeds))})(?![a-z])")
+    seed = f"(?<![a-z])({'|'.join(sorted(seeds))})(?![a-z])"
+    # Most pages hold no seed word even in their markup, which then needs no removal.
+    spoken = F.when(F.lower("html").rlike(seed), plain_text("html").rlike(seed)).when(F.col("html").isNotNull(), False)
     urls = numbered(pages.select(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"), spoken.alias("bad")), "key", "id", "url")
     host, path = host_and_path(F.col("url"))
     urls = saved(urls.select("key", "id", host.alias("host"), path.alias("path"), "bad"), "urls")
