@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from foldscope.llm import buffers
 from foldscope.llm.frames import join_small, keyed, saved
-from foldscope.llm.spans import SPANS, columns, first_of_each, islands, later_occurrences, merged, unpacked
+from foldscope.llm.spans import SPANS, Firsts, columns, islands, later_occurrences, merged, unpacked
 
 #: The filter is built in this many parts, chosen by the upper bits of a hash.
 PARTS = 64
@@ -94,10 +94,11 @@ def _has(bitmap: np.ndarray, part: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 def _windows(shared, window: int, block: int, bits: int):
-    """Hash and span of each window round a hit; windows repeated within the slice come joined, without a hash."""
+    """Hash and span of each window round a hit; windows known to be repeated come joined, without a hash."""
 
     def windows(batches):
         once, again = shared.value
+        firsts = Firsts()
         for batch in buffers.text_slices(batches):
             hashes, bounds = _word_hashes(batch)
             if len(hashes) < window:
@@ -116,7 +117,7 @@ def _windows(shared, window: int, block: int, bits: int):
             value = rolling.windows(window)[start]
             of = text[start]
             key = columns(batch, "key")[0][of]
-            first = first_of_each(value, key, start)
+            first = firsts.of(value, key, start)
             yield _rows(value[first], key[first], word[start[first]], word[start[first]] + window)
             at, reach = islands(start[~first], start[~first] + window, of[~first])
             at = np.flatnonzero(~first)[at]
@@ -160,5 +161,5 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, filter_bits: int =
     """
     texts = keyed(docs)
     spans = saved(repeated_words(texts, window, filter_bits), "word-spans")
-    cut = join_small(texts, spans, "key", "left", row_bytes=200)
+    cut = join_small(texts, spans, "key", "left", row_bytes=24)
     return cut.select("id", _without_words("text", "spans").alias("cut")).select("id", "cut.*")

@@ -42,9 +42,14 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def join_small(left: DataFrame, right: DataFrame, on: str, how: str, row_bytes: int) -> DataFrame:
-    """``left`` joined with ``right``, which is broadcast if its counted size is within bounds.
+    """``left`` joined with ``right``, which is broadcast if its measured size is within bounds.
 
-    Beyond the bound the join shuffles both sides. Count ``right`` cheaply: pass a saved table.
+    A row counts ``row_bytes`` and the actual length of its texts and binary values. Beyond the
+    bound the join shuffles both sides. ``right`` is read for this: pass a saved table.
     """
-    small = right.count() * row_bytes <= BROADCAST_BYTES
+    size = F.lit(row_bytes)
+    for field in right.schema:
+        if field.dataType.typeName() in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0))
+    small = (right.agg(F.sum(size.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
     return left.join(F.broadcast(right) if small else right, on, how)

@@ -3,9 +3,10 @@
 Two 64-bit fingerprints that differ in at most three bits differ in at most one bit of one of
 their halves. Each fingerprint is therefore indexed under both halves, and looked up under every
 half within one bit of its own. One of two halves that differ in a single bit has an odd number of
-ones, so only odd halves need to be flipped. Fingerprints that meet under a key are verified over
-all 64 bits, and links that add nothing to their group are left out: a group of any number of near
-copies yields one link less than it has members.
+ones, so only odd halves need to be flipped. Where very many fingerprints share a half, they are told
+apart by the quarters of their other half in the same way. Fingerprints that meet under a key are
+verified over all 64 bits, and links that add nothing to their group are left out: a group of any
+number of near copies yields one link less than it has members.
 """
 
 from __future__ import annotations
@@ -13,17 +14,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldscope.llm.buffers import text_slices
 from foldscope.llm.components import components
-from foldscope.llm.frames import keyed, saved
+from foldscope.llm.frames import join_small, keyed, saved
 from foldscope.llm.spans import columns
 
 #: The halves of a fingerprint guarantee that fingerprints this close meet.
 MOST_BITS = 3
 
+#: Halves that more fingerprints than this have in common are split by further bits.
+COMMON = 1000
+
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
     """The SimHash of a text's shingles of words, repeats included; 0 without words.
@@ -100,14 +104,35 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links ``a, b`` between keys that join distinct fingerprints of at most ``most_bits`` differing bits."""
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
-    half = F.explode(F.array(F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF) + (1 << 32)))
-    halves = prints.select("fingerprint", "key", half.alias("half"))
-    flips = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda bit: F.col("half").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-    odd = F.bit_count(F.col("half").bitwiseAND(0xFFFFFFFF)) % 2 == 1
-    probes = halves.select("fingerprint", "key", F.explode(F.when(odd, F.concat(F.array("half"), flips)).otherwise(F.array("half"))).alias("half"))
+    upper, lower = F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
+    sides = F.array(F.struct(upper.alias("half"), lower.alias("other")), F.struct((lower + (1 << 32)).alias("half"), upper.alias("other")))
+    halves = prints.select("fingerprint", "key", F.inline(sides))
+    common = halves.groupBy("half").count().filter(F.col("count") > COMMON)
+    # Fingerprints of a common half also meet under all halves next to it.
+    common = saved(common.select(F.explode(F.concat(F.array("half"), _flipped("half", 32))).alias("half")).distinct(), "common-halves")
+    probes = halves.select("fingerprint", "key", "other", F.explode(_ball("half", 32)).alias("half"))
+    probes = join_small(probes, common.withColumn("common", F.lit(True)), "half", "left", row_bytes=16)
+    quarters = F.array(F.shiftrightunsigned("other", 16), F.col("other").bitwiseAND(0xFFFF) + (1 << 16))
+    quarters = F.flatten(F.transform(quarters, lambda quarter: _ball(quarter, 16)))
+    part = F.explode(F.when(F.col("common"), F.transform(quarters, lambda quarter: quarter + 1)).otherwise(F.array(F.lit(0).cast("long"))))
+    probes = probes.select("fingerprint", "key", "half", part.alias("part"))
+    probes = probes.select("fingerprint", "key", (F.col("half") * (1 << 18) + F.col("part")).alias("half"))
     return probes.repartition("half").sortWithinPartitions("half").mapInArrow(_verified(most_bits), "a long, b long")
 
 
+def _flipped(value: Column | str, bits: int) -> Column:
+    """All values that differ from ``value`` in one of its lowest ``bits`` bits."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.transform(F.array(*(F.lit(1 << bit).cast("long") for bit in range(bits))), lambda one: value.bitwiseXOR(one))
+
+
+def _ball(value: Column | str, bits: int) -> Column:
+    """Keys of a segment: two segments that differ in at most one of their ``bits`` bits share a key."""
+    value = F.col(value) if isinstance(value, str) else value
+    odd = F.bit_count(value.bitwiseAND((1 << bits) - 1)) % 2 == 1
+    return F.when(odd, F.concat(F.array(value), _flipped(value, bits))).otherwise(F.array(value))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """``key, id, fingerprint, component``: near-duplicate groups of all rows.
 

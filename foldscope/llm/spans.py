@@ -30,6 +30,26 @@ def first_of_each(value: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.n
     return first
 
 
+class Firsts:
+    """First occurrences among all slices of a task, as far as a table of fixed size remembers them.
+
+    A value that many texts share leaves a task about once instead of once a slice. What the table
+    forgets is sent on and compared after the shuffle, so nothing is lost.
+    """
+
+    def __init__(self, slots: int = 1 << 17):
+        self._table = np.full((slots, 2), np.iinfo(np.int64).max)  # value and the text it was seen in
+
+    def of(self, value: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Flags occurrences that are not known to be later ones; each text is in one slice."""
+        first = first_of_each(value, key, start)
+        slot = (value & np.uint64(len(self._table) - 1)).astype(np.int64)
+        seen, where = self._table[slot].T
+        first &= (seen != value.view(np.int64)) | (where >= key)
+        self._table[slot[first]] = np.stack([value[first].view(np.int64), key[first]], axis=1)
+        return first
+
+
 def islands(start: np.ndarray, stop: np.ndarray, group: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Joins overlapping or touching spans of a group: the index of the first of each, and its end.
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from foldscope.llm import buffers
 from foldscope.llm.frames import join_small, keyed, saved
-from foldscope.llm.spans import MERGED, SPANS, columns, first_of_each, islands, later_occurrences, merged, unpacked
+from foldscope.llm.spans import MERGED, SPANS, Firsts, columns, islands, later_occurrences, merged, unpacked
 
 ANCHOR_BYTES = 32
 _LOW = np.uint64(0xFFFFFFFF)
@@ -64,6 +64,7 @@ def _runs(length: int):
     """For each run of windows with one anchor: anchor, hash of its bytes, span; known repeats have no anchor."""
 
     def runs(batches):
+        firsts = Firsts()
         for batch in buffers.text_slices(batches):
             data, offsets = buffers.text_bytes(batch.column("text"))
             if len(data) < length:
@@ -85,7 +86,7 @@ def _runs(length: int):
             stop = np.minimum(end - 1, offsets[text + 1] - length) + length
             content = rolling.runs(start, stop)
             key = columns(batch, "key")[0][text]
-            first = first_of_each(content, key, start)
+            first = firsts.of(content, key, start)
             yield _run_rows(anchor[first], content[first], key[first], (start - offsets[text])[first], (stop - offsets[text])[first])
             at, reach = islands(start[~first], stop[~first], text[~first])
             at = np.flatnonzero(~first)[at]
@@ -139,6 +140,7 @@ def _windows(length: int):
     """The hash and span of each window that starts within the given spans of a text."""
 
     def windows(batches):
+        firsts = Firsts()
         for batch in buffers.text_slices(batches):
             data, offsets = buffers.text_bytes(batch.column("text"))
             spans = [unpacked(s) for s in batch.column("spans").to_pylist()]
@@ -149,7 +151,7 @@ def _windows(length: int):
             start = np.repeat(spans[:, 0] - before, size) + np.arange(size.sum())
             value = buffers.Rolling(buffers.byte_codes()[data]).windows(length)[offsets[of] + start]
             key = columns(batch, "key")[0][of]
-            first = first_of_each(value, key, start)
+            first = firsts.of(value, key, start)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value.view(np.int64), mask=~first), pa.array(key), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))],
                 ["hash", "key", "start", "stop"],
@@ -167,7 +169,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     found = saved(_sorted_runs(runs), "suffix-runs")
     starts = found.filter("not whole").select("key", "start", (F.col("stop") - (length - 1)).alias("stop"))
     edges = saved(merged(starts), "suffix-edges")
-    windows = join_small(docs, edges, "key", "inner", row_bytes=200).mapInArrow(_windows(length), "hash long, " + SPANS)
+    windows = join_small(docs, edges, "key", "inner", row_bytes=24).mapInArrow(_windows(length), "hash long, " + SPANS)
     return merged(found.filter("whole").select("key", "start", "stop").unionByName(later_occurrences(windows)))
 
 
@@ -201,7 +203,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = keyed(docs)
     spans = saved(repeated_spans(texts, length), "suffix-spans")
-    cut = join_small(texts, spans, "key", "left", row_bytes=200)
+    cut = join_small(texts, spans, "key", "left", row_bytes=24)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select(
         "id",

@@ -39,10 +39,12 @@ def test_fingerprint_counts_bits_of_all_shingles():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
 
 
-@pytest.mark.parametrize("most_bits", [3, 1])
-def test_groups_of_close_fingerprints_equal_brute_force(spark, most_bits):
+@pytest.mark.parametrize(("most_bits", "common"), [(3, 1000), (1, 1000), (3, 2), (2, 20)])
+def test_groups_of_close_fingerprints_equal_brute_force(spark, most_bits, common, monkeypatch):
+    monkeypatch.setattr(simhash, "COMMON", common)
     rng = random.Random(most_bits)
     values = [rng.getrandbits(64) for _ in range(40)]
+    values += [values[0] ^ rng.getrandbits(32) for _ in range(40)] + [values[1] ^ rng.getrandbits(32) << 32 for _ in range(40)]
     for _ in range(260):
         value = rng.choice(values)
         for _ in range(rng.randint(0, 5)):
