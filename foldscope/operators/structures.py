@@ -25,13 +25,14 @@ from foldscope.operators.audit import INPUT_SUFFIX, content_lines, is_ca_line
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
-def _residue_text(line: Column) -> Column:
+def residue_text(line: Column) -> Column:
+    """The residue columns of a line, trimmed."""
     return F.trim(F.substring(line, 23, 4))
 
 
 def is_ca_record(line: Column) -> Column:
     """A CA line whose residue columns hold an integer."""
-    return is_ca_line(line) & F.coalesce(_residue_text(line).rlike(INTEGER_PATTERN), F.lit(False))
+    return is_ca_line(line) & F.coalesce(residue_text(line).rlike(INTEGER_PATTERN), F.lit(False))
 
 
 def ca_lines(content: Column) -> Column:
@@ -55,7 +56,7 @@ def parse_atom_records(files: DataFrame, suffix: str = INPUT_SUFFIX) -> DataFram
     return lines.select(
         "dataset",
         "id",
-        _residue_text(F.col("line")).cast("int").alias("residue"),
+        residue_text(F.col("line")).cast("int").alias("residue"),
         F.substring(F.col("line"), 18, 3).alias("res_name"),
         F.when(usable, conf.cast("double")).alias("confidence"),
         F.when(usable, conf).alias("conf_text"),
@@ -108,14 +109,21 @@ def domains_of_structures(ranges: DataFrame) -> DataFrame:
     return domains.groupBy("dataset", "filename").agg(F.collect_list(F.struct("query", "spans")).alias("domains"))
 
 
-def _confidences(content: Column) -> Column:
-    """Residue number and confidence of each CA record of a file text that has a confidence."""
+def residue_confidences(content: Column) -> Column:
+    """Residue number and confidence of each CA record of a file text; the confidence may be null."""
 
-    def conf(line: Column) -> Column:
+    def text(line: Column) -> Column:
         return F.trim(F.substring(line, 61, 6))
 
-    usable = F.filter(ca_lines(content), lambda line: (F.length(line) >= 66) & is_decimal(conf(line)))
-    return F.transform(usable, lambda line: F.struct(_residue_text(line).cast("int").alias("residue"), conf(line).cast(EXACT_SUM_TYPE).alias("conf")))
+    return F.transform(ca_lines(content), lambda line: F.struct(
+        residue_text(line).cast("int").alias("residue"),
+        F.when((F.length(line) >= 66) & is_decimal(text(line)), text(line).cast(EXACT_SUM_TYPE)).alias("conf"),
+    ))
+
+
+def _confidences(content: Column) -> Column:
+    """Residue number and confidence of each CA record of a file text that has a confidence."""
+    return F.filter(residue_confidences(content), lambda record: record["conf"].isNotNull())
 
 
 def _total(domain: Column, records: Column) -> Column:
@@ -170,7 +178,7 @@ def confidence_crosscheck(hits: DataFrame, recomputed: DataFrame, tolerance: flo
 def validate_structure_files(files: DataFrame, suffix: str = INPUT_SUFFIX) -> DataFrame:
     """Every file with ``accepted``, ``reason`` (not_pdb, empty, no_atoms), ``id`` and ``n_residues``."""
     ca = ca_lines(F.col("content"))
-    residues = F.array_distinct(F.transform(ca, lambda l: _residue_text(l).cast("int")))
+    residues = F.array_distinct(F.transform(ca, lambda l: residue_text(l).cast("int")))
     pdb = F.col("path").endswith(suffix)
     checked = files.select("dataset", "path", "content").withColumn(
         "n_residues", F.when(pdb & (F.col("content") != ""), F.size(residues).cast("bigint"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscope.operators import chains
+from foldscope.operators import chains, proteins
 from foldscope.operators import domains as D
 from foldscope.operators import render as R
 from foldscope.session import work_dir
@@ -25,6 +25,12 @@ def publish_domain_catalogue(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(target)
 
 
+def merge_protein_fragments(spark: SparkSession, root: str) -> DataFrame:
+    """Classify whole proteins: domains that overlapping fragments share count once."""
+    files, segments = read_table(spark, root, "structure_files"), read_table(spark, root, "segment_rows")
+    return proteins.merge_protein_fragments(files, segments, publish_domain_catalogue(spark, root))
+
+
 def domain_architectures(spark: SparkSession, root: str) -> DataFrame:
     """Which fold classes come together, and in which order, in the proteins of each dataset."""
     return D.domain_architectures(read_table(spark, root, "segment_rows"), read_table(spark, root, "search_hits"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscope.operators import contacts, planning
+from foldscope.operators import contacts, planning, proteins
 from foldscope.operators import hits as H
 from foldscope.operators import structures as S
 from foldscope.session import work_dir
@@ -83,3 +83,13 @@ def check_domain_boundaries(spark: SparkSession, root: str) -> DataFrame:
 def plan_run_partitions(spark: SparkSession, root: str) -> DataFrame:
     """The partition and tool batch of every input file, balanced by the length of the proteins."""
     return planning.plan_run_partitions(_files(spark, root))
+
+
+def forecast_remaining_work(spark: SparkSession, root: str) -> DataFrame:
+    """How much tool time each dataset still needs, from the run log and the proteins left."""
+    return planning.forecast_remaining_work(_files(spark, root), read_table(spark, root, "tool_runs"))
+
+
+def map_protein_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Every protein from end to end as domains and the stretches between them."""
+    return proteins.map_protein_regions(_files(spark, root), _segments(spark, root), read_table(spark, root, "search_hits"))
