@@ -94,7 +94,8 @@ def stage_entries(entries: DataFrame, path: str, max_shard_bytes: int = DEFAULT_
 _LIBRARY_CACHE: dict[str, dict] = {}
 
 
-def _load_shard(shard: Location):
+def load_shard(shard: Location) -> dict:
+    """A staged shard as arrays sorted by target, kept for the next task of the same worker."""
     cached = _LIBRARY_CACHE.get(shard.path)
     if cached is not None:
         return cached
@@ -155,7 +156,7 @@ def _merge(best_scores, best_index, cand_scores, cand_index, k):
 
 def _scorer(shard: Location, k: int, method: str, candidates: int, probes: int | None):
     def score(batches):
-        lib = _load_shard(shard)
+        lib = load_shard(shard)
         lib32 = lib["matrix"].astype(np.float16).astype(np.float32) if method == "approx" else None
         for batch in batches:
             for offset in range(0, batch.num_rows, DOMAIN_ROWS):

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from foldscope.operators import classify as C
 from foldscope.operators import families as FAM
 from foldscope.operators import hits as H
+from foldscope.operators import matches as M
 from foldscope.operators import render as R
 from foldscope.operators import search as X
 from foldscope.operators import structures as S
+from foldscope.operators.domains import domain_catalogue
 from foldscope.session import work_dir
 from foldscope.sinks import write_keyed_files
 from foldscope.tables import read_table
@@ -58,6 +60,17 @@ def novel_domains(spark: SparkSession, root: str, max_score: float = 0.5) -> Dat
     return best_matches(spark, root, 1).filter(F.col("score") < max_score).select("query", "target", "score")
 
 
+def match_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Each domain's best library match, and how often one as close arises by chance."""
+    return M.match_significance(best_matches(spark, root, 1), read_table(spark, root, "fold_library"))
+
+
+def match_domains_across_organisms(spark: SparkSession, root: str) -> DataFrame:
+    """Domains of different organisms that are each other's closest match."""
+    catalogue = domain_catalogue(read_table(spark, root, "segment_rows"), read_table(spark, root, "search_hits"))
+    return M.match_domains_across_organisms(catalogue, read_table(spark, root, "domain_embeddings"))
+
+
 def _domain_table(spark: SparkSession, root: str) -> DataFrame:
     """Domains with their chopping text and recomputed confidence."""
     segments = read_table(spark, root, "segment_rows")
