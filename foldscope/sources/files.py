@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscope.operators.stats import STATS_SCHEMA
-from foldscope.storage import Location, locate
+from foldscope.storage import Location, locate, s3_settings
 
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
@@ -96,11 +96,40 @@ def scan_whole_files(spark: SparkSession, root: str, glob: str = "*.pdb", datase
     return out.withColumn("dataset", F.lit(dataset)) if dataset is not None else out
 
 
+def _headers(settings: dict[str, str]):
+    """Reads the header of each file in ``path``; of a folder, those of its visible files."""
+
+    def read(frames):
+        import csv
+        import io
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for pdf in frames:
+            rows = []
+            for path in pdf["path"]:
+                fs, place = Location.of(path, settings).open()
+                kind, names = fs.get_file_info(place).type, [""]
+                if kind == pafs.FileType.NotFound:
+                    continue
+                if kind == pafs.FileType.Directory:
+                    found = [f.base_name for f in fs.get_file_info(pafs.FileSelector(place)) if f.is_file]
+                    names = ["/" + name for name in found if name[0] not in "._"]
+                for name in names:
+                    with fs.open_input_stream(place + name) as stream, io.TextIOWrapper(stream, "utf-8-sig", newline="") as text:
+                        rows.append((path.rstrip("/") + name, next(csv.reader(text, delimiter="\t", quotechar='"'), [])))
+            yield pd.DataFrame(rows, columns=["path", "header"])
+
+    return read
+
+
 def read_result_tsv(spark: SparkSession, paths: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
     """Headed TSV files read by header as text (cells unchanged, unknown columns kept).
 
-    Each file's columns are matched by name; a column that a file lacks is NULL in its rows. A
-    missing path gives no rows. Quotes follow the tool's writer: '"' quotes a cell, '""' is a
+    Each file's columns are matched by name; a column that a file lacks is NULL in its rows. A path
+    may name a folder or hold wildcards, and a missing one gives no rows. Headers are read by
+    tasks, and only the files' names come back. Quotes follow the tool's writer: '"' quotes a cell, '""' is a
     literal quote, and quoted cells may hold tabs or line breaks. Columns in ``required`` must
     be in every header.
     """
@@ -108,17 +137,17 @@ def read_result_tsv(spark: SparkSession, paths: str | list[str], required: tuple
         sep="\t", header=True, quote='"', escape='"', multiLine=True, inferSchema=False, enforceSchema=False,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\u0000", emptyValue="",
     )
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in [paths] if isinstance(paths, str) else paths:
-        try:
-            header = tuple(reader.csv(path).columns)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            continue
+    paths = [paths] if isinstance(paths, str) else paths
+    wild = [path for path in paths if any(c in path for c in "*?[{")]
+    listed = spark.createDataFrame([(path,) for path in paths if path not in wild], "path string")
+    if wild:
+        listed = listed.union(spark.read.format("binaryFile").load(wild).select("path"))
+    found = listed.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_headers(s3_settings(spark)), "path string, header array<string>")
+    by_header = {tuple(r["header"]): r["paths"] for r in found.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
+    for header, group in by_header.items():
         if absent := [c for c in required if c not in header]:
-            raise ValueError(f"the header of {path} lacks required columns {absent}")
-        by_header.setdefault(header, []).append(path)
+            raise ValueError(f"the header of {group[0]} lacks required columns {absent}")
+    by_header.pop((), None)  # empty files
     if not by_header:
         return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in required] + ["source_file string"]))
     # Files with one header are read together, so there are as many parts as kinds of header.

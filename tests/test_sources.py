@@ -128,3 +128,14 @@ def test_archives_are_read_by_a_task_each(spark, scratch):
         make_tar(f"{scratch}/{i}.tar", [(f"{i}.pdb.gz", gzip.compress(b"ATOM"))])
     listing = spark.createDataFrame([("d", f"file:{scratch}/{i}.tar") for i in range(8)], "dataset string, archive string")
     assert ingest_archives(listing).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_tsv_folders_and_wildcards(spark, scratch):
+    for i in range(12):
+        write(scratch, f"{i}.tsv", f'query\t"odd\tname"\textra{i % 2}\n{i}\tx\ty\n')
+    write(scratch, "_hidden.tsv", "other\n1\n")
+    write(scratch, "empty.tsv", "")
+    for paths in (scratch, f"file:{scratch}/", f"{scratch}/[0-9]*.tsv", [f"{scratch}/{i}.tsv" for i in range(12)]):
+        df = read_result_tsv(spark, paths)
+        assert set(df.columns) == {"query", "odd\tname", "extra0", "extra1", "source_file"}
+        assert sorted((int(r["query"]), r["extra0"], r["extra1"]) for r in df.collect()) == [(i, *((None, "y") if i % 2 else ("y", None))) for i in range(12)]
