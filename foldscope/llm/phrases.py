@@ -17,6 +17,7 @@ languages are counted apart. The phrase of no words stands for the number of all
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -39,8 +40,18 @@ _DEALT = "part int, step int, mass long, lang string, hashes binary, counts bina
 
 
 def _pieces(batches, slice_bytes: int):
-    """Slices of ``lang, text`` of about ``slice_bytes``, one language each; long texts are cut after punctuation."""
-    for batch in text_slices(batches, slice_bytes):
+    """Slices of ``lang, text`` of about ``slice_bytes``, one language each; long texts are cut after punctuation.
+
+    Texts wait until their language fills a slice, so that mixed languages don't make many small ones.
+    """
+    waiting: dict[str, list[pa.Array]] = {}
+    sizes: Counter = Counter()
+
+    def taken(lang: str):
+        sizes.pop(lang)
+        return lang, *text_bytes(pa.concat_arrays(waiting.pop(lang)))
+
+    for batch in text_slices(batches, max(1, slice_bytes // 4)):
         texts = batch.column("text")
         if len(texts) == 1 and pc.binary_length(texts)[0].as_py() > slice_bytes:
             data, _ = text_bytes(texts)
@@ -55,7 +66,15 @@ def _pieces(batches, slice_bytes: int):
             continue
         langs = batch.column("lang")
         for lang in pc.unique(langs):
-            yield lang.as_py(), *text_bytes(texts.filter(pc.equal(langs, lang)))
+            some = texts.filter(pc.equal(langs, lang))
+            waiting.setdefault(lang.as_py(), []).append(some)
+            sizes[lang.as_py()] += pc.sum(pc.binary_length(some)).as_py()
+            if sizes[lang.as_py()] >= slice_bytes:
+                yield taken(lang.as_py())
+        while sizes.total() > 4 * slice_bytes:
+            yield taken(sizes.most_common(1)[0][0])
+    for lang in list(waiting):
+        yield taken(lang)
 
 
 def _counted(data: np.ndarray, offsets: np.ndarray, most_words: int, with_text: bool):
@@ -102,12 +121,12 @@ def _dealt(parts: int, most_words: int, slice_bytes: int, step: int):
             cuts = np.r_[0, np.flatnonzero(np.diff(part[order])) + 1, len(order)]
             low, counts = hashes.astype(np.uint32)[order], counts[order]
             texts = pa.chunked_array([t for _, _, t in sizes]).combine_chunks().take(pa.array(order)) if step == 2 else None
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if b == a:
-                    continue
+            # All partitions of a slice leave in one batch: batches cost far more than rows, and there are many partitions.
+            rows = []
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 packed = None if texts is None else _packed(texts[a:b])
-                row = [int(part[order[a]]), step, int(counts[a:b].sum()), lang, low[a:b].tobytes(), _packed_counts(counts[a:b]), packed]
-                yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, _KINDS)], _NAMES)
+                rows.append((int(part[order[a]]), step, int(counts[a:b].sum()), lang, low[a:b].tobytes(), _packed_counts(counts[a:b]), packed))
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), _KINDS)], _NAMES)
 
     return deal
 

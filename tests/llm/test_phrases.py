@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foldscope.llm.phrases import Summary, best_collocations, frequent_phrases
+from foldscope.llm.phrases import Summary, _dealt, best_collocations, frequent_phrases
 
 SCHEMA = "doc_id long, lang string, text string, count long"
 
@@ -80,3 +81,14 @@ def test_empty_table_and_the_number_of_words(spark):
     assert frequent_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = frequent_phrases(spark.createDataFrame([(1, "en", "a b. " * 6, 1)] * 2, SCHEMA), threshold=12).collect()
     assert sorted((r.phrase, r["count"]) for r in rows) == [("", 24), ("a", 12), ("a b", 12), ("b", 12)]
+
+
+def test_counts_of_many_partitions_leave_in_one_batch_per_language():
+    # Words made up for this test, in three languages that take turns.
+    texts = [(lang, " ".join(f"{lang}{i * k % 97}" for i in range(50))) for k in range(1, 200) for lang in ("de", "en", "fr")]
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*texts)], ["lang", "text"])
+    for step in (1, 2):
+        dealt = list(_dealt(500, 2, 1 << 20, step)([batch.slice(0, 300), batch.slice(300)]))
+        assert [set(b.column("lang").to_pylist()) for b in dealt] == [{"de"}, {"en"}, {"fr"}]
+        assert all(len(set(b.column("part").to_pylist())) == b.num_rows > 400 for b in dealt)
+        assert [sum(b.column("mass").to_pylist()) for b in dealt] == [199 * (50 + 50 + 49)] * 3  # the number of words, words and pairs
