@@ -51,12 +51,22 @@ def contacts(number: np.ndarray, place: np.ndarray, reach: float = REACH, apart:
     return np.concatenate(pairs)
 
 
+def _table(residues: pa.StructArray | None) -> np.ndarray:
+    """Number, x, y and z of each residue of a protein, one row each."""
+    if residues is None:
+        return np.empty((0, 4), np.int64)
+    fields = dict(zip((f.name for f in residues.type), residues.flatten()))
+    return np.stack([fields[name].to_numpy().astype(np.int64) for name in ("number", *_COORDINATES)], axis=1)
+
+
 def _checked(reach: float, apart: int):
     def check(batches):
         for batch in batches:
             rows = []
-            for dataset, residues, domains in zip(*(batch.column(c).to_pylist() for c in ("dataset", "residues", "domains"))):
-                table = np.array([[r["number"], r["x"], r["y"], r["z"]] for r in residues or []], np.int64).reshape(-1, 4)
+            for dataset, residues, domains in zip(*(batch.column(c) for c in ("dataset", "residues", "domains"))):
+                # Residues stay in Arrow's arrays: as Python objects, those of a batch would take many times the room.
+                table = _table(residues.values)
+                dataset, domains = dataset.as_py(), domains.as_py()
                 number = table[:, 0]
                 a, b = contacts(number, table[:, 1:], reach, apart).T
                 for domain in domains:

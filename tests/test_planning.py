@@ -1,14 +1,16 @@
 """Plans of partitions and batches, hypergeometric tails and contacts, against their definitions."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from fractions import Fraction
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foldscope.operators.contacts import contacts
+from foldscope.operators.contacts import _checked, contacts
 from foldscope.operators.enrichment import upper_tail
 from foldscope.operators.planning import plan_run_partitions
 
@@ -72,3 +74,18 @@ def test_contacts_equal_all_pairs():
         found = {tuple(sorted(pair)) for pair in contacts(number, place).tolist()}
         expected = {(i, j) for i in range(n) for j in range(i + 1, n) if abs(int(number[i] - number[j])) > 3 and ((place[i] - place[j]) ** 2).sum() < 64 * 10**12}
         assert found == expected and len(contacts(number, place)) == len(expected)
+
+
+def test_residues_of_many_proteins_take_little_memory():
+    residue = {"number": 7, "x": 1_000_000, "y": -2_000_000, "z": 3_000_000}
+    residues = pa.array([[residue | {"number": 9 * i} for i in range(300)]] * 300 + [None, []])
+    domains = pa.array([[{"query": "d1", "ranges": [{"start_res": 0, "end_res": 9}]}]] * 302)
+    batch = pa.RecordBatch.from_arrays([pa.array(["x"] * 302), residues, domains], ["dataset", "residues", "domains"])
+    tracemalloc.start()
+    found, = _checked(1.0, 3)([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("n_residues").to_pylist() == [2] * 300 + [0, 0]
+    assert found.column("inner_contacts").to_pylist() == [1] * 300 + [0, 0]
+    assert found.column("outer_contacts").to_pylist() == [2 * 298] * 300 + [0, 0]
+    assert peak < 30_000_000
