@@ -128,25 +128,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
     Each round takes the smallest label among a node's neighbours, then jumps every label to its
     own label's label. Rounds stop when no label changes; each round's labels are checkpointed.
+    Labels are always joined by sorting: a broadcast would collect all of them on the driver, in every round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select(F.col("query").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         neighbour = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
+            both.join(labels.withColumnRenamed("node", "dst").hint("merge"), "dst")
             .groupBy("src")
             .agg(F.min("label").alias("nb"))
             .withColumnRenamed("src", "node")
         )
-        hooked = labels.join(neighbour, "node", "left").select(
+        hooked = labels.join(neighbour.hint("merge"), "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label")
         )
         target = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = hooked.join(target, "label", "left").select(
+        jumped = hooked.join(target.hint("merge"), "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").filter(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
             return labels
@@ -163,4 +164,4 @@ def domain_similarity_clusters(
     edges = similarity_forest(spark, path, blocks, threshold) if blocks else spark.createDataFrame([], EDGE_SCHEMA)
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("query"), F.col("label").alias("cluster"), "cluster_size")
+    return labels.join(sizes.hint("merge"), "label").select(F.col("node").alias("query"), F.col("label").alias("cluster"), "cluster_size")

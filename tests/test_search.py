@@ -139,3 +139,19 @@ def test_every_shard_of_a_class_model_is_scored(spark):
     assert len(shards) > 1
     domains = spark.createDataFrame(rows, "query string, embedding array<float>")
     assert all(r["query"] == r["predicted"] for r in C.predict_classes(domains, shards).collect())
+
+
+def test_labels_of_families_are_not_broadcast(spark, small, monkeypatch):
+    plans, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+
+    def noted(df, *args):
+        saved = checkpoint(df, *args)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    found = FAM.domain_similarity_clusters(spark, read_table(spark, small, "domain_embeddings"), work_dir(spark, "test_families"))
+    assert found.collect()
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("Join" in plan for plan in plans) > 1 and not any("Broadcast" in plan for plan in plans)
