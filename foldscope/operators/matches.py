@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscope.functions import json_string_field
-from foldscope.operators.search import CHUNK_ROWS, DIM, DOMAIN_ROWS, load_shard, stage_entries, valid_vectors
+from foldscope.operators.search import DIM, DOMAIN_ROWS, load_shard, stage_entries, valid_vectors
 from foldscope.session import work_dir
 from foldscope.storage import Location, locate
 
+# Library rows per matrix product: 2048 x 1024 doubles is 16 MiB, of which only the best scores are kept.
+PRODUCT_ROWS = 1024
+
 
 def _vectors(batches):
     """Keys, groups and unit vectors of ``key, own, embedding`` rows, in blocks."""
@@ -38,9 +41,9 @@ def _best_elsewhere(shard: Location):
             at = np.minimum(np.searchsorted(names, own.astype(str)), len(names) - 1)
             own = np.where(names[at] == own.astype(str), at, -1)
             best = np.full(len(own), -np.inf)
-            for start in range(0, len(classes), CHUNK_ROWS):
-                block = matrix @ library["matrix"][start:start + CHUNK_ROWS].T
-                block[own[:, None] == classes[None, start:start + CHUNK_ROWS]] = -np.inf
+            for start in range(0, len(classes), PRODUCT_ROWS):
+                block = matrix @ library["matrix"][start:start + PRODUCT_ROWS].T
+                block[own[:, None] == classes[None, start:start + PRODUCT_ROWS]] = -np.inf
                 best = np.maximum(best, block.max(axis=1))
             found = pa.array(best > -np.inf)
             yield pa.RecordBatch.from_arrays([key.filter(found), pa.array(best).filter(found)], ["key", "score"])
@@ -94,8 +97,8 @@ def _best_of_each_dataset(shard: Location):
             for name, entries in members.items():
                 rows = np.flatnonzero(own != name)
                 best, at = np.full(len(rows), -np.inf), np.zeros(len(rows), np.int64)
-                for start in range(0, len(entries), CHUNK_ROWS):
-                    chunk = entries[start:start + CHUNK_ROWS]
+                for start in range(0, len(entries), PRODUCT_ROWS):
+                    chunk = entries[start:start + PRODUCT_ROWS]
                     block = matrix[rows] @ library["matrix"][chunk].T
                     top = block.argmax(axis=1)
                     value = block[np.arange(len(rows)), top]

@@ -85,7 +85,9 @@ def stage_entries(entries: DataFrame, path: str, max_shard_bytes: int = DEFAULT_
     n = entries.count()
     shards = max(1, math.ceil(n * DIM * 8 / max_shard_bytes))
     staged = entries.withColumn("shard", F.pmod(F.xxhash64("target"), F.lit(shards)))
-    staged.repartition(shards, "shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+    # Readers hold a row group at a time, beside the vectors that they have unpacked.
+    writer = staged.repartition(shards, "shard").write.mode("overwrite").option("parquet.block.size", 16 << 20)
+    writer.partitionBy("shard").parquet(path)
     # Few entries can leave a shard empty; those written are named, and each of them must be found later.
     written = entries.sparkSession.read.parquet(path).select("shard").distinct().collect() if n else []
     return [f"{path}/shard={s}" for s in sorted(r["shard"] for r in written)]
@@ -94,23 +96,39 @@ def stage_entries(entries: DataFrame, path: str, max_shard_bytes: int = DEFAULT_
 _LIBRARY_CACHE: dict[str, dict] = {}
 
 
+def _reorder(matrix: np.ndarray, order: np.ndarray, columns: int = 8) -> None:
+    """``matrix[order]`` in place, a few columns at a time."""
+    for start in range(0, matrix.shape[1], columns):
+        matrix[:, start:start + columns] = matrix[order, start:start + columns]
+
+
 def load_shard(shard: Location) -> dict:
     """A staged shard as arrays sorted by target, kept for the next task of the same worker."""
     cached = _LIBRARY_CACHE.get(shard.path)
     if cached is not None:
         return cached
+    _LIBRARY_CACHE.clear()  # before the next one is read, so that a worker never holds two
     fs, path = shard.open()
     dataset = pads.dataset(path, format="parquet", filesystem=fs)  # raises if the shard is gone
-    columns = ["target", "cath", "metadata", "embedding"] + (["list"] if "list" in dataset.schema.names else [])
-    table = dataset.to_table(columns=columns)
+    columns = ["target", "cath", "metadata"] + (["list"] if "list" in dataset.schema.names else [])
+    texts, matrix, at = [], np.empty((dataset.count_rows(), DIM)), 0
+    # Vectors are unpacked in small batches into the one matrix that stays.
+    for batch in dataset.to_batches(columns=[*columns, "embedding"], batch_size=CHUNK_ROWS, batch_readahead=1, fragment_readahead=1, use_threads=False):
+        texts.append(batch.select(columns))
+        vectors = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+        matrix[at:at + batch.num_rows] = vectors.reshape(-1, DIM)
+        at += batch.num_rows
+    pa.default_memory_pool().release_unused()
+    table = pa.Table.from_batches(texts)
     targets = np.asarray(table.column("target").to_pylist(), dtype=object)
     order = np.argsort(targets.astype(str), kind="stable")
-    flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    matrix = flat.astype(np.float64).reshape(-1, DIM)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    for start in range(0, len(matrix), CHUNK_ROWS):
+        part = matrix[start:start + CHUNK_ROWS]
+        part /= np.linalg.norm(part, axis=1, keepdims=True)
+    _reorder(matrix, order)
     arrays = {
         "targets": targets[order],
-        "matrix": np.ascontiguousarray(matrix[order]),
+        "matrix": matrix,
         "cath": np.asarray(table.column("cath").to_pylist(), dtype=object)[order],
         "metadata": np.asarray(table.column("metadata").to_pylist(), dtype=object)[order],
         "lists": None,
@@ -125,7 +143,6 @@ def load_shard(shard: Location) -> dict:
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
         arrays["lists"] = {int(l): np.flatnonzero(lists == l) for l in np.unique(lists)}
         arrays["centres"] = centres
-    _LIBRARY_CACHE.clear()
     _LIBRARY_CACHE[shard.path] = arrays
     return arrays
 

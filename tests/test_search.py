@@ -1,6 +1,10 @@
 """Library search, domain families and class prediction against brute-force NumPy versions."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from foldscope.operators import classify as C
 from foldscope.operators import search as X
 from foldscope.plans import search as P
 from foldscope.session import work_dir
+from foldscope.storage import Location
 from foldscope.tables import read_table
 
 
@@ -141,6 +146,25 @@ def test_every_shard_of_a_class_model_is_scored(spark):
     assert all(r["query"] == r["predicted"] for r in C.predict_classes(domains, shards).collect())
 
 
+def test_shard_is_loaded_in_little_more_room_than_it_keeps(tmp_path):
+    n, rng = 30_000, np.random.default_rng(3)
+    vectors = rng.normal(size=(n, X.DIM)).astype(np.float32)
+    names = [f"t{i}" for i in rng.permutation(n)]
+    (tmp_path / "shard=0").mkdir()
+    lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * X.DIM, vectors.ravel())
+    pq.write_table(pa.table({"target": names, "metadata": names, "cath": names, "embedding": lists}), tmp_path / "shard=0" / "part.parquet")
+    tracemalloc.start()
+    shard = X.load_shard(Location(str(tmp_path / "shard=0")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    order = np.argsort(np.array(names))
+    exact = vectors.astype(np.float64)
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert shard["targets"].tolist() == shard["metadata"].tolist() == sorted(names)
+    assert np.array_equal(shard["matrix"], exact[order])
+    assert peak < 1.7 * exact.nbytes
+
+
 def test_labels_of_families_are_not_broadcast(spark, small, monkeypatch):
     plans, kind = [], type(spark.range(1))
     checkpoint = kind.checkpoint
