@@ -58,6 +58,19 @@ class GatedNetwork:
         self.weights = dict(np.load(io.BytesIO(data)))
         return self
 
+    def to_vector(self) -> np.ndarray:
+        """All that training changes as one vector: the weights, then the squares that set their learning rates."""
+        return np.concatenate([w.ravel() for part in (self.weights, self.squares) for w in part.values()])
+
+    def take(self, values: np.ndarray) -> GatedNetwork:
+        """Go on from such a vector of a network for the same words, or from the mean of several."""
+        at = 0
+        for part in (self.weights, self.squares):
+            for name, w in part.items():
+                part[name] = values[at:at + w.size].reshape(w.shape).astype(np.float32)
+                at += w.size
+        return self
+
     @property
     def size(self) -> int:
         return self.weights["state"].shape[0]

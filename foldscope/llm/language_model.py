@@ -7,6 +7,10 @@ and returns what they add to its likelihood. Neither words nor counts pass throu
 A gated recurrent network refines the counts: it predicts each word from those before it, over the
 words that make up a fair share of the corpus and one stand-in for all others. Among the others,
 a word's probability follows its count, so that all probabilities still add up to one.
+
+The network reads every training document. Documents are dealt into shares of bounded size by a hash
+of their key. One task trains on the first share; in each round after it, several times as many
+tasks go on from the weights so far, each with a share of its own, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -23,8 +27,10 @@ from foldscope.llm.gated_network import GatedNetwork
 
 #: Words that the network predicts one by one occur at least once in this many; there can't be more of them.
 MOST_WORDS = 20_000
-#: The network is trained on documents of about this many bytes, picked by a hash of their key.
-SAMPLE_BYTES = 12_000_000
+#: A task trains the network on documents of about this many bytes.
+SHARE_BYTES = 12_000_000
+#: Each round of training has this many times the shares of the round before, and weights are averaged in blocks of this size.
+GROWTH, BLOCK = 8, 1 << 16
 #: Bytes of text that are scored at once, and those whose distinct words one task should count.
 SLICE_BYTES, PART_BYTES = 8_000_000, 64_000_000
 
@@ -166,22 +172,69 @@ class _Vocabulary:
         return int(self.numbers[at[0]]) if known[0] else 0
 
 
-def _trained(vocabulary: _Vocabulary, passes: int):
-    """Trains the network on all rows that the task is given."""
+def _trained(shared, passes: int):
+    """Trains the network on all rows that the task is given; returns what it has learnt in numbered blocks."""
 
     def train(batches):
+        vocabulary, learnt = shared.value
         parts = [vocabulary.numbered(b.column("text")) for b in text_slices(batches, SLICE_BYTES)]
+        if not parts:
+            return
         net = GatedNetwork(vocabulary.falling)
-        if parts:
-            numbers, sizes = (np.concatenate(x) for x in zip(*parts))
-            starts = np.zeros(len(numbers), bool)
-            starts[np.cumsum(sizes) - sizes] = True
-            net.learn(vocabulary.place[numbers], starts, passes)
-        yield pa.RecordBatch.from_arrays([pa.array([net.to_bytes()], pa.binary())], ["model"])
+        if learnt is not None:
+            net.take(learnt)
+        numbers, sizes = (np.concatenate(x) for x in zip(*parts))
+        starts = np.zeros(len(numbers), bool)
+        starts[np.cumsum(sizes) - sizes] = True
+        net.learn(vocabulary.place[numbers], starts, passes)
+        values = net.to_vector()
+        blocks = [values[at:at + BLOCK].tobytes() for at in range(0, len(values), BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "weights"])
 
     return train
 
 
+def _averaged(batches):
+    """The mean of all rows of each block; rows are sorted by block."""
+    block, total, n = None, None, 0
+
+    def mean():
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(total / n).astype(np.float32).tobytes()], pa.binary())], ["block", "weights"])
+
+    for batch in batches:
+        for now, weights in zip(batch.column("block").to_pylist(), batch.column("weights")):
+            values = np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
+            if now != block:
+                if n:
+                    yield mean()
+                block, total, n = now, np.zeros(len(values)), 0
+            total += values
+            n += 1
+    if n:
+        yield mean()
+
+
+def _network(docs: DataFrame, vocabulary: _Vocabulary, shares: int, passes: int) -> GatedNetwork:
+    """The network after it has read all of ``key, text``, dealt into ``shares``."""
+    context, learnt = docs.sparkSession.sparkContext, None
+    docs = docs.withColumn("share", F.pmod(F.xxhash64(F.lit("share"), "key"), F.lit(shares)).cast("int"))
+    first, size = 0, 1
+    while first < shares:
+        size = min(size, shares - first)
+        own = docs.filter(F.col("share").between(first, first + size - 1)).withColumn("share", F.col("share") - first)
+        own = own.repartitionById(size, "share").sortWithinPartitions("key")
+        shared = context.broadcast((vocabulary, learnt))
+        trained = own.mapInArrow(_trained(shared, passes), "block int, weights binary")
+        means = trained.repartition("block").sortWithinPartitions("block").mapInArrow(_averaged, "block int, weights binary")
+        # One network, whose size is bounded by that of its vocabulary.
+        blocks = sorted((r["block"], bytes(r["weights"])) for r in saved(means, "language-model").collect())
+        learnt = np.frombuffer(b"".join(w for _, w in blocks), np.float32) if blocks else learnt  # a share may have no rows
+        shared.unpersist()
+        first, size = first + size, size * GROWTH
+    net = GatedNetwork(vocabulary.falling)
+    return net if learnt is None else net.take(learnt)
+
+
 def _scored(shared, slice_bytes: int):
     """What the network adds to each document: its log-likelihood, and the parts of the counts' that it replaces."""
 
@@ -200,12 +253,12 @@ def _scored(shared, slice_bytes: int):
     return score
 
 
-def likelihood(docs: DataFrame, learnt, sample_bytes: int = SAMPLE_BYTES, most_words: int = MOST_WORDS, passes: int = 2, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def likelihood(docs: DataFrame, learnt, share_bytes: int = SHARE_BYTES, most_words: int = MOST_WORDS, passes: int = 2, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``id, tokens, known, train_tokens, base_score, score``: each document's log10-likelihood, by counts and by the network.
 
     ``docs`` needs ``doc_id`` and ``text`` (null: empty); other columns are ignored, and repeated
     rows count each. ``learnt`` is a condition on the column ``id``: the documents whose words are
-    counted, and of which a sample of about ``sample_bytes`` trains the network. Tokens are what
+    counted, and which train the network, about ``share_bytes`` in a task. Tokens are what
     white space separates, A-Z in lower case, and one end for each document. With ``c`` the count
     of a token, ``n`` of all and ``v`` of distinct ones, the base score adds up
     ``log10((c + 0.5) / (n + 0.5 (v + 1)))``. ``known`` counts tokens with ``c > 0``.
@@ -223,11 +276,8 @@ def likelihood(docs: DataFrame, learnt, sample_bytes: int = SAMPLE_BYTES, most_w
     frequent = found.filter((F.col("word").isNotNull()) & (F.col("count") * most_words >= totals[0])).select("word", "count").toArrow()
     vocabulary = _Vocabulary(frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), mass)
 
-    share = min(1.0, sample_bytes / max(1, learnt_size))
-    picked = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = docs.filter("learnt").filter(picked).select("key", "text").repartition(1).sortWithinPartitions("key")
-    model = saved(sample.mapInArrow(_trained(vocabulary, passes), "model binary"), "language-model").first()
-    weights = bytes(model[0]) if model else GatedNetwork(vocabulary.falling).to_bytes()  # no task runs without rows
+    shares = max(1, -(-learnt_size // share_bytes))
+    weights = _network(docs.filter("learnt").select("key", "text"), vocabulary, shares, passes).to_bytes()
     shared = spark.sparkContext.broadcast((vocabulary, weights))
     changes = docs.select("key", "id", "text").mapInArrow(_scored(shared, slice_bytes), "key long, id long, change double")
 

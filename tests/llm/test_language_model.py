@@ -57,3 +57,11 @@ def test_empty_tables_repeated_ids_and_nothing_to_learn_from(spark, monkeypatch)
     assert sorted((r.id or 0, r.tokens, r.known, r.train_tokens) for r in found) == [(0, 1, 1, 7), (1, 3, 3, 7), (1, 3, 3, 7)]
     found = likelihood(spark.createDataFrame(rows, SCHEMA), F.lit(False)).collect()
     assert all(r.known == r.train_tokens == 0 and abs(r.base_score) < 1e-9 and abs(r.score) < 1e-6 for r in found)
+
+
+def test_network_learns_from_all_documents(spark):
+    texts = made_up_texts(7, 1200)
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    # No share of the text is enough by itself.
+    found = likelihood(docs, F.col("id") % 4 != 1, share_bytes=15_000, passes=6).filter("id % 4 = 1").agg(F.sum("base_score"), F.sum("score")).first()
+    assert found[1] > 0.9 * found[0]
