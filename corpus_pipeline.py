@@ -52,9 +52,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs, texts = _by_key(docs)
     repeats = suffix_dedup.repeated_spans(texts.withColumnRenamed("doc_id", "key"))
     repeats = saved(repeats.select(F.col("key").alias(KEY), F.col("spans").alias(SPANS)), "repeats")
-    cut = suffix_dedup.as_text(suffix_dedup.without_spans("text", SPANS))
     docs = join_small(docs, repeats, KEY, "left", row_bytes=24)
-    docs = docs.withColumn("text", F.when(F.col(SPANS).isNull(), F.col("text")).otherwise(cut)).drop(KEY, SPANS)
+    whole = F.col(SPANS).isNull()
+    cut = suffix_dedup.text_without_spans(F.when(~whole, F.col("text")), SPANS)  # whole texts stay out of Python
+    docs = docs.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).drop(KEY, SPANS)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 

@@ -29,6 +29,8 @@ from foldscope.llm.frames import join_small, keyed, saved
 from foldscope.llm.spans import MERGED, SPANS, Firsts, columns, islands, later_occurrences, merged, unpacked
 
 ANCHOR_BYTES = 32
+#: Texts that are cut at once.
+CUT_ROWS = 100
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -173,24 +175,31 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return merged(found.filter("whole").select("key", "start", "stop").unionByName(later_occurrences(windows)))
 
 
-@F.arrow_udf(T.BinaryType())
-def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """The UTF-8 bytes of a text without those in its spans."""
+def _cut(text: pa.Array, spans: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Each text without its spans, as bytes or as text. Few rows at a time become Python objects."""
 
     def cut(text, spans):
         data = (text or "").encode()
-        if spans is None:
-            return data
-        pairs = unpacked(spans)
-        return b"".join(data[a:b] for a, b in zip(np.r_[0, pairs[:, 1]], np.r_[pairs[:, 0], len(data)]))
+        if spans is not None:
+            pairs = unpacked(spans)
+            data = b"".join(data[a:b] for a, b in zip(np.r_[0, pairs[:, 1]], np.r_[pairs[:, 0], len(data)]))
+        return data.decode("utf-8", "ignore") if kind == pa.string() else data
+
+    buffers.release_memory()
+    slices = [(text.slice(at, CUT_ROWS), spans.slice(at, CUT_ROWS)) for at in range(0, len(text), CUT_ROWS)]
+    return pa.concat_arrays([pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(*pair)], kind) for pair in slices] or [pa.array([], kind)])
 
-    return pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(text, spans)], pa.binary())
+
+@F.arrow_udf(T.BinaryType())
+def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of a text without those in its spans."""
+    return _cut(text, spans, pa.binary())
 
 
 @F.arrow_udf(T.StringType())
-def as_text(data: pa.Array) -> pa.Array:
-    """Bytes as text, without characters that were cut in two."""
-    return pa.array([None if d is None else d.decode("utf-8", "ignore") for d in data.to_pylist()], pa.string())
+def text_without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """A text without the bytes in its spans, and without characters that were cut in two."""
+    return _cut(text, spans, pa.string())
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

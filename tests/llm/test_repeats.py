@@ -2,12 +2,15 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldscope.llm import buffers
 from foldscope.llm.block_dedup import remove_repeated_words
-from foldscope.llm.suffix_dedup import remove_repeats
+from foldscope.llm.suffix_dedup import remove_repeats, text_without_spans
 
 
 def brute_force(units_by_doc, size):
@@ -87,3 +90,13 @@ def test_empty_table_and_repeated_ids(spark):
     assert remove_repeated_words(spark.createDataFrame([], schema), filter_bits=1 << 16).count() == 0
     rows = remove_repeats(spark.createDataFrame([(7, text), (7, text), (None, text)], schema)).collect()
     assert sorted((r.id is None, r.n_removed) for r in rows) == [(False, len(text)), (False, len(text)), (True, 0)]
+
+
+def test_cutting_a_large_batch_takes_little_more_than_its_texts():
+    texts = pa.array(["some words that were made up " * 120] * 10_000)
+    spans = pa.array([np.array([[0, 10]], "<i8").tobytes()] * 10_000)
+    tracemalloc.start()
+    cut = text_without_spans.func(texts, spans)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cut[9_999].as_py() == texts[9_999].as_py()[10:] and peak < texts.nbytes / 10
