@@ -16,14 +16,18 @@ import numpy as np
 STATE, LANES, WINDOW, RATE = 24, 128, 24, 0.1
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _log_chances(x: np.ndarray, chosen: np.ndarray, learn: bool) -> np.ndarray:
+    """The log-softmax of each row at its chosen column; to learn, ``x`` turns into the gradients of their sum."""
     x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
-    return x
+    at = np.arange(0, x.size, x.shape[1]) + chosen
+    found = x.take(at)
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    found -= np.log(total)
+    if learn:
+        x *= (-1 / total)[:, None]
+        x.reshape(-1)[at] += 1
+    return found
 
 
 class GatedNetwork:
@@ -35,7 +39,7 @@ class GatedNetwork:
         classes = max(1, int(np.sqrt(size)))
         # Frequent words share their class with few others, so most predictions are cheap.
         self.word_class = np.minimum(np.cumsum(weight) / weight.sum() * classes, classes - 1).astype(np.int64)
-        self.word_class = np.unique(self.word_class, return_inverse=True)[1]
+        self.word_class = np.unique(self.word_class, return_inverse=True)[1].astype(np.min_scalar_type(classes))  # short numbers sort fast
         self.bounds = np.searchsorted(self.word_class, np.arange(self.word_class[-1] + 2))
         mass = np.add.reduceat(counts, self.bounds[:-1])
         self.weights = {
@@ -75,70 +79,97 @@ class GatedNetwork:
     def size(self) -> int:
         return self.weights["state"].shape[0]
 
+    def _halved(self, name: str, rows=slice(None)) -> np.ndarray:
+        """Rows of the weights that lead into a state; both gates take half their input, as sigmoid(x) = tanh(x / 2) / 2 + 1 / 2."""
+        weights = self.weights[name][rows] * 1
+        weights[:, :2 * self.size] *= 0.5
+        return weights
+
+    def _next(self, x: np.ndarray, state: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        n, h = self.size, state @ weights
+        gates = x[:, :2 * n] + h[:, :2 * n]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset, old = gates[:, :n], gates[:, n:], h[:, 2 * n:]
+        new = reset * old
+        new += x[:, 2 * n:]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, reset, old, new
+
     def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after reading a word in each lane, with what the way back needs."""
-        n = self.size
-        x, h = self.weights["inputs"][word], state @ self.weights["state"]
-        gates = _sigmoid(x[:, :2 * n] + h[:, :2 * n])
-        keep, reset, old = gates[:, :n], gates[:, n:], h[:, 2 * n:]
-        new = np.tanh(x[:, 2 * n:] + reset * old)
-        return new + keep * (state - new), keep, reset, old, new
+        return self._next(self._halved("inputs", word), state, self._halved("state"))
 
     def predict(self, states: np.ndarray, target: np.ndarray, learn: bool = False):
         """The natural log-probability of each target after its state; to learn, the gradients of their sum too."""
         target_class = self.word_class[target]
-        h = np.hstack([states, np.ones((len(states), 1), np.float32)])
-        scores = _log_softmax(h @ self.weights["classes"])
-        rows = np.arange(len(target))
-        found = scores[rows, target_class]
-        order = np.argsort(target_class, kind="stable")
-        cuts = np.searchsorted(target_class[order], np.arange(len(self.bounds)))
+        order = np.argsort(target_class, kind="stable")  # the targets of a class lie together from here on
+        target, target_class = target[order], target_class[order]
+        cuts = np.searchsorted(target_class, np.arange(len(self.bounds)))
+        h = np.ones((len(states), self.size + 1), states.dtype)
+        h[:, :-1] = states[order]
+        scores = h @ self.weights["classes"]
+        found = _log_chances(scores, target_class, learn)
         if learn:
-            error = -np.exp(scores)
-            error[rows, target_class] += 1
-            back, words = error @ self.weights["classes"].T, np.zeros_like(self.weights["words"])
-        for c in np.flatnonzero(cuts[1:] > cuts[:-1]):
+            back, words = scores @ self.weights["classes"].T, np.zeros_like(self.weights["words"])
+        for c in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
             first, last = self.bounds[c], self.bounds[c + 1]
             if last - first == 1:
                 continue
-            at = order[cuts[c]:cuts[c + 1]]
-            inner = _log_softmax(h[at] @ self.weights["words"][first:last].T)
-            chosen = np.arange(len(at)), target[at] - first
-            found[at] += inner[chosen]
+            at, weights = slice(cuts[c], cuts[c + 1]), self.weights["words"][first:last]
+            inner = h[at] @ weights.T
+            found[at] += _log_chances(inner, target[at] - first, learn)
             if learn:
-                wrong = -np.exp(inner)
-                wrong[chosen] += 1
-                back[at] += wrong @ self.weights["words"][first:last]
-                words[first:last] = wrong.T @ h[at]
-        return (found, back[:, :-1], {"classes": h.T @ error, "words": words}) if learn else found
+                back[at] += inner @ weights
+                words[first:last] = inner.T @ h[at]
+        in_order = np.empty_like(found)
+        in_order[order] = found
+        if not learn:
+            return in_order
+        back_in_order = np.empty_like(states)
+        back_in_order[order] = back[:, :-1]
+        return in_order, back_in_order, {"classes": h.T @ scores, "words": words}
 
     def gradients(self, read: np.ndarray, target: np.ndarray, starts: np.ndarray, state: np.ndarray):
         """Log-likelihood of one window (steps by lanes), gradients, and the state after it.
 
         Where ``starts`` is true a document begins, and the state is empty.
         """
-        steps, states = [], []
+        n, shape = self.size, (*read.shape, -1)
+        x, weights = self._halved("inputs", read.ravel()).reshape(shape), self._halved("state")
+        begins, steps, states = starts.any(axis=1).tolist(), [], []
         for t in range(len(read)):
-            state = np.where(starts[t][:, None], np.float32(0), state)
-            after, *kept = self.step(read[t], state)
+            if begins[t]:
+                state = np.where(starts[t][:, None], state.dtype.type(0), state)
+            after, *kept = self._next(x[t], state, weights)
             steps.append((state, *kept))
             states.append(after)
             state = after
         found, back, gradients = self.predict(np.concatenate(states), target.ravel(), learn=True)
-        back = back.reshape(len(read), -1, self.size)
-        carried, inputs, weights = np.zeros_like(state), [], np.zeros_like(self.weights["state"])
+        back = back.reshape(shape)
+        before, keep, reset, old, new = (np.stack(part) for part in zip(*steps))
+        # What a change of the state after each step means for the input of its gates and of its new part.
+        to_keep, to_new, to_reset = (before - new) * keep * (1 - keep), (1 - keep) * (1 - new * new), old * reset * (1 - reset)
+        through, inner = np.empty_like(x), np.empty_like(back)
+        carried, weights = np.zeros_like(state), np.ascontiguousarray(self.weights["state"].T)
         for t in reversed(range(len(read))):
-            before, keep, reset, old, new = steps[t]
             g = back[t] + carried
-            to_new = g * (1 - keep) * (1 - new * new)
-            to_keep = g * (before - new) * keep * (1 - keep)
-            to_reset = to_new * old * reset * (1 - reset)
-            inputs.append(np.hstack([to_keep, to_reset, to_new]))
-            through = np.hstack([to_keep, to_reset, to_new * reset])
-            weights += before.T @ through
-            carried = np.where(starts[t][:, None], np.float32(0), g * keep + through @ self.weights["state"].T)
-        gradients["state"] = weights
-        return found.sum(), gradients | {"inputs": np.concatenate(inputs[::-1])}, state
+            np.multiply(g, to_new[t], out=inner[t])
+            np.multiply(g, to_keep[t], out=through[t, :, :n])
+            np.multiply(inner[t], to_reset[t], out=through[t, :, n:2 * n])
+            np.multiply(inner[t], reset[t], out=through[t, :, 2 * n:])
+            carried = through[t] @ weights
+            g *= keep[t]
+            carried += g
+            if begins[t]:
+                carried[starts[t]] = 0
+        gradients["state"] = before.reshape(-1, n).T @ through.reshape(-1, 3 * n)
+        through[:, :, 2 * n:] = inner
+        return found.sum(), gradients | {"inputs": through.reshape(-1, 3 * n)}, state
 
     def learn(self, words: np.ndarray, starts: np.ndarray, passes: int = 1, lanes: int = LANES, window: int = WINDOW) -> None:
         """Train on the words of documents in a row; ``starts`` flags the first word of each.
@@ -157,16 +188,22 @@ class GatedNetwork:
                 self._update(gradients, read[part].ravel())
 
     def _update(self, gradients: dict[str, np.ndarray], read: np.ndarray) -> None:
-        order = np.argsort(read, kind="stable")
-        rows, first = np.unique(read[order], return_index=True)
+        order = np.argsort(read.astype(np.min_scalar_type(len(self.word_class))), kind="stable")
+        ordered = read[order]
+        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         gradients["inputs"] = np.add.reduceat(gradients["inputs"][order], first)
         for name, g in gradients.items():
-            at = rows if name == "inputs" else slice(None)
-            g = np.clip(g / np.sqrt(len(read)), -1, 1)
-            self.squares[name][at] += g * g
-            self.weights[name][at] += RATE * g / np.sqrt(self.squares[name][at])
-
-    def score(self, words: np.ndarray, sizes: np.ndarray, end: int, window_words: int = 1 << 16) -> np.ndarray:
+            at = ordered[first] if name == "inputs" else slice(None)
+            g *= float(1 / np.sqrt(len(read)))
+            np.clip(g, -1, 1, out=g)
+            squares = self.squares[name][at]
+            squares += g * g
+            self.squares[name][at] = squares
+            g *= RATE
+            g /= np.sqrt(squares)
+            self.weights[name][at] += g
+
+    def score(self, words: np.ndarray, sizes: np.ndarray, end: int, window_words: int = 1 << 14) -> np.ndarray:
         """The natural log-likelihood of each document; ``words`` holds their words in a row, ``sizes`` how many.
 
         All documents are read in step, the longest ones last, and each from an empty state.
@@ -176,9 +213,10 @@ class GatedNetwork:
         active = np.searchsorted(-longest, -np.arange(longest[0] if len(longest) else 0), side="left")  # documents longer than t
         total = np.zeros(len(sizes))
         state, read = np.zeros((len(sizes), self.size), np.float32), np.full(len(sizes), end)
+        inputs, weights = self._halved("inputs"), self._halved("state")
         states, targets, held = [], [], 0
         for t, n in enumerate(active.tolist()):
-            state = self.step(read[:n], state[:n])[0]
+            state = self._next(inputs.take(read[:n], axis=0), state[:n], weights)[0]
             read = words[first[:n] + t]
             states.append(state)
             targets.append(read)

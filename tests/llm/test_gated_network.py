@@ -1,5 +1,7 @@
 """The recurrent network: gradients by differences, scores word by word, and what it learns."""
 
+import tracemalloc
+
 import numpy as np
 
 from foldscope.llm.gated_network import GatedNetwork
@@ -60,3 +62,14 @@ def test_learns_an_order_that_counts_do_not_show():
     before = net.score(words[:310], sizes[:10], end=0).sum()
     net.learn(words[310:], starts[310:], passes=3)
     assert net.score(words[:310], sizes[:10], end=0).sum() > before / 3
+
+
+def test_an_update_stays_in_single_precision():
+    net = GatedNetwork(np.arange(20_000, 0, -1.0))
+    read, gradients = np.arange(64), {name: np.ones_like(w) for name, w in net.weights.items()}
+    gradients["inputs"] = np.ones((64, 3 * net.size), np.float32)
+    tracemalloc.start()
+    net._update(gradients, read)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * net.weights["words"].nbytes  # copies in double precision take twice the room each
