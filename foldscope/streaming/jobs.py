@@ -25,6 +25,22 @@ from foldscope.streaming.changes import current, record, write_epoch
 
 COMPACT_EVERY = 20
 
+
+def _started(source: DataFrame, writer):
+    """Start a stream whose state has at most two partitions for each task that can run at once.
+
+    A micro-batch commits files for every partition of the state, empty ones too, which soon takes
+    longer than its rows do. A restarted stream keeps the number in its checkpoint.
+    """
+    spark, name = source.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()  # the stream takes a copy of the settings
+    finally:
+        spark.conf.set(name, usual)
+
+
 TOTALS_SCHEMA = "dataset string, id string, cath string, n bigint, plddt_sum decimal(38,12), plddt_n bigint"
 
 
@@ -52,7 +68,7 @@ def stream_structure_results(hits: DataFrame, totals_log: str, checkpoint: str,
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, epoch: record(df, epoch, totals_log, ["dataset", "id", "cath"], TOTALS_SCHEMA, COMPACT_EVERY))
     )
-    return (query.trigger(**trigger) if trigger else query).start()
+    return _started(hits, query.trigger(**trigger) if trigger else query)
 
 
 def structure_results_result(spark: SparkSession, totals_log: str) -> DataFrame:
@@ -75,13 +91,13 @@ def stream_dataset_stats(
         table = S.upsert_stats(spark.read.parquet(base_path), S.dataset_stats_rows(stats))
         replace_table(table.orderBy("organism", "mean_plddt", "plddt_std").coalesce(1), stats_path)
 
-    return (
+    writer = (
         _class_totals(hits, dedup_delay)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
-        .start()
     )
+    return _started(hits, writer)
 
 
 def dataset_stats_result(spark: SparkSession, totals_log: str) -> DataFrame:
@@ -126,7 +142,7 @@ def stream_audit_progress(
         record(df, epoch, flags_log, ["dataset", "id"], FLAGS_SCHEMA, COMPACT_EVERY)
         audit_progress_snapshot(spark, flags_log, f"{progress}.inputs").write.mode("overwrite").parquet(f"{progress}/epoch={epoch}")
 
-    return flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(snapshot).start()
+    return _started(objects, flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(snapshot))
 
 
 def audit_progress_snapshot(spark: SparkSession, flags_log: str, inputs_path: str) -> DataFrame:
@@ -174,7 +190,7 @@ def stream_tool_status(
             f"{progress}/epoch={epoch}"
         )
 
-    return per_path.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(snapshot).start()
+    return _started(runs, per_path.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(snapshot))
 
 
 def tool_status_snapshot(spark: SparkSession, outcomes_log: str, inputs_path: str, attempts: int = L.ATTEMPTS) -> DataFrame:
@@ -209,12 +225,12 @@ def stream_failure_alerts(
     out = windows.filter(F.col("max_failed") > 0).select(
         "instance", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "max_failed"
     )
-    return (
+    writer = (
         out.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, epoch: write_epoch(df, epoch, alerts))
-        .start()
     )
+    return _started(samples, writer)
 
 
 CPU_OUT = "instance string, window_end timestamp, cpu_pct double, n_cpus bigint"
@@ -288,9 +304,9 @@ def stream_cpu_usage(
     result = rows.groupBy("instance").applyInPandasWithState(
         _cpu_windows(window_s, step_s), CPU_OUT, CPU_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    return (
+    writer = (
         result.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, epoch: write_epoch(df, epoch, out))
-        .start()
     )
+    return _started(samples, writer)
