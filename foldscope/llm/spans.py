@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,26 +67,32 @@ def islands(start: np.ndarray, stop: np.ndarray, group: np.ndarray | int = 0) ->
 def later_occurrences(rows: DataFrame) -> DataFrame:
     """The spans of ``hash, key, start, stop`` whose hash also occurs earlier.
 
-    Rows of a null hash are known repeats and pass. They are dealt out by key, not by hash. Rows
-    are sorted on disk by Spark and compared with their neighbour, so a hash may have any number
-    of rows.
+    Rows of a null hash are known repeats and pass. They are dealt out by key, not by hash. Spark
+    sorts the rows on disk by their hash alone, which is faster than by several columns; of the
+    hash at hand only the earliest row so far is held, so a hash may have any number of rows.
     """
 
     def compare(batches):
-        last = None
+        held = None  # the earliest row of the last hash
         for batch in batches:
-            known = batch.column(0).is_null().to_numpy(zero_copy_only=False)
-            hashes = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
-            if len(hashes) == 0:
+            known = batch.column(0).is_null()
+            if known.true_count:
+                yield batch.filter(known).select(["key", "start", "stop"])
+                batch = batch.filter(pc.invert(known))
+            if batch.num_rows == 0:
                 continue
-            again = known.copy()
-            again[1:] |= ~known[:-1] & (hashes[1:] == hashes[:-1])
-            again[0] |= last is not None and last == hashes[0]
-            last = None if known[-1] else hashes[-1]
-            yield batch.filter(pa.array(again)).select(["key", "start", "stop"])
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            hashes, key, start = columns(rows, "hash", "key", "start")
+            same = hashes[1:] == hashes[:-1]
+            shared = np.flatnonzero(np.r_[False, same] | np.r_[same, False])
+            later = np.zeros(len(hashes), bool)
+            later[shared] = ~first_of_each(hashes[shared], key[shared], start[shared])
+            last = np.searchsorted(hashes, hashes[-1])  # rows of the last hash begin here
+            held = rows.take(pa.array([last + np.flatnonzero(~later[last:])[0]]))
+            yield rows.filter(pa.array(later)).select(["key", "start", "stop"])
         release_memory()
 
-    dealt = rows.repartition(F.coalesce("hash", F.xxhash64("key", "start"))).sortWithinPartitions("hash", "key", "start")
+    dealt = rows.repartition(F.coalesce("hash", F.xxhash64("key", "start"))).sortWithinPartitions("hash")
     return dealt.mapInArrow(compare, SPANS)
 
 

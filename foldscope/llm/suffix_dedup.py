@@ -138,8 +138,13 @@ def _spans(parts: list) -> pa.RecordBatch:
     )
 
 
+def _window_rows(value, key, start, stop) -> pa.RecordBatch:
+    value = pa.nulls(len(key), pa.int64()) if value is None else pa.array(value.view(np.int64))
+    return pa.RecordBatch.from_arrays([value, pa.array(key), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], ["hash", "key", "start", "stop"])
+
+
 def _windows(length: int):
-    """The hash and span of each window that starts within the given spans of a text."""
+    """Hash and span of each window that starts within the given spans of a text; known repeats come joined, without a hash."""
 
     def windows(batches):
         firsts = Firsts()
@@ -154,10 +159,10 @@ def _windows(length: int):
             value = buffers.Rolling(buffers.byte_codes()[data]).windows(length)[offsets[of] + start]
             key = columns(batch, "key")[0][of]
             first = firsts.of(value, key, start)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(value.view(np.int64), mask=~first), pa.array(key), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))],
-                ["hash", "key", "start", "stop"],
-            )
+            yield _window_rows(value[first], key[first], start[first], start[first] + length)
+            at, reach = islands(start[~first], start[~first] + length, of[~first])
+            at = np.flatnonzero(~first)[at]
+            yield _window_rows(None, key[at], start[at], reach)
 
     return windows
 

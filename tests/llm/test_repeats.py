@@ -10,7 +10,8 @@ import pytest
 
 from foldscope.llm import buffers
 from foldscope.llm.block_dedup import remove_repeated_words
-from foldscope.llm.suffix_dedup import remove_repeats, text_without_spans
+from foldscope.llm.spans import later_occurrences
+from foldscope.llm.suffix_dedup import _windows, remove_repeats, text_without_spans
 
 
 def brute_force(units_by_doc, size):
@@ -92,6 +93,28 @@ def test_empty_table_and_repeated_ids(spark):
     assert sorted((r.id is None, r.n_removed) for r in rows) == [(False, len(text)), (False, len(text)), (True, 0)]
 
 
+def test_the_earliest_of_many_equal_windows_stays(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, -7, 0, 3, 3, 3, 3, rng.randint(0, 40)]), key, start) for key in range(40) for start in range(3)]
+    rng.shuffle(rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        spans = spark.createDataFrame([(h, k, s, s + 1) for h, k, s in rows], "hash long, key long, start int, stop int")
+        got = sorted((r.key, r.start) for r in later_occurrences(spans).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    earliest = {h: min((k, s) for g, k, s in rows if g == h) for h, _, _ in rows if h is not None}
+    assert got == sorted((k, s) for h, k, s in rows if earliest.get(h) != (k, s))
+
+
+def test_windows_known_to_repeat_are_joined():
+    text = "".join(random.Random(6).choices("abcdefgh", k=300))
+    spans = np.array([[0, 201]], "<i8").tobytes()
+    batch = pa.RecordBatch.from_pydict({"key": [1, 2], "text": [text, text], "spans": [spans, spans]})
+    rows = pa.Table.from_batches(_windows(100)([batch])).to_pylist()
+    assert len(rows) == 202 and [r for r in rows if r["hash"] is None] == [{"hash": None, "key": 2, "start": 0, "stop": 300}]
+
+
 def test_cutting_a_large_batch_takes_little_more_than_its_texts():
     texts = pa.array(["some words that were made up " * 120] * 10_000)
     spans = pa.array([np.array([[0, 10]], "<i8").tobytes()] * 10_000)
